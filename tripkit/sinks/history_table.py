@@ -14,13 +14,13 @@ from tripkit.schemas import VERSION
 
 
 class HistoryTable:
-    def __init__(self, spark, base_paths, append_dir):
+    def __init__(self, spark, base_paths, append_dir, schema=None):
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
-        self.base = spark.read.parquet(*self.base_paths)
-        self.columns = self.base.columns
-        self.schema = self.base.schema
+        self.base = spark.read.parquet(*self.base_paths) if self.base_paths else None
+        self.schema = schema if schema is not None else self.base.schema
+        self.columns = [f.name for f in self.schema.fields]
 
     def _appended(self):
         try:
@@ -31,6 +31,8 @@ class HistoryTable:
 
     def read(self) -> DataFrame:
         appended = self._appended()
+        if self.base is None:
+            return appended if appended is not None else self.spark.createDataFrame([], self.schema)
         return self.base if appended is None else self.base.unionByName(appended)
 
     def append(self, rows: DataFrame) -> None:
