@@ -141,3 +141,84 @@ def approx_dropoff_zone_count(trips: DataFrame, zone_col="pickup_zone", rsd=0.01
         F.approx_count_distinct("dropoff_zone", rsd).alias("distinct_dropoffs"),
         F.count(F.lit(1)).alias("trips"),
     )
+
+
+# ---------------------------------------------------------------- one-pass rollup
+
+def zone_rollup(trips: DataFrame, threshold=HIGH_PRICE, zone_col="pickup_zone") -> DataFrame:
+    """Decomposable partial measures at (zone, weekday, fleet, plausible) grain.
+
+    Every zone report, weekday report and row count can be finished from this small
+    table, so a publishing job scans and shuffles the trips once. ``trips`` needs
+    time features (``pickup_day_of_week``, ``duration_min``) and ``taxi_type``.
+    """
+    from tripkit.functions.measures import SCALE
+    from tripkit.operators.filters import passes, plausible_condition
+
+    def cents(c):
+        return F.round(F.col(c) * SCALE).cast("bigint")
+
+    return trips.groupBy(
+        zone_col, "pickup_day_of_week", "taxi_type", passes(plausible_condition()).alias("plausible")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(cents("trip_distance")).alias("dist_cents"),
+        F.count("trip_distance").alias("dist_n"),
+        F.sum(cents("total_amount")).alias("total_cents"),
+        F.count("total_amount").alias("total_n"),
+        F.sum(cents("tip_amount")).alias("tip_cents"),
+        F.count("tip_amount").alias("tip_n"),
+        F.max("trip_distance").alias("dist_max"),
+        F.min("tip_amount").alias("tip_min"),
+        F.count_if(F.col("total_amount") > threshold).alias("high"),
+    )
+
+
+def zone_summary_from_rollup(rollup: DataFrame, zone_col="pickup_zone") -> DataFrame:
+    from tripkit.functions.measures import SCALE
+
+    def mean(cents, n):
+        return F.sum(cents).cast("double") / SCALE / F.sum(n)
+
+    agg = rollup.groupBy(zone_col).agg(
+        F.sum("n").cast("bigint").alias("total_trips"),
+        mean("dist_cents", "dist_n").alias("avg_trip_distance"),
+        mean("total_cents", "total_n").alias("avg_total_amount"),
+        mean("tip_cents", "tip_n").alias("avg_tip_amount"),
+        F.max("dist_max").alias("max_trip_distance"),
+        F.min("tip_min").alias("min_tip_amount"),
+        F.sum(F.when(F.col("taxi_type") == "yellow", F.col("n")).otherwise(0)).alias("_yellow"),
+        F.sum(F.when(F.col("taxi_type") == "green", F.col("n")).otherwise(0)).alias("_green"),
+    )
+    return agg.select(
+        zone_col, "total_trips", "avg_trip_distance", "avg_total_amount", "avg_tip_amount",
+        "max_trip_distance", "min_tip_amount",
+        percent_share("_yellow", "total_trips").alias("yellow_share"),
+        percent_share("_green", "total_trips").alias("green_share"),
+    )
+
+
+def zone_weekday_summary_from_rollup(rollup: DataFrame, zone_col="pickup_zone") -> DataFrame:
+    counts = (
+        rollup.filter(F.col("pickup_day_of_week").between(1, 7))
+        .groupBy(zone_col, "pickup_day_of_week")
+        .agg(F.sum("n").alias("total_trips"), F.sum("high").alias("high_price_trip"))
+    )
+    return counts.select(
+        zone_col,
+        weekday_name("pickup_day_of_week").alias("pickup_day_of_week"),
+        percent_share("high_price_trip", "total_trips").alias("high_fare_share"),
+    )
+
+
+def counts_from_rollup(rollup: DataFrame) -> DataFrame:
+    """Row counts per fleet and of plausible trips."""
+    return rollup.groupBy().agg(
+        F.sum(F.when(F.col("taxi_type") == "yellow", F.col("n")).otherwise(0)).cast("bigint").alias("yellow"),
+        F.sum(F.when(F.col("taxi_type") == "green", F.col("n")).otherwise(0)).cast("bigint").alias("green"),
+        F.sum(F.when(F.col("plausible"), F.col("n")).otherwise(0)).cast("bigint").alias("plausible"),
+    ).select(F.inline(F.array(
+        F.struct(F.lit("yellow").alias("measure"), F.coalesce(F.col("yellow"), F.lit(0)).alias("row_count")),
+        F.struct(F.lit("green").alias("measure"), F.coalesce(F.col("green"), F.lit(0)).alias("row_count")),
+        F.struct(F.lit("plausible").alias("measure"), F.coalesce(F.col("plausible"), F.lit(0)).alias("row_count")),
+    )))
