@@ -230,6 +230,9 @@ def zone_delete_restore_job(spark, data_dir, zone="Beacon Central") -> DataFrame
     return table.read().filter(F.col(VERSION) >= n)
 
 
+MERGED_STATE_SQL = _state_sql(10**9)
+
+
 def merge_trip_changes(spark, data_dir, start=50) -> DataFrame:
     """Keep a materialized copy of the trip table current by merging later versions."""
     hist = _history(spark, data_dir)
