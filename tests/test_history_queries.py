@@ -56,3 +56,21 @@ def test_delete_restore_job_round_trip(spark, sf_small):
     before = sorted(tuple(r)[1:] for r in state_at(base).collect())
     after = sorted(tuple(r)[1:] for r in state_at(full, n + 1).collect())
     assert before == after
+
+
+def test_merge_modes_agree_and_rerun_is_a_no_op(spark, sf_small):
+    from tripkit.config import new_work_dir
+    from tripkit.operators.history import state_at
+    from tripkit.sinks.snapshot import MergedSnapshot
+
+    hist = spark.read.parquet(f"{sf_small}/trip_history.parquet")
+    results = []
+    for one_by_one in (True, False):
+        target = MergedSnapshot(spark, f"{new_work_dir(spark, 'merge-test')}/target")
+        target.initialize(state_at(hist, 50), 50)
+        reached = target.merge_pending(hist, one_version_at_a_time=one_by_one)
+        assert target.merge_pending(hist) == reached  # merging again changes nothing
+        target.initialize(state_at(hist, 10), 10)  # a repeated start keeps the merged table
+        assert target.last_merged() == reached
+        results.append(sorted(tuple(r) for r in target.read().collect()))
+    assert results[0] == results[1]

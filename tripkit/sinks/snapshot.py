@@ -52,31 +52,34 @@ class MergedSnapshot:
         """Merge the net effect of versions in (after, upto] by row id, as version ``upto``.
 
         A row id whose last change ends in an INSERT is inserted or replaced with that
-        data; one that ends in only a DELETE is removed.
+        data; one that ends in only a DELETE is removed. Applying the versions one by
+        one in order gives the same table, because a row id's last change decides it.
         """
         data_cols = data_columns(history)
         events = history.filter((F.col(VERSION) > after) & (F.col(VERSION) <= upto))
         last = events.groupBy(ROW_ID).agg(F.max(event_struct(history, data_cols)).alias("_e"))
         upserts = last.filter(F.col("_e.ins")).select(ROW_ID, *[F.col(f"_e.d.`{c}`").alias(c) for c in data_cols])
-        current = self.read()
+        current = self.spark.read.parquet(self._snapshot_path(after))
         merged = current.join(last.select(ROW_ID), ROW_ID, "left_anti").unionByName(upserts)
         self._write(merged, upto)
 
-    def merge_pending(self, history: DataFrame, one_version_at_a_time=True):
-        """Merge every version after the last merged one.
+    def merge_pending(self, history: DataFrame, one_version_at_a_time=False):
+        """Merge every version after the last merged one; return the version reached.
 
-        By default each version is merged and committed in order; with
-        ``one_version_at_a_time=False`` all pending versions are merged in one rewrite,
-        which gives the same table.
+        By default all pending versions are merged in one rewrite of the table. With
+        ``one_version_at_a_time`` each version is merged and committed in order, which
+        gives the same table at the cost of one rewrite per version.
         """
         done = self.last_merged()
         pending = sorted(
             r[0] for r in history.filter(F.col(VERSION) > done).select(VERSION).distinct().collect()
         )
         if not pending:
-            return
+            return done
         if one_version_at_a_time:
             for v in pending:
-                self.merge_versions(history, self.last_merged(), v)
+                self.merge_versions(history, done, v)
+                done = v
         else:
             self.merge_versions(history, done, pending[-1])
+        return pending[-1]
