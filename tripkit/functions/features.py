@@ -1,36 +1,33 @@
 """Time features of a trip.
 
 Trip times are wall-clock timestamps without a zone (TIMESTAMP_NTZ). Epoch values read
-that wall clock as UTC, so no session time zone ever enters a result.
+that wall clock as UTC. Every expression here is free of the session time zone (a
+zone with daylight saving would otherwise shift results) and is plain integer
+arithmetic inside generated code.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MICROS_PER_SECOND = 1_000_000
-
-
-def _epoch_ntz():
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def epoch_micros(ts) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a wall-clock timestamp."""
-    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(ts))
-
-
 def epoch_seconds(ts) -> Column:
-    """Whole seconds since the epoch, dropping fractions toward minus infinity.
+    """Whole seconds since 1970-01-01 00:00:00, dropping fractions toward minus infinity.
 
-    Integer floor division keeps this exact; ``unix_timestamp`` truncates toward zero
-    on timestamps before 1970.
+    ``unix_timestamp`` on a wall-clock timestamp is zone-free but truncates toward
+    zero, so a time before 1970 with a fractional second is moved down by one.
     """
-    us = epoch_micros(ts)
-    return ((us - F.pmod(us, F.lit(_MICROS_PER_SECOND))) / _MICROS_PER_SECOND).cast("bigint")
+    t = _col(ts)
+    u = F.unix_timestamp(t)
+    before_epoch = t < F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    has_fraction = F.date_part(F.lit("SECOND"), t) != F.second(t)
+    return F.when(before_epoch & has_fraction, u - 1).otherwise(u)
 
 
 def duration_minutes(start_unix, end_unix) -> Column:
@@ -54,5 +51,8 @@ def weekday_number(ts) -> Column:
 
 
 def hour_from_epoch_micros(micros) -> Column:
-    """Hour 0 to 23 of an epoch-microsecond value, with no time-zone shift."""
-    return F.hour(F.timestamp_add("MICROSECOND", _col(micros), _epoch_ntz()))
+    """Hour 0 to 23 of an epoch-microsecond value, with no time-zone shift.
+
+    Negative values count back from 1970-01-01 00:00:00.
+    """
+    return (F.pmod(_col(micros), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR).cast("int")
