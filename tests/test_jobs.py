@@ -69,3 +69,24 @@ def test_incremental_load_once_and_restart(spark, sf_small):
     raw = loader.raw_table("yellow").groupBy("_source_file").count().collect()
     raw_counts = {r["_source_file"]: r["count"] for r in raw}
     assert raw_counts == {k: v for k, v in loaded.items() if k.startswith("yellow/")}
+
+
+def test_clustering_spreads_a_hot_value(spark):
+    from pyspark.sql import functions as F
+
+    from tripkit.sinks.tables import cluster_table
+
+    # Made-up rows: one passenger count holds most of them.
+    df = spark.range(4000).select(
+        F.when(F.col("id") % 10 < 7, F.lit(1.0)).otherwise((F.col("id") % 5).cast("double")).alias("passenger_count"),
+        F.col("id"),
+    )
+    path = f"{new_work_dir(spark, 'cluster-test')}/t"
+    cluster_table(df, ["passenger_count"], path, partitions=8)
+    out = spark.read.parquet(path)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in df.collect())
+    per_file = out.groupBy(F.input_file_name().alias("f")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("passenger_count").alias("lo"), F.max("passenger_count").alias("hi"))
+    rows = per_file.collect()
+    assert max(r["n"] for r in rows) < 0.5 * 4000  # the hot value is split across files
+    assert sum(1 for r in rows if r["lo"] != r["hi"]) <= 4  # files stay narrow in passenger count

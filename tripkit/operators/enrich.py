@@ -14,10 +14,23 @@ from tripkit.functions import features as ft
 MAX_BROADCAST_ROWS = 100_000
 
 
+_SIZE_CHECKS = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
+
+    The check is a ``limit(max_rows + 1).count()``; its verdict is remembered for the
+    session per set of input files, so a lookup shared by many queries is checked once.
+    """
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.sparkSession.sparkContext.applicationId, files, max_rows) if files else None
+    small = _SIZE_CHECKS.get(key) if key else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if key:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 class ZoneLookup:

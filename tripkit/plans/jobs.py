@@ -23,6 +23,7 @@ from tripkit.operators.enrich import (
     add_time_features,
 )
 from tripkit.sinks import tables
+from tripkit.sinks.concurrent import run_all
 from tripkit.sources.files import scan_drifting, scan_recursive
 from tripkit.sources.tables import read_table, table_path
 
@@ -48,12 +49,15 @@ def publish_zone_reports(spark, yellow_paths, green_paths, zones: DataFrame, out
     rollup_path = f"{work_dir or new_work_dir(spark, 'zone-rollup')}/rollup"
     agg.zone_rollup(trips).write.mode("overwrite").parquet(rollup_path)
     rollup = spark.read.parquet(rollup_path)
-    return {
-        "zone_summary": tables.write_dated_parquet(agg.zone_summary_from_rollup(rollup), out_root, "zone_summary", run_date),
-        "zone_weekday_summary": tables.write_dated_parquet(
-            agg.zone_weekday_summary_from_rollup(rollup), out_root, "zone_weekday_summary", run_date),
-        "trip_counts": tables.write_dated_parquet(agg.counts_from_rollup(rollup), out_root, "trip_counts", run_date),
+    outputs = {
+        "zone_summary": agg.zone_summary_from_rollup(rollup),
+        "zone_weekday_summary": agg.zone_weekday_summary_from_rollup(rollup),
+        "trip_counts": agg.counts_from_rollup(rollup),
     }
+    paths = run_all(
+        (lambda n=n, df=df: tables.write_dated_parquet(df, out_root, n, run_date)) for n, df in outputs.items()
+    )
+    return dict(zip(outputs, paths))
 
 
 def zone_report_job(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
@@ -96,9 +100,11 @@ def publish_catalog_tables(spark, yellow_root, green_root, zones: DataFrame, sch
     }
     tables.save_table(enriched, names["trips"], f"{location}/enriched_trips")
     stored = spark.table(names["trips"])
-    tables.save_table(agg.zone_summary(stored), names["zone_summary"], f"{location}/zone_summary")
-    tables.save_table(agg.zone_weekday_summary(stored), names["zone_weekday_summary"],
-                      f"{location}/zone_weekday_summary")
+    run_all([
+        lambda: tables.save_table(agg.zone_summary(stored), names["zone_summary"], f"{location}/zone_summary"),
+        lambda: tables.save_table(agg.zone_weekday_summary(stored), names["zone_weekday_summary"],
+                                  f"{location}/zone_weekday_summary"),
+    ])
     return names
 
 
@@ -121,18 +127,27 @@ def publish_route_tables(spark, yellow: DataFrame, green: DataFrame, zones: Data
         "yellow_raw", "green_raw", "yellow_enriched", "green_enriched", "route_revenue", "route_stats", "all_trips")}
     tables.create_typed_table(spark, t["yellow_raw"], schemas.RAW_TRIP_SCHEMA, f"{location}/yellow_raw", replace=True)
     tables.create_typed_table(spark, t["green_raw"], schemas.GREEN_RAW_SCHEMA, f"{location}/green_raw", replace=True)
-    tables.insert_select(conform(yellow, schemas.RAW_TRIP_SCHEMA), t["yellow_raw"])
-    tables.insert_select(conform(green, schemas.GREEN_RAW_SCHEMA), t["green_raw"])
+    run_all([
+        lambda: tables.insert_select(conform(yellow, schemas.RAW_TRIP_SCHEMA), t["yellow_raw"]),
+        lambda: tables.insert_select(conform(green, schemas.GREEN_RAW_SCHEMA), t["green_raw"]),
+    ])
     lookup = ZoneLookup(zones)
-    for fleet in ("yellow", "green"):
+
+    def save_enriched(fleet):
         enriched = lookup.attach_roles(spark.table(t[f"{fleet}_raw"]), PICKUP_DROPOFF_NAMES)
         tables.save_table(enriched, t[f"{fleet}_enriched"], f"{location}/{fleet}_enriched")
+
+    def save_all_trips():
+        all_trips = conform(spark.table(t["yellow_raw"]), schemas.RAW_TRIP_SCHEMA).unionByName(
+            conform(spark.table(t["green_raw"]), schemas.RAW_TRIP_SCHEMA))
+        tables.save_table(all_trips, t["all_trips"], f"{location}/all_trips")
+
+    run_all([lambda: save_enriched("yellow"), lambda: save_enriched("green"), save_all_trips])
     green_enriched = spark.table(t["green_enriched"])
-    tables.save_table(agg.route_revenue(green_enriched), t["route_revenue"], f"{location}/route_revenue")
-    tables.save_table(agg.route_stats(green_enriched), t["route_stats"], f"{location}/route_stats")
-    all_trips = conform(spark.table(t["yellow_raw"]), schemas.RAW_TRIP_SCHEMA).unionByName(
-        conform(spark.table(t["green_raw"]), schemas.RAW_TRIP_SCHEMA))
-    tables.save_table(all_trips, t["all_trips"], f"{location}/all_trips")
+    run_all([
+        lambda: tables.save_table(agg.route_revenue(green_enriched), t["route_revenue"], f"{location}/route_revenue"),
+        lambda: tables.save_table(agg.route_stats(green_enriched), t["route_stats"], f"{location}/route_stats"),
+    ])
     return t
 
 
@@ -173,9 +188,11 @@ def dev_environment_clone(spark, data_dir) -> DataFrame:
     source, target = f"trips_{token}", f"trips_dev_{token}"
     register_tables(spark, data_dir, source, f"{root}/source_db")
     tables.copy_schema(spark, source, target, f"{root}/dev")
-    rows = []
-    for n in CLONED_TABLES:
-        rows.append((n.lower(), spark.table(f"{source}.{n}").count(), spark.table(f"{target}.{n}").count()))
+    counts = run_all(
+        (lambda n=n: (n.lower(), spark.table(f"{source}.{n}").count(), spark.table(f"{target}.{n}").count()))
+        for n in CLONED_TABLES
+    )
+    rows = list(counts)
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, copy_rows bigint")
 
 

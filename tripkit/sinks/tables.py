@@ -90,10 +90,19 @@ def cluster_table(df: DataFrame, cols, path, partitions=None):
     """Rewrite ``df`` range-partitioned and sorted by ``cols``.
 
     Each output file then covers a narrow range of ``cols`` and Parquet min/max
-    statistics let range filters skip most files and row groups. Rows are unchanged.
+    statistics let range filters skip most files and row groups. A deterministic hash
+    of the whole row is the last range key, so a value held by a large share of the
+    rows is spread over many files instead of one task, and a retried task
+    reproduces the same split. Rows are unchanged.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+    (
+        df.repartitionByRange(n, *[F.col(c) for c in cols], spread)
+        .sortWithinPartitions(*cols)
+        .write.mode("overwrite")
+        .parquet(path)
+    )
 
 
 def copy_table(spark, source, target, path=None):
@@ -106,12 +115,12 @@ def copy_table(spark, source, target, path=None):
 
 def copy_schema(spark, source_schema, target_schema, location):
     """Copy every table of one database into a new one at ``location``."""
+    from tripkit.sinks.concurrent import run_all
+
     create_schema(spark, target_schema, location)
-    copied = []
-    for t in spark.catalog.listTables(source_schema):
-        if t.isTemporary:
-            continue
-        copy_table(spark, f"{source_schema}.{t.name}", f"{target_schema}.{t.name}",
-                   f"{location.rstrip('/')}/{t.name}")
-        copied.append(t.name)
-    return copied
+    names = [t.name for t in spark.catalog.listTables(source_schema) if not t.isTemporary]
+    run_all(
+        (lambda n=n: copy_table(spark, f"{source_schema}.{n}", f"{target_schema}.{n}", f"{location.rstrip('/')}/{n}"))
+        for n in names
+    )
+    return names
