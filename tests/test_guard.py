@@ -126,3 +126,20 @@ def test_create_change_log_tables(spark, sf_small):
     assert trip[-1] == "action_name" and trip[0] == "VendorID" and len(trip) == 14
     assert route == ["pickup_zone_name", "dropoff_zone_name", "avg_distance", "avg_fare_amount", "trips_cnt",
                      "action_name", "is_updated"]
+
+
+@pytest.mark.parametrize("name,sql", [
+    ("guarded_insert", routes.GUARDED_INSERT_SQL),
+    ("guarded_insert_logged", routes.GUARDED_INSERT_LOGGED_SQL),
+    ("guarded_insert_requests", routes.GUARDED_INSERT_REQUESTS_SQL),
+    ("guarded_insert_requests_route_scope", routes.GUARDED_INSERT_REQUESTS_ROUTE_SCOPE_SQL),
+    ("route_change_log_job", routes.ROUTE_CHANGE_LOG_JOB_SQL),
+])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_route_jobs_match_sql(spark, data_root, folder, name, sql):
+    import os
+
+    data = os.path.join(data_root, folder)
+    if not os.path.isdir(data):
+        pytest.skip("tables absent")
+    assert_matches(getattr(routes, name)(spark, data), data, sql)

@@ -270,6 +270,10 @@ def _fleet_sources(spark, data_dir):
 
 
 # Reference SQL for the job results (DuckDB), beside the jobs they check.
+DEV_ENVIRONMENT_CLONE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, COUNT(*) AS source_rows, COUNT(*) AS copy_rows FROM {n}" for n in CLONED_TABLES
+)
+
 CLUSTER_GREEN_TRIPS_SQL = "SELECT * FROM green_trips"
 
 INCREMENTAL_TRIP_LOAD_SQL = """

@@ -222,3 +222,73 @@ def create_change_log_tables(spark, data_dir) -> DataFrame:
         for i, f in enumerate(spark.table(f"{schema}.{name}").schema.fields, start=1):
             rows.append((name, i, f.name, f.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ROUTE_NULL_SAFE = " AND ".join(f"cg.{c} IS NOT DISTINCT FROM tg.{c}" for c in ROUTE_COLUMNS)
+
+
+def _guard_decisions_sql(requests_sql, scope):
+    """Decisions of ordered guarded inserts, by the closed form in operators.guard."""
+    if scope == "table":
+        target_repeat = "(SELECT COALESCE(bool_or(t > 1), false) FROM tg)"
+    else:
+        target_repeat = """COALESCE((SELECT bool_or(t > 1) FROM tg WHERE tg.pickup_zone_name = req.p
+                              AND tg.dropoff_zone_name = req.d), false)"""
+    return f"""
+WITH req AS ({requests_sql}),
+cands AS (SELECT s.* FROM route_source s
+          JOIN (SELECT DISTINCT p, d FROM req) r ON s.pickup_zone_name = r.p AND s.dropoff_zone_name = r.d),
+cg AS (SELECT *, COUNT(*) AS c FROM cands GROUP BY ALL),
+tg AS (SELECT *, COUNT(*) AS t FROM route_target GROUP BY ALL),
+per_route AS (
+  SELECT cg.pickup_zone_name AS p, cg.dropoff_zone_name AS d, SUM(c) AS n, bool_or(c > 1 OR tg.t IS NOT NULL) AS rep
+  FROM cg LEFT JOIN tg ON {_ROUTE_NULL_SAFE} GROUP BY 1, 2),
+dec AS (
+  SELECT req.request_id, req.p, req.d, CAST(COALESCE(per_route.n, 0) AS BIGINT) AS n,
+         row_number() OVER (PARTITION BY req.p, req.d ORDER BY req.request_id) = 1 AS first_call,
+         NOT {target_repeat} AND NOT COALESCE(per_route.rep, false) AS ok
+  FROM req LEFT JOIN per_route ON req.p = per_route.p AND req.d = per_route.d),
+decided AS (SELECT *, ok AND (n = 0 OR first_call) AS accepted FROM dec)"""
+
+
+_REPORT_SELECT = f"""
+SELECT request_id,
+       CASE WHEN accepted THEN '{guard.ACCEPTED}' ELSE '{guard.REFUSED}' END AS status,
+       CASE WHEN accepted THEN n ELSE 0 END AS inserted_rows
+FROM decided"""
+
+_REQUESTS = "SELECT request_id, pickup_zone_name AS p, dropoff_zone_name AS d FROM insert_requests"
+_TRIAL_REQUEST = "SELECT 1 AS request_id, 'Trial Zone A' AS p, 'Trial Zone B' AS d"
+
+GUARDED_INSERT_REQUESTS_SQL = _guard_decisions_sql(_REQUESTS, "table") + _REPORT_SELECT
+
+GUARDED_INSERT_REQUESTS_ROUTE_SCOPE_SQL = _guard_decisions_sql(_REQUESTS, "route") + _REPORT_SELECT
+
+GUARDED_INSERT_SQL = (
+    _guard_decisions_sql(_TRIAL_REQUEST, "table")
+    + f" SELECT status, inserted_rows FROM ({_REPORT_SELECT})"
+)
+
+GUARDED_INSERT_LOGGED_SQL = _guard_decisions_sql(_TRIAL_REQUEST, "route") + """
+SELECT s.*, 'INSERT' AS action_name, 'false' AS is_updated
+FROM route_source s JOIN decided ON s.pickup_zone_name = decided.p AND s.dropoff_zone_name = decided.d
+WHERE decided.accepted"""
+
+ROUTE_CHANGE_LOG_JOB_SQL = """
+WITH rs AS (
+  SELECT pz.Zone AS pickup_zone_name, dz.Zone AS dropoff_zone_name,
+         CAST(SUM(CAST(g.trip_distance AS DECIMAL(18,2))) AS DOUBLE) / COUNT(g.trip_distance) AS avg_distance,
+         CAST(SUM(CAST(g.fare_amount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(g.fare_amount) AS avg_fare_amount,
+         COUNT(*) AS trips_cnt
+  FROM green_trips g
+  LEFT JOIN taxi_zones pz ON g.PULocationID = pz.LocationID
+  LEFT JOIN taxi_zones dz ON g.DOLocationID = dz.LocationID
+  GROUP BY pz.Zone, dz.Zone),
+top AS (SELECT * FROM rs ORDER BY trips_cnt DESC, pickup_zone_name ASC NULLS LAST,
+                                  dropoff_zone_name ASC NULLS LAST LIMIT 1)
+SELECT *, 'DELETE' AS action_name, 'true' AS is_updated FROM top WHERE avg_distance IS DISTINCT FROM 99999
+UNION ALL
+SELECT pickup_zone_name, dropoff_zone_name, CAST(99999 AS DOUBLE), avg_fare_amount, trips_cnt, 'INSERT', 'true'
+FROM top WHERE avg_distance IS DISTINCT FROM 99999"""
