@@ -32,14 +32,19 @@ def scan_parquet(spark, paths, schema=None):
     return reader.parquet(*paths)
 
 
-def scan_months(spark, root, fleet, years, skip_years=(), skip_months=(), schema=None):
-    """Read the chosen monthly files of one fleet; months without a file are skipped."""
+def scan_months(spark, root, fleet, years, skip_years=(), skip_months=(), target_schema=None):
+    """Read the chosen monthly files of one fleet; months without a file are skipped.
+
+    With ``target_schema`` the files are read drift-safe (see ``scan_drifting``).
+    """
     wanted = month_paths(root, fleet, years, skip_years, skip_months)
     present = set(list_files(spark, f"{root.rstrip('/')}/{fleet}").select("path").toPandas()["path"])
     paths = [p for p in wanted if p in present or f"file:{p}" in present]
     if not paths:
         return None
-    return scan_parquet(spark, paths, schema)
+    if target_schema is not None:
+        return scan_drifting(spark, paths, target_schema)
+    return scan_parquet(spark, paths)
 
 
 def file_month(path_col):
