@@ -32,6 +32,8 @@ CASES = [
     (reports, "all_route_stats", reports.ALL_ROUTE_STATS_SQL),
     (reports, "zone_hour_counts", reports.ZONE_HOUR_COUNTS_SQL),
     (reports, "trip_counts", reports.TRIP_COUNTS_SQL),
+    (reports, "monthly_fleet_summary", reports.MONTHLY_FLEET_SUMMARY_SQL),
+    (reports, "borough_flows", reports.BOROUGH_FLOWS_SQL),
     (history, "table_state_at", history.TABLE_STATE_AT_SQL),
     (history, "live_rows_per_version", history.LIVE_ROWS_PER_VERSION_SQL),
     (history, "history_pickup_hours", history.HISTORY_PICKUP_HOURS_SQL),

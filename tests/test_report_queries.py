@@ -30,6 +30,8 @@ CASES = [
     ("all_route_stats", reports.ALL_ROUTE_STATS_SQL),
     ("zone_hour_counts", reports.ZONE_HOUR_COUNTS_SQL),
     ("trip_counts", reports.TRIP_COUNTS_SQL),
+    ("monthly_fleet_summary", reports.MONTHLY_FLEET_SUMMARY_SQL),
+    ("borough_flows", reports.BOROUGH_FLOWS_SQL),
 ]
 
 

@@ -222,3 +222,28 @@ def counts_from_rollup(rollup: DataFrame) -> DataFrame:
         F.struct(F.lit("green").alias("measure"), F.coalesce(F.col("green"), F.lit(0)).alias("row_count")),
         F.struct(F.lit("plausible").alias("measure"), F.coalesce(F.col("plausible"), F.lit(0)).alias("row_count")),
     )))
+
+
+def monthly_fleet_summary(trips: DataFrame, pickup) -> DataFrame:
+    """Per fleet and pickup month: trips, revenue, and mean fare, distance and tip."""
+    return (
+        trips.withColumns({"pickup_year": F.year(pickup), "pickup_month": F.month(pickup)})
+        .groupBy("taxi_type", "pickup_year", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            exact_sum("total_amount").alias("revenue"),
+            exact_mean("fare_amount").alias("avg_fare_amount"),
+            exact_mean("trip_distance").alias("avg_trip_distance"),
+            exact_mean("tip_amount").alias("avg_tip_amount"),
+        )
+    )
+
+
+def borough_flows(trips: DataFrame) -> DataFrame:
+    """Per pickup and dropoff borough: trips, mean distance and fare, revenue."""
+    return trips.groupBy("pickup_borough", "dropoff_borough").agg(
+        F.count(F.lit(1)).alias("trips"),
+        exact_mean("trip_distance").alias("avg_trip_distance"),
+        exact_mean("fare_amount").alias("avg_fare_amount"),
+        exact_sum("total_amount").alias("revenue"),
+    )

@@ -395,3 +395,42 @@ UNION ALL SELECT 'green', (SELECT COUNT(*) FROM green_trips)
 UNION ALL SELECT 'plausible', (SELECT COUNT(*) FROM features
                                WHERE trip_distance > 0.1 AND fare_amount > 2 AND duration_min > 1)
 UNION ALL SELECT 'zones', (SELECT COUNT(*) FROM taxi_zones)"""
+
+
+# ---------------------------------------------------------------- further reports
+
+def monthly_fleet_summary(spark, data_dir) -> DataFrame:
+    """Per fleet and month of each trip's own pickup time: trips, revenue and means.
+
+    Rows without a pickup time form their own (null month) group.
+    """
+    return agg.monthly_fleet_summary(load_unified(spark, data_dir), either_fleet_time("pickup"))
+
+
+MONTHLY_FLEET_SUMMARY_SQL = f"""
+WITH {UNIFIED_TRIPS_CTE}, m AS (
+  SELECT *, CAST(year(coalesce(tpep_pickup_datetime, lpep_pickup_datetime)) AS INTEGER) AS pickup_year,
+            CAST(month(coalesce(tpep_pickup_datetime, lpep_pickup_datetime)) AS INTEGER) AS pickup_month
+  FROM unified)
+SELECT taxi_type, pickup_year, pickup_month, COUNT(*) AS trips, {exact_total('total_amount')} AS revenue,
+       {exact_avg('fare_amount')} AS avg_fare_amount, {exact_avg('trip_distance')} AS avg_trip_distance,
+       {exact_avg('tip_amount')} AS avg_tip_amount
+FROM m GROUP BY taxi_type, pickup_year, pickup_month"""
+
+
+def borough_flows(spark, data_dir) -> DataFrame:
+    """Trips between pickup and dropoff boroughs over both fleets."""
+    trips = ZoneLookup(read_table(spark, data_dir, "taxi_zones"), name_col="Borough").attach_roles(
+        load_unified(spark, data_dir), (("PULocationID", "pickup_borough"), ("DOLocationID", "dropoff_borough")))
+    return agg.borough_flows(trips)
+
+
+BOROUGH_FLOWS_SQL = f"""
+WITH {UNIFIED_TRIPS_CTE}
+SELECT pz.Borough AS pickup_borough, dz.Borough AS dropoff_borough, COUNT(*) AS trips,
+       {exact_avg('t.trip_distance')} AS avg_trip_distance, {exact_avg('t.fare_amount')} AS avg_fare_amount,
+       {exact_total('t.total_amount')} AS revenue
+FROM unified t
+LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
+LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
+GROUP BY pz.Borough, dz.Borough"""
