@@ -86,13 +86,14 @@ def update_where(history: DataFrame, cond: Column, values: dict, version) -> Dat
 def restore_rows(history: DataFrame, as_of, cond: Column, version, id_prefix: str) -> DataFrame:
     """Re-insert rows live at ``as_of`` that match ``cond``, under new row ids.
 
-    A plain append: restoring twice gives two copies. New ids are ``id_prefix`` plus a
-    per-row number; the ids are only stable once written, so callers append the result
-    and read it back before reuse.
+    A plain append: restoring twice gives two copies. A new id is ``id_prefix`` (which
+    must be unused, e.g. carry the new version and a run token) followed by the row's
+    old id, so ids are unique (a state has one row per id) and a retried task derives
+    the same ids.
     """
     data_cols = data_columns(history)
     rows = state_at(history, as_of).filter(F.coalesce(cond, F.lit(False)))
-    rows = rows.withColumn(ROW_ID, F.concat(F.lit(id_prefix), F.monotonically_increasing_id().cast("string")))
+    rows = rows.withColumn(ROW_ID, F.concat(F.lit(id_prefix), F.col(ROW_ID)))
     return _as_history(rows, version, INSERT, data_cols)
 
 
@@ -113,17 +114,29 @@ def live_rows_per_version(history: DataFrame) -> DataFrame:
     """Live row count after every version from the smallest to the largest.
 
     Each row id contributes a live interval from a version where it ends live to its
-    next event version; counts are the running sum of +1/-1 deltas per version. The
-    only global step is the running sum over one row per version.
+    next event version: +1 at the start and -1 at the end. History rows are shuffled
+    once, by row id, which serves both the per-version status and the ordering of a
+    row id's events; the counts are the running sum of the per-version deltas, the
+    only global step, over one row per version.
     """
-    per_row = history.groupBy(ROW_ID, VERSION).agg(F.max(F.col(ACTION) == INSERT).alias("live"))
     w = Window
+    per_row = (
+        history.repartition(ROW_ID)
+        .groupBy(ROW_ID, VERSION)
+        .agg(F.max(F.col(ACTION) == INSERT).alias("live"))
+    )
     nxt = per_row.withColumn("_next", F.lead(VERSION).over(w.partitionBy(ROW_ID).orderBy(VERSION)))
-    starts = nxt.filter("live").select(F.col(VERSION).alias("v"), F.lit(1).alias("delta"))
-    ends = nxt.filter(F.col("live") & F.col("_next").isNotNull()).select(
-        F.col("_next").alias("v"), F.lit(-1).alias("delta")
+    edges = F.array(
+        F.struct(F.col(VERSION).alias("v"), F.lit(1).alias("delta")),
+        F.when(F.col("_next").isNotNull(), F.struct(F.col("_next").alias("v"), F.lit(-1).alias("delta"))),
+    )
+    deltas = (
+        nxt.filter("live")
+        .select(F.explode(edges).alias("_e"))
+        .filter(F.col("_e").isNotNull())
+        .groupBy("_e.v")
+        .agg(F.sum("_e.delta").alias("delta"))
     )
-    deltas = starts.unionByName(ends).groupBy("v").agg(F.sum("delta").alias("delta"))
     versions = history.agg(F.min(VERSION).alias("lo"), F.max(VERSION).alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("v")
     )
