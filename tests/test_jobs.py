@@ -90,3 +90,19 @@ def test_clustering_spreads_a_hot_value(spark):
     rows = per_file.collect()
     assert max(r["n"] for r in rows) < 0.5 * 4000  # the hot value is split across files
     assert sum(1 for r in rows if r["lo"] != r["hi"]) <= 4  # files stay narrow in passenger count
+
+
+def test_copies_are_independent(spark, sf_small):
+    from tripkit.plans import routes
+
+    copy = routes.copy_table(spark, sf_small)
+    n = copy.count()
+    # The copy is a table of its own; appending to it leaves the original alone and back.
+    schema = copy.inputFiles()[0].split("/route_target_copy/")[0]
+    original = spark.read.parquet(f"{schema}/route_target")
+    before = original.count()
+    copy.limit(1).write.mode("append").parquet(f"{schema}/route_target_copy")
+    assert spark.read.parquet(f"{schema}/route_target").count() == before
+    assert spark.read.parquet(f"{schema}/route_target_copy").count() == n + 1
+    original.limit(2).write.mode("append").parquet(f"{schema}/route_target")
+    assert spark.read.parquet(f"{schema}/route_target_copy").count() == n + 1
