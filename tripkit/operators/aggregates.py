@@ -118,11 +118,12 @@ def zone_hour_counts(trips: DataFrame, pickup, zone_col="pickup_zone") -> DataFr
     )
 
 
-def zone_fare_quantiles(trips: DataFrame, zone_col="pickup_zone", accuracy=10_000) -> DataFrame:
+def zone_fare_quantiles(trips: DataFrame, zone_col="pickup_zone", accuracy=1_000) -> DataFrame:
     """Approximate median and 90th percentile fare per zone (rank error <= n/accuracy).
 
     The quantile sketch merges partial sketches, so a hot zone is never gathered in
-    one task.
+    one task. The default accuracy keeps the rank error at a tenth of one percent while
+    bounding the sketch each task holds per zone.
     """
     return (
         trips.filter(F.col("fare_amount").isNotNull())

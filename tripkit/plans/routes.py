@@ -45,6 +45,7 @@ class RouteStore:
 
     def __init__(self, spark, label):
         root = new_work_dir(spark, label)
+        self.root = root
         self.spark = spark
         self.history = HistoryTable(spark, [], f"{root}/history", schema=_route_history_schema())
         self.log = ChangeLog(spark, f"{root}/log", start=0, with_update_flag=True)
@@ -95,7 +96,10 @@ def _run_requests(spark, data_dir, requests: DataFrame, scope, label):
     source, target = _route_tables(spark, data_dir)
     store = RouteStore(spark, label)
     store.load(target)
-    decisions = guard.decide(target, source, requests, scope=scope)
+    # Decide once and keep the decisions: the inserts and the returned report both
+    # come from this stored copy.
+    guard.decide(target, source, requests, scope=scope).write.parquet(f"{store.root}/decisions")
+    decisions = spark.read.parquet(f"{store.root}/decisions")
     inserted = guard.inserted_rows(decisions, source)
     token = uuid.uuid4().hex[:8]
     # One version per inserting call, in call order; the window runs over the
