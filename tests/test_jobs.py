@@ -106,3 +106,28 @@ def test_copies_are_independent(spark, sf_small):
     assert spark.read.parquet(f"{schema}/route_target_copy").count() == n + 1
     original.limit(2).write.mode("append").parquet(f"{schema}/route_target")
     assert spark.read.parquet(f"{schema}/route_target_copy").count() == n + 1
+
+
+def test_incremental_load_of_new_files_only(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    root = new_work_dir(spark, "incremental-files-test")
+    # Made-up monthly files: passenger counts stored as int in one file and double in another.
+    def month(path, n, pc_type):
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(pa.table({"VendorID": pa.array(range(n), pa.int64()),
+                                 "passenger_count": pa.array([1] * n, pc_type)}), path)
+
+    month(f"{root}/yellow/2020/yellow_tripdata_2020-01.parquet", 3, pa.int32())
+    month(f"{root}/yellow/2020/yellow_tripdata_2020-02.parquet", 2, pa.float64())
+    log = spark.createDataFrame([("none",)], "source_file string")
+    loader = jobs.IncrementalLoader(spark, f"{root}/state", log)
+    fleets = {"yellow": (f"{root}/yellow", schemas.RAW_TRIP_SCHEMA)}
+    first = sorted((r["rows_loaded"]) for r in loader.load_new_files(fleets).collect())
+    assert first == [2, 3]
+    assert loader.load_new_files(fleets).count() == 0
+    month(f"{root}/yellow/2020/yellow_tripdata_2020-03.parquet", 4, pa.int64())
+    assert [r["rows_loaded"] for r in loader.load_new_files(fleets).collect()] == [4]
+    raw = loader.raw_table("yellow")
+    assert raw.count() == 9 and dict(raw.dtypes)["passenger_count"] == "double"

@@ -251,6 +251,28 @@ class IncrementalLoader:
             .select("source_file", "fleet", "rows_loaded")
         )
 
+    def load_new_files(self, fleet_roots: dict, pattern="*.parquet") -> DataFrame:
+        """Load files found below each fleet's folder that the log does not list yet.
+
+        ``fleet_roots`` maps fleet name to (root folder, raw schema). The file listing,
+        not the rows, is compared with the log, so only new files are read; each row
+        keeps its file path as ``source_file``.
+        """
+        from tripkit.sources.files import list_files, scan_drifting
+
+        done = self.loaded_files().dropDuplicates()
+        sources = {}
+        for fleet, (root, schema) in fleet_roots.items():
+            listing = list_files(self.spark, root, pattern).select(F.col("path").alias("source_file"))
+            new = [r[0] for r in listing.join(done, "source_file", "left_anti").collect()]
+            if new:
+                rows = scan_drifting(self.spark, new, schema, with_file=True).withColumnRenamed(
+                    "_source_file", "source_file")
+                sources[fleet] = (rows, schema)
+        if not sources:
+            return self.spark.createDataFrame([], "source_file string, fleet string, rows_loaded bigint")
+        return self.load(sources)
+
     def raw_table(self, fleet) -> DataFrame:
         return self.spark.read.parquet(self.raw_path(fleet))
 

@@ -98,11 +98,15 @@ def scan_drifting(spark, paths, target_schema, with_file=False):
 
     Files are grouped by their own schema; each group is one scan, conformed (names
     matched ignoring case, types cast, absent columns null) and the groups unioned.
-    ``mergeSchema`` cannot do this: it rejects long against double.
+    ``mergeSchema`` cannot do this: it rejects long against double. File footers are
+    read concurrently, one small request per file.
     """
+    from tripkit.sinks.concurrent import run_all
+
+    paths = list(paths)
+    file_schemas = run_all([lambda p=p: spark.read.parquet(p).schema for p in paths], max_workers=16)
     groups = {}
-    for p in paths:
-        schema = spark.read.parquet(p).schema
+    for p, schema in zip(paths, file_schemas):
         key = tuple((f.name.lower(), f.dataType.simpleString()) for f in schema.fields)
         groups.setdefault(key, []).append(p)
     parts = []
