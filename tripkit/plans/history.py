@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripkit.config import new_work_dir
 from tripkit.functions import hour_from_epoch_micros
 from tripkit.operators import changes, history
-from tripkit.schemas import HISTORY_DATA_COLUMNS, VERSION
+from tripkit.schemas import HISTORY_DATA_COLUMNS, HISTORY_SCHEMA, VERSION
 from tripkit.sinks.change_log import ChangeLog
 from tripkit.sinks.history_table import HistoryTable
 from tripkit.sinks.snapshot import MergedSnapshot
@@ -54,7 +54,8 @@ def _history(spark, data_dir):
 
 
 def _history_table(spark, data_dir, label):
-    return HistoryTable(spark, [table_path(data_dir, "trip_history")], f"{new_work_dir(spark, label)}/appended")
+    return HistoryTable(spark, [table_path(data_dir, "trip_history")], f"{new_work_dir(spark, label)}/appended",
+                        schema=HISTORY_SCHEMA)
 
 
 # ---------------------------------------------------------------- states

@@ -143,3 +143,26 @@ ROUTE_COLUMNS = [f.name for f in ROUTE_SCHEMA.fields]
 
 def field_names(schema):
     return [f.name for f in schema.fields]
+
+
+# Layouts of the tables in a data folder; reading with them skips schema inference.
+HISTORY_SCHEMA = _struct(
+    [(VERSION, _L), (ROW_ID, _S), (ACTION, _S)] + HISTORY_DATA_FIELDS
+)
+ZONE_CSV_LINES_SCHEMA = _struct([("file_name", _S), ("line_no", _L), ("line", _S)])
+INSERT_REQUESTS_SCHEMA = _struct([
+    ("request_id", _L), ("pickup_zone_name", _S), ("dropoff_zone_name", _S), ("requested_at", _TS),
+])
+LOAD_LOG_SCHEMA = _struct([("source_file", _S), ("fleet", _S), ("loaded_at", _TS)])
+
+TABLE_SCHEMAS = {
+    "yellow_trips": YELLOW_FILE_SCHEMA,
+    "green_trips": GREEN_FILE_SCHEMA,
+    "taxi_zones": ZONE_SCHEMA,
+    "zone_csv_lines": ZONE_CSV_LINES_SCHEMA,
+    "trip_history": HISTORY_SCHEMA,
+    "route_source": ROUTE_SCHEMA,
+    "route_target": ROUTE_SCHEMA,
+    "insert_requests": INSERT_REQUESTS_SCHEMA,
+    "load_log": LOAD_LOG_SCHEMA,
+}

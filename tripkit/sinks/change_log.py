@@ -25,14 +25,18 @@ class ChangeLog:
         self.start = start
         self.with_update_flag = with_update_flag
 
-    def _existing(self):
+    def _existing(self, history=None):
+        reader = self.spark.read
+        if history is not None:
+            stored = T.StructType(self.log_schema(history).fields + [T.StructField(TO_VERSION, T.LongType())])
+            reader = reader.schema(stored)
         try:
-            return self.spark.read.parquet(self.path)
+            return reader.parquet(self.path)
         except AnalysisException:
             return None
 
-    def cursor(self):
-        existing = self._existing()
+    def cursor(self, history=None):
+        existing = self._existing(history)
         if existing is None:
             return self.start
         reached = existing.agg(F.max(TO_VERSION)).first()[0]
@@ -54,7 +58,7 @@ class ChangeLog:
     def drain(self, history: DataFrame) -> DataFrame:
         """Append the net changes from the cursor to the latest version; return them."""
         target = latest_version(history)
-        cursor = self.cursor()
+        cursor = self.cursor(history)
         if target is None or target <= cursor:
             return self.spark.createDataFrame([], self.log_schema(history))
         rows = self.log_rows(net_changes(history, cursor, target), data_columns(history))
@@ -65,7 +69,7 @@ class ChangeLog:
             .partitionBy(TO_VERSION)
             .parquet(self.path)
         )
-        return self.spark.read.parquet(self.path).filter(F.col(TO_VERSION) == target).drop(TO_VERSION)
+        return self._existing(history).filter(F.col(TO_VERSION) == target).drop(TO_VERSION)
 
     def read(self) -> DataFrame:
         existing = self._existing()

@@ -18,7 +18,8 @@ class HistoryTable:
         self.spark = spark
         self.base_paths = list(base_paths)
         self.append_dir = append_dir
-        self.base = spark.read.parquet(*self.base_paths) if self.base_paths else None
+        reader = spark.read.schema(schema) if schema is not None else spark.read
+        self.base = reader.parquet(*self.base_paths) if self.base_paths else None
         self.schema = schema if schema is not None else self.base.schema
         self.columns = [f.name for f in self.schema.fields]
 

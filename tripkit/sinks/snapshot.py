@@ -26,7 +26,7 @@ class MergedSnapshot:
     def last_merged(self):
         """The largest committed version, or None before the first snapshot."""
         try:
-            commits = self.spark.read.parquet(f"{self.path}/commits")
+            commits = self.spark.read.schema(f"{VERSION} bigint").parquet(f"{self.path}/commits")
         except AnalysisException:
             return None
         return commits.agg(F.max(VERSION)).first()[0]
