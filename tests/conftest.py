@@ -1,11 +1,8 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from tripkit.config import build_session  # noqa: E402
+from tripkit.config import build_session
 
 
 @pytest.fixture(scope="session")

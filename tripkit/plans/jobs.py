@@ -24,7 +24,8 @@ from tripkit.operators.enrich import (
 )
 from tripkit.sinks import tables
 from tripkit.sinks.concurrent import run_all
-from tripkit.sources.files import scan_drifting, scan_recursive
+from tripkit.plans.reports import zone_summary
+from tripkit.sources.files import list_files, scan_drifting, scan_recursive
 from tripkit.sources.tables import read_table, table_path
 
 DEFAULT_RUN_DATE = dt.date(2024, 1, 15)
@@ -72,8 +73,6 @@ def zone_report_job(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
 
 def write_dated_zone_summary(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Write the zone summary under its run-date folder and read it back."""
-    from tripkit.plans.reports import zone_summary
-
     path = tables.write_dated_parquet(zone_summary(spark, data_dir), new_work_dir(spark, "dated"), "zone_summary",
                                       run_date)
     return spark.read.parquet(path)
@@ -258,8 +257,6 @@ class IncrementalLoader:
         not the rows, is compared with the log, so only new files are read; each row
         keeps its file path as ``source_file``.
         """
-        from tripkit.sources.files import list_files, scan_drifting
-
         done = self.loaded_files().dropDuplicates()
         sources = {}
         for fleet, (root, schema) in fleet_roots.items():

@@ -14,7 +14,7 @@ from tripkit.config import new_work_dir
 from tripkit.operators import guard, history
 from tripkit.operators.aggregates import route_stats as route_stats_agg
 from tripkit.operators.enrich import PICKUP_DROPOFF_NAMES, ZoneLookup
-from tripkit.schemas import ACTION, INSERT, ROUTE_COLUMNS, ROUTE_SCHEMA, ROW_ID, VERSION
+from tripkit.schemas import ACTION, INSERT, ROUTE_COLUMNS, ROUTE_HISTORY_SCHEMA, ROW_ID, VERSION
 from tripkit.sinks import tables
 from tripkit.sinks.change_log import ChangeLog
 from tripkit.sinks.history_table import HistoryTable
@@ -22,14 +22,6 @@ from tripkit.sources.tables import read_table
 
 TRIAL_PICKUP, TRIAL_DROPOFF = "Trial Zone A", "Trial Zone B"
 
-def _route_history_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(
-        [T.StructField(VERSION, T.LongType()), T.StructField(ROW_ID, T.StringType()),
-         T.StructField(ACTION, T.StringType())] + list(ROUTE_SCHEMA.fields)
-    )
-
 
 def _with_history_columns(rows: DataFrame, version, id_prefix) -> DataFrame:
     return rows.select(
@@ -47,7 +39,7 @@ class RouteStore:
         root = new_work_dir(spark, label)
         self.root = root
         self.spark = spark
-        self.history = HistoryTable(spark, [], f"{root}/history", schema=_route_history_schema())
+        self.history = HistoryTable(spark, [], f"{root}/history", schema=ROUTE_HISTORY_SCHEMA)
         self.log = ChangeLog(spark, f"{root}/log", start=0, with_update_flag=True)
 
     def load(self, rows: DataFrame):

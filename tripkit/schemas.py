@@ -140,6 +140,9 @@ ROUTE_SCHEMA = _struct([
 ])
 ROUTE_COLUMNS = [f.name for f in ROUTE_SCHEMA.fields]
 
+# A route table kept as a history table.
+ROUTE_HISTORY_SCHEMA = _struct([(VERSION, _L), (ROW_ID, _S), (ACTION, _S)] + [(f.name, f.dataType) for f in ROUTE_SCHEMA.fields])
+
 
 def field_names(schema):
     return [f.name for f in schema.fields]
