@@ -67,7 +67,7 @@ def test_select_file_months_by_name(spark):
     df = spark.createDataFrame(
         [("yellow/2020/yellow_tripdata_2020-01.parquet",), ("yellow/2020/yellow_tripdata_2020-02.parquet",),
          ("yellow/2021/yellow_tripdata_2021-03.parquet",), ("yellow/2023/yellow_tripdata_2023-11.parquet",),
-         ("yellow/2019/yellow_tripdata_2019-12.parquet",)],
+         ("yellow/2019/yellow_tripdata_2019-12.parquet",), ("notes/readme.txt",), (None,)],
         "source_file string",
     )
     out = files.select_file_months(df, range(2020, 2024), skip_years=(2021,), skip_months=("2020-02", "2023-11"))

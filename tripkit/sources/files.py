@@ -49,10 +49,10 @@ def scan_months(spark, root, fleet, years, skip_years=(), skip_months=(), target
 
 
 def file_month(path_col):
-    """(year, month) integers parsed from a monthly file name."""
+    """(year, month) integers parsed from a monthly file name; null when it has none."""
     return (
-        F.regexp_extract(path_col, FILE_MONTH_PATTERN, 1).cast("int"),
-        F.regexp_extract(path_col, FILE_MONTH_PATTERN, 2).cast("int"),
+        F.regexp_extract(path_col, FILE_MONTH_PATTERN, 1).try_cast("int"),
+        F.regexp_extract(path_col, FILE_MONTH_PATTERN, 2).try_cast("int"),
     )
 
 
