@@ -5,8 +5,10 @@ in ``stage/batch=<id>/_version=<v>`` (a retried batch overwrites its own folder)
 A version is complete once a later version has been seen, because the history is
 appended in version order; complete versions are copied whole from the stage into
 the log partition ``change_version=<v>``, replacing that partition, so a retry can
-never log a version twice or partly. ``flush`` publishes the versions still open
-when a finite input has been fully read.
+never log a version twice or partly. Versions are published in order and recorded in
+a small ``published`` table afterwards, so each batch reads only the stage partitions
+above the last published version. ``flush`` publishes the versions still open when a
+finite input has been fully read.
 """
 
 from pyspark.errors import AnalysisException
@@ -38,11 +40,23 @@ class StreamingChangeLog:
         except AnalysisException:
             return None
 
-    def logged_versions(self):
-        log = self._read(self.log_path)
-        if log is None:
-            return set()
-        return {r[0] for r in log.select(CHANGE_VERSION).distinct().collect()}
+    @property
+    def published_path(self):
+        return f"{self.root}/published"
+
+    def last_published(self):
+        """The largest version already in the log (or the start version)."""
+        done = self._read_schema(self.published_path, f"{CHANGE_VERSION} bigint")
+        if done is None:
+            return self.start
+        last = done.agg(F.max(CHANGE_VERSION)).first()[0]
+        return self.start if last is None else max(last, self.start)
+
+    def _read_schema(self, path, schema):
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException:
+            return None
 
     def _stage(self, batch_df, batch_id):
         rows = batch_df.filter(F.col(VERSION) > self.start).select(VERSION, ACTION, *self.data_columns)
@@ -52,21 +66,22 @@ class StreamingChangeLog:
         stage = self._read(self.stage_path)
         if stage is None:
             return
-        staged = sorted(r[0] for r in stage.select(VERSION).distinct().collect())
-        if not staged:
-            return
+        done = self.last_published()
+        open_rows = stage.filter(F.col(VERSION) > done)
+        staged = sorted(r[0] for r in open_rows.select(VERSION).distinct().collect())
         ready = [v for v in staged if final or v < staged[-1]]
-        todo = sorted(set(ready) - self.logged_versions())
-        if not todo:
+        if not ready:
             return
         (
-            stage.filter(F.col(VERSION).isin(todo))
+            open_rows.filter(F.col(VERSION) <= ready[-1])
             .select(*self.data_columns, F.col(ACTION).alias("action_name"), F.col(VERSION).alias(CHANGE_VERSION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(CHANGE_VERSION)
             .parquet(self.log_path)
         )
+        self.spark.createDataFrame([(v,) for v in ready], f"{CHANGE_VERSION} bigint").write.mode("append").parquet(
+            self.published_path)
 
     def process_batch(self, batch_df, batch_id):
         self._stage(batch_df, batch_id)
