@@ -131,3 +131,21 @@ def test_incremental_load_of_new_files_only(spark):
     assert [r["rows_loaded"] for r in loader.load_new_files(fleets).collect()] == [4]
     raw = loader.raw_table("yellow")
     assert raw.count() == 9 and dict(raw.dtypes)["passenger_count"] == "double"
+
+
+def test_table_jobs_rerun_replace_not_append(spark, sf_small):
+    import uuid
+
+    root = new_work_dir(spark, "rerun-test")
+    yellow, green, zones = (read_table(spark, sf_small, n) for n in ("yellow_trips", "green_trips", "taxi_zones"))
+    schema = f"rerun_{uuid.uuid4().hex[:8]}"
+    first = jobs.publish_route_tables(spark, yellow, green, zones, schema, f"{root}/routes")
+    counts = {k: spark.table(v).count() for k, v in first.items()}
+    second = jobs.publish_route_tables(spark, yellow, green, zones, schema, f"{root}/routes")
+    assert {k: spark.table(v).count() for k, v in second.items()} == counts
+    cat = f"cat_{uuid.uuid4().hex[:8]}"
+    y, g = table_path(sf_small, "yellow_trips"), table_path(sf_small, "green_trips")
+    names = jobs.publish_catalog_tables(spark, y, g, zones, cat, f"{root}/catalog")
+    before = {k: spark.table(v).count() for k, v in names.items()}
+    jobs.publish_catalog_tables(spark, y, g, zones, cat, f"{root}/catalog")
+    assert {k: spark.table(v).count() for k, v in names.items()} == before

@@ -126,9 +126,11 @@ def publish_route_tables(spark, yellow: DataFrame, green: DataFrame, zones: Data
         "yellow_raw", "green_raw", "yellow_enriched", "green_enriched", "route_revenue", "route_stats", "all_trips")}
     tables.create_typed_table(spark, t["yellow_raw"], schemas.RAW_TRIP_SCHEMA, f"{location}/yellow_raw", replace=True)
     tables.create_typed_table(spark, t["green_raw"], schemas.GREEN_RAW_SCHEMA, f"{location}/green_raw", replace=True)
+    # The raw tables are external (explicit location), so dropping them keeps their
+    # files; loading with an overwriting insert makes a rerun replace, not append.
     run_all([
-        lambda: tables.insert_select(conform(yellow, schemas.RAW_TRIP_SCHEMA), t["yellow_raw"]),
-        lambda: tables.insert_select(conform(green, schemas.GREEN_RAW_SCHEMA), t["green_raw"]),
+        lambda: tables.insert_select(conform(yellow, schemas.RAW_TRIP_SCHEMA), t["yellow_raw"], overwrite=True),
+        lambda: tables.insert_select(conform(green, schemas.GREEN_RAW_SCHEMA), t["green_raw"], overwrite=True),
     ])
     lookup = ZoneLookup(zones)
 

@@ -66,9 +66,9 @@ def add_columns(spark, table, fields):
         spark.sql(f"ALTER TABLE {_q(table)} ADD COLUMNS ({', '.join(f'`{n}` {t}' for n, t in todo)})")
 
 
-def insert_select(df: DataFrame, table):
-    """Append a query result by position; duplicates are kept."""
-    df.write.insertInto(table)
+def insert_select(df: DataFrame, table, overwrite=False):
+    """Append a query result by position (duplicates kept), or replace the table's rows."""
+    df.write.insertInto(table, overwrite=overwrite)
 
 
 def insert_values(spark, table, columns, rows):
