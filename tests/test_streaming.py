@@ -104,3 +104,8 @@ def test_zone_summary_stream_restart_counts_once(spark, sf_small):
     _link_into(gparts[2:], gsrc)
     run()
     assert_matches(spark.read.parquet(f"{root}/result"), sf_small, reports.ZONE_SUMMARY_SQL)
+
+
+def test_change_log_types(spark, sf_small):
+    log = streams.trip_change_log_stream(spark, sf_small)
+    assert dict(log.dtypes)["change_version"] == "bigint"

@@ -100,5 +100,7 @@ class StreamingChangeLog:
         return writer.start()
 
     def read(self):
-        return self._read(self.log_path)
+        """The log; ``change_version`` is read back from folder names, typed as bigint."""
+        log = self._read(self.log_path)
+        return None if log is None else log.withColumn(CHANGE_VERSION, F.col(CHANGE_VERSION).cast("bigint"))
 
