@@ -28,8 +28,9 @@ def trip_file_stream_ingest(spark, data_dir, max_files_per_trigger=None) -> Data
 def trip_change_log_stream(spark, data_dir, start=0) -> DataFrame:
     """Drain the trip history, version by version, into a change log; return the log."""
     root = new_work_dir(spark, "stream-change-log")
-    history_schema = read_table(spark, data_dir, "trip_history").schema
-    log = StreamingChangeLog(spark, root, data_columns(read_table(spark, data_dir, "trip_history")), start)
+    history = read_table(spark, data_dir, "trip_history")
+    history_schema = history.schema
+    log = StreamingChangeLog(spark, root, data_columns(history), start, history_schema=history_schema)
     stream = spark.readStream.schema(history_schema).option("pathGlobFilter", "trip_history.parquet").parquet(data_dir)
     log.start_stream(stream, f"{root}/checkpoint").awaitTermination()
     log.flush()

@@ -1,18 +1,19 @@
 """Drain a history table into an append-only change log as a restartable stream.
 
-Each version is logged as a unit. Incoming rows are first staged, per micro-batch,
-in ``stage/batch=<id>/_version=<v>`` (a retried batch overwrites its own folder).
-A version is complete once a later version has been seen, because the history is
-appended in version order; complete versions are copied whole from the stage into
-the log partition ``change_version=<v>``, replacing that partition, so a retry can
-never log a version twice or partly. Versions are published in order and recorded in
-a small ``published`` table afterwards, so each batch reads only the stage partitions
-above the last published version. ``flush`` publishes the versions still open when a
-finite input has been fully read.
+Each version is logged as a unit. Every micro-batch is staged as plain files in
+``stage/batch=<id>`` (a retried batch overwrites its own folder) and its version range
+is appended to a small stage index. A version is complete once a later version has
+been seen, because the history is appended in version order; complete versions are
+copied whole from the stage into the log partition ``change_version=<v>``, replacing
+that partition, so a retry can never log a version twice or partly. The published
+upper bound is recorded afterwards in a small ``published`` table, and each batch
+reads only the staged batches whose range reaches above it. ``flush`` publishes the
+versions still open when a finite input has been fully read.
 """
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.schemas import ACTION, VERSION
 
@@ -20,10 +21,14 @@ CHANGE_VERSION = "change_version"
 
 
 class StreamingChangeLog:
-    def __init__(self, spark, root, data_columns, start=0):
+    def __init__(self, spark, root, data_columns, start=0, history_schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_columns = list(data_columns)
+        self.stage_schema = None
+        if history_schema is not None:
+            fields = [history_schema[ACTION]] + [history_schema[c] for c in self.data_columns]
+            self.stage_schema = T.StructType([T.StructField(VERSION, T.LongType())] + fields)
         self.start = start
 
     @property
@@ -58,34 +63,51 @@ class StreamingChangeLog:
         except AnalysisException:
             return None
 
+    @property
+    def index_path(self):
+        return f"{self.root}/stage_index"
+
     def _stage(self, batch_df, batch_id):
         rows = batch_df.filter(F.col(VERSION) > self.start).select(VERSION, ACTION, *self.data_columns)
-        rows.write.mode("overwrite").partitionBy(VERSION).parquet(f"{self.stage_path}/batch={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{self.stage_path}/batch={batch_id}")
+        lo, hi = rows.agg(F.min(VERSION), F.max(VERSION)).first()
+        if hi is not None:
+            self.spark.createDataFrame([(batch_id, lo, hi)], "batch bigint, lo bigint, hi bigint").write.mode(
+                "append").parquet(self.index_path)
 
     def _publish(self, final=False):
-        stage = self._read(self.stage_path)
-        if stage is None:
+        index = self._read_schema(self.index_path, "batch bigint, lo bigint, hi bigint")
+        if index is None:
             return
         done = self.last_published()
-        open_rows = stage.filter(F.col(VERSION) > done)
-        staged = sorted(r[0] for r in open_rows.select(VERSION).distinct().collect())
-        ready = [v for v in staged if final or v < staged[-1]]
-        if not ready:
+        batches = index.filter(F.col("hi") > done).select("batch", "hi").distinct().collect()
+        if not batches:
             return
+        newest = max(r["hi"] for r in batches)
+        upper = newest if final else newest - 1
+        if upper <= done:
+            return
+        paths = [f"{self.stage_path}/batch={r['batch']}" for r in batches]
+        reader = self.spark.read.schema(self.stage_schema) if self.stage_schema is not None else self.spark.read
         (
-            open_rows.filter(F.col(VERSION) <= ready[-1])
+            reader.parquet(*paths)
+            .filter((F.col(VERSION) > done) & (F.col(VERSION) <= upper))
             .select(*self.data_columns, F.col(ACTION).alias("action_name"), F.col(VERSION).alias(CHANGE_VERSION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(CHANGE_VERSION)
             .parquet(self.log_path)
         )
-        self.spark.createDataFrame([(v,) for v in ready], f"{CHANGE_VERSION} bigint").write.mode("append").parquet(
+        self.spark.createDataFrame([(upper,)], f"{CHANGE_VERSION} bigint").write.mode("append").parquet(
             self.published_path)
 
     def process_batch(self, batch_df, batch_id):
-        self._stage(batch_df, batch_id)
-        self._publish()
+        batch_df.persist()
+        try:
+            self._stage(batch_df, batch_id)
+            self._publish()
+        finally:
+            batch_df.unpersist()
 
     def flush(self):
         """Publish every staged version, including the last one."""
