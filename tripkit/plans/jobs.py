@@ -21,6 +21,7 @@ from tripkit.operators.enrich import (
     PICKUP_DROPOFF_NAMES,
     ZoneLookup,
     add_time_features,
+    bounded_broadcast,
 )
 from tripkit.sinks import tables
 from tripkit.sinks.concurrent import run_all
@@ -228,7 +229,9 @@ class IncrementalLoader:
 
     def load(self, fleets: dict, stop_after_data=False) -> DataFrame:
         """``fleets`` maps fleet name to (rows with source_file, raw schema)."""
-        done = self.loaded_files().dropDuplicates()
+        # One row per loaded file: broadcast it (size-checked) so a file holding a large
+        # share of the rows never meets it on a single reducer.
+        done = bounded_broadcast(self.loaded_files().dropDuplicates())
         run = uuid.uuid4().hex[:8]
         for fleet, (rows, schema) in fleets.items():
             new_rows = rows.join(done, "source_file", "left_anti")
