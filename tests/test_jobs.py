@@ -149,3 +149,38 @@ def test_table_jobs_rerun_replace_not_append(spark, sf_small):
     before = {k: spark.table(v).count() for k, v in names.items()}
     jobs.publish_catalog_tables(spark, y, g, zones, cat, f"{root}/catalog")
     assert {k: spark.table(v).count() for k, v in names.items()} == before
+
+
+def _monthly_tree(spark, data_dir, root):
+    """Split the delivered tables into monthly files; some green months store ids as bigint."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    for fleet in ("yellow", "green"):
+        table = pq.read_table(os.path.join(data_dir, f"{fleet}_trips.parquet"))
+        frame = table.to_pandas()
+        for i, (name, part) in enumerate(frame.groupby("source_file")):
+            out = pa.Table.from_pandas(part.drop(columns=["source_file"]), preserve_index=False)
+            if fleet == "green" and i % 3 == 0:
+                out = out.set_column(out.schema.get_field_index("PULocationID"), "PULocationID",
+                                     out.column("PULocationID").cast(pa.int64()))
+            path = os.path.join(root, name)
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            pq.write_table(out, path)
+
+
+def test_reports_from_a_monthly_file_tree(spark, sf_small):
+    import uuid
+
+    root = new_work_dir(spark, "monthly-tree")
+    _monthly_tree(spark, sf_small, root)
+    zones = read_table(spark, sf_small, "taxi_zones")
+    y = jobs.discover_files(spark, f"{root}/yellow")
+    g = jobs.discover_files(spark, f"{root}/green")
+    assert y and g
+    out = jobs.publish_zone_reports(spark, y, g, zones, f"{root}/reports", dt.date(2024, 2, 1))
+    assert_matches(spark.read.parquet(out["zone_summary"]), sf_small, reports.ZONE_SUMMARY_SQL)
+    assert_matches(spark.read.parquet(out["zone_weekday_summary"]), sf_small, reports.ZONE_WEEKDAY_SUMMARY_SQL)
+    names = jobs.publish_catalog_tables(spark, f"{root}/yellow", f"{root}/green", zones,
+                                        f"tree_{uuid.uuid4().hex[:8]}", f"{root}/catalog")
+    assert_matches(spark.table(names["trips"]), sf_small, reports.ENRICHED_TRIPS_SQL)

@@ -26,7 +26,7 @@ from tripkit.operators.enrich import (
 from tripkit.sinks import tables
 from tripkit.sinks.concurrent import run_all
 from tripkit.plans.reports import zone_summary
-from tripkit.sources.files import list_files, scan_drifting, scan_recursive
+from tripkit.sources.files import list_files, scan_drifting
 from tripkit.sources.tables import read_table, table_path
 
 DEFAULT_RUN_DATE = dt.date(2024, 1, 15)
@@ -81,16 +81,22 @@ def write_dated_zone_summary(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> Data
 
 # ---------------------------------------------------------------- catalog tables
 
+def discover_files(spark, root, pattern="*.parquet"):
+    """Every matching file below ``root`` at any depth (or ``root`` itself if a file)."""
+    return sorted(r[0] for r in list_files(spark, root, pattern).select("path").collect())
+
+
 def publish_catalog_tables(spark, yellow_root, green_root, zones: DataFrame, schema, location) -> dict:
     """Discover trip files at any depth and save trips and summaries as named tables.
 
-    The enriched trips are written once; both summaries are computed from the stored
+    Files are read drift-safe, grouped by their own schema. The enriched trips are
+    written once; both summaries are computed from the stored
     table, reading only the columns they need.
     """
     tables.create_schema(spark, schema, f"{location}/db")
     raw = schemas.RAW_TRIP_SCHEMA
-    yellow = conform(scan_recursive(spark, yellow_root), raw)
-    green = conform(scan_recursive(spark, green_root), raw)
+    yellow = scan_drifting(spark, discover_files(spark, yellow_root), raw)
+    green = scan_drifting(spark, discover_files(spark, green_root), raw)
     trips = add_time_features(unify_fleets(yellow, green))
     enriched = ZoneLookup(zones).attach_roles(trips, PICKUP_DROPOFF)
     names = {
