@@ -63,3 +63,53 @@ def test_zone_csv_queries(spark, sf_small):
     inferred = zone_csv.zone_csv_inferred(spark, sf_small)
     assert inferred.columns[:4] == ["LocationID", "Borough", "Zone", "service_zone"]
     assert inferred.count() >= loaded.count()
+
+
+def _reference_fields(line, n=4):
+    """Split one CSV line by the rules, character by character (the slow, obvious way)."""
+    out, i, size = [], 0, len(line)
+    while True:
+        while i < size and line[i] in " \t":
+            i += 1
+        if i < size and line[i] == '"':
+            i += 1
+            chars = []
+            while i < size:
+                if line[i] == '"':
+                    if i + 1 < size and line[i + 1] == '"':
+                        chars.append('"')
+                        i += 2
+                        continue
+                    i += 1
+                    break
+                chars.append(line[i])
+                i += 1
+            while i < size and line[i] != ",":
+                i += 1
+            value = "".join(chars)
+        else:
+            j = line.find(",", i)
+            j = size if j == -1 else j
+            value = line[i:j].strip(" \t")
+            i = j
+        out.append(value if value != "" else None)
+        if i >= size:
+            break
+        i += 1
+    return (out + [None] * n)[:n]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lenient_parse_matches_reference_tokenizer(spark, data_root, folder):
+    import os
+
+    data = os.path.join(data_root, folder)
+    if not os.path.isdir(data):
+        pytest.skip("tables absent")
+    lines = spark.read.parquet(f"{data}/zone_csv_lines.parquet").collect()
+    expected = sorted(
+        (r["file_name"], r["line_no"], *_reference_fields(r["line"]))
+        for r in lines if r["line_no"] > 1 and r["line"].strip() != ""
+    )
+    got = sorted(tuple(r) for r in zone_csv.zone_csv_lenient(spark, data).collect())
+    assert got == expected
