@@ -56,3 +56,14 @@ def test_exact_mean_and_share(spark):
     assert df.agg(percent_share(F.sum("y"), F.lit(0))).first()[0] is None
     empty = df.filter("x IS NULL").agg(exact_mean("x")).first()[0]
     assert empty is None
+
+
+def test_scale_settings():
+    from tripkit.config import MiB, scale_settings
+
+    tb = 1024 * 1024 * MiB
+    conf = scale_settings(100 * tb, total_cores=8000)
+    parts = int(conf["spark.sql.shuffle.partitions"])
+    assert parts % 8000 == 0 and parts * 256 * MiB >= 100 * tb
+    small = scale_settings(10 * MiB, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "8"

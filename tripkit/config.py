@@ -16,6 +16,31 @@ RECOMMENDED_CONF = {
 }
 
 
+MiB = 1024 * 1024
+
+
+def scale_settings(input_bytes, total_cores, target_partition_bytes=256 * MiB):
+    """Partition settings for a run over ``input_bytes`` on ``total_cores`` cores.
+
+    Scans split files into ``target_partition_bytes`` pieces. The widest shuffles (a
+    whole-history state, deduplication) move about as much data as they read, so the
+    initial shuffle partition count covers the input at the target size, rounded up to
+    a multiple of the core count; adaptive execution then coalesces small partitions
+    and splits skewed ones at run time.
+    """
+    partitions = max(total_cores, -(-int(input_bytes) // target_partition_bytes))
+    partitions = -(-partitions // total_cores) * total_cores
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
+
 def build_session(master="local[*]", app_name="tripkit", shuffle_partitions=8, extra=None):
     """A session for local runs and tests: adaptive execution on, no web UI."""
     builder = (
