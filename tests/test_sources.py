@@ -94,3 +94,22 @@ def test_lenient_csv_file(spark):
     assert got == [("1", "A", "x, y", "k"), ("2", "B", None, None), ("3", "C", "z", "k"), ("4", None, None, "N/A")]
     inferred = zone_csv.scan_csv_inferred(spark, path)
     assert dict(inferred.dtypes)["id"] == "int"
+
+
+def test_positional_csv_and_typed_load(spark):
+    import uuid
+
+    from tripkit.sinks import tables
+
+    root = new_work_dir(spark, "csv-load-test")
+    path = f"{root}/zones.csv"
+    with open(path, "w") as fh:
+        fh.write('LocationID,Borough,Zone,service_zone\n 1 ,North,"Pier 9, Lower",Core\n2,South\n3,East,Flats,Outer,x\n')
+    pos = [tuple(r) for r in zone_csv.scan_csv_positional(spark, path).orderBy("c1").collect()]
+    assert pos == [("1", "North", "Pier 9, Lower", "Core"), ("2", "South", None, None), ("3", "East", "Flats", "Outer")]
+    db = f"csv_{uuid.uuid4().hex[:8]}"
+    tables.create_schema(spark, db, f"{root}/db")
+    tables.create_typed_table(spark, f"{db}.zones", schemas.ZONE_SCHEMA, f"{root}/zones_table")
+    zone_csv.load_csv(spark, f"{db}.zones", path)
+    got = sorted(tuple(r) for r in spark.table(f"{db}.zones").collect())
+    assert got == [(1, "North", "Pier 9, Lower", "Core"), (2, "South", None, None), (3, "East", "Flats", "Outer")]

@@ -10,6 +10,7 @@ lines are skipped. A quoted field spanning several lines is not supported.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LENIENT_OPTIONS = {
     "sep": ",",
@@ -50,3 +51,24 @@ def scan_csv_inferred(spark, path) -> DataFrame:
 def scan_csv_lenient(spark, path, schema) -> DataFrame:
     """Read CSV files leniently into a declared schema (one header line skipped)."""
     return spark.read.schema(schema).options(header="true", **LENIENT_OPTIONS).csv(path)
+
+
+def scan_csv_positional(spark, path, n_fields=4):
+    """The first ``n_fields`` fields of each CSV line as text columns ``c1`` ... ``cn``.
+
+    The header line is skipped; short rows are padded with nulls and extra fields are
+    dropped.
+    """
+    schema = ", ".join(f"c{i} STRING" for i in range(1, n_fields + 1))
+    return scan_csv_lenient(spark, path, schema)
+
+
+def load_csv(spark, table, path):
+    """Append a CSV file to a typed table by position (text cast to the column types)."""
+    target = spark.table(table).schema
+    text = scan_csv_positional(spark, path, len(target.fields))
+    typed = text.select(*[
+        (F.col(f"c{i}") if isinstance(f.dataType, T.StringType) else F.trim(F.col(f"c{i}")).cast(f.dataType)).alias(f.name)
+        for i, f in enumerate(target.fields, start=1)
+    ])
+    typed.write.insertInto(table)
