@@ -46,3 +46,22 @@ def test_net_changes_shuffle_history_once(spark, sf_small):
     plan = _plan(history.net_changes(spark, sf_small))
     assert _shuffles(plan) == 1
     assert "PushedFilters: [IsNotNull(_version), LessThanOrEqual(_version,45)]" in plan
+
+
+def test_bucketed_history_needs_no_shuffle(spark, sf_small):
+    import uuid
+
+    from tripkit.config import new_work_dir
+    from tripkit.operators import changes
+    from tripkit.operators import history as ops
+    from tripkit.sinks.tables import create_schema
+
+    root = new_work_dir(spark, "bucketed-history")
+    db = f"hist_{uuid.uuid4().hex[:8]}"
+    create_schema(spark, db, f"{root}/db")
+    base = spark.read.parquet(f"{sf_small}/trip_history.parquet")
+    stored = ops.store_bucketed_history(base, f"{db}.trip_history", f"{root}/trip_history", buckets=8)
+    state = ops.state_at(stored, 40)
+    assert _shuffles(_plan(state)) == 0
+    assert _shuffles(_plan(changes.net_changes(stored, 30, 45))) == 0
+    assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in ops.state_at(base, 40).collect())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.schemas import ACTION, DELETE, INSERT, ROW_ID, VERSION
+from tripkit.sinks.tables import save_bucketed
 
 BOOKKEEPING = (VERSION, ROW_ID, ACTION)
 
@@ -148,3 +149,13 @@ def live_rows_per_version(history: DataFrame) -> DataFrame:
             F.sum(F.coalesce(F.col("delta"), F.lit(0))).over(running).cast("bigint").alias("live_rows"),
         )
     )
+
+
+def store_bucketed_history(history: DataFrame, name, path, buckets):
+    """Store a history as a catalog table bucketed by row id, sorted by version.
+
+    State, net-change and live-row computations group by row id; on the stored table
+    they read each bucket as one partition instead of shuffling the whole history.
+    """
+    save_bucketed(history, name, path, buckets, ROW_ID, sort_by=[ROW_ID, VERSION])
+    return history.sparkSession.table(name)

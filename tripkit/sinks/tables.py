@@ -124,3 +124,15 @@ def copy_schema(spark, source_schema, target_schema, location):
         for n in names
     )
     return names
+
+
+def save_bucketed(df: DataFrame, name, path, buckets, by, sort_by=None):
+    """Save a table bucketed (and sorted within buckets) by ``by`` at an explicit path.
+
+    Later aggregations and joins keyed on ``by`` read each bucket as one partition and
+    need no shuffle.
+    """
+    writer = df.write.format("parquet").mode("overwrite").option("path", path).bucketBy(buckets, by)
+    if sort_by:
+        writer = writer.sortBy(*sort_by)
+    writer.saveAsTable(name)
