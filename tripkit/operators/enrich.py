@@ -20,7 +20,7 @@ _SIZE_CHECKS = {}
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
 
-    The check is a ``limit(max_rows + 1).count()``; its verdict is remembered for the
+    The check is a ``limit(max_rows + 1).count()``; its answer is remembered for the
     session per set of input files, so a lookup shared by many queries is checked once.
     """
     files = tuple(sorted(df.inputFiles()))
