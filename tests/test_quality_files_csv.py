@@ -113,3 +113,33 @@ def test_lenient_parse_matches_reference_tokenizer(spark, data_root, folder):
     )
     got = sorted(tuple(r) for r in zone_csv.zone_csv_lenient(spark, data).collect())
     assert got == expected
+
+
+def test_quoted_fields_spanning_lines(spark):
+    from tripkit.sources.zone_csv import BLOCK_LINES, parse_lines
+
+    # Made-up lookup lines; the zone name of id 7 continues over two more lines.
+    rows = [
+        ("a.csv", 1, "id,b,zone,sz"), ("a.csv", 2, "6,East,Plain,Core"), ("a.csv", 3, '7,North,"Long'),
+        ("a.csv", 4, ""), ("a.csv", 5, 'Name, with ""quotes""",Outer'), ("a.csv", 6, ""), ("a.csv", 7, "8,West"),
+        ("b.csv", 1, "id,b,zone,sz"), ("b.csv", 2, "1,South,Flat,Core"),
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    got = sorted(tuple(r) for r in parse_lines(lines, names=("id", "b", "zone", "sz")).collect())
+    assert got == [
+        ("a.csv", 2, "6", "East", "Plain", "Core"),
+        ("a.csv", 3, "7", "North", 'Long\n\nName, with "quotes"', "Outer"),
+        ("a.csv", 7, "8", "West", None, None),
+        ("b.csv", 2, "1", "South", "Flat", "Core"),
+    ]
+    assert BLOCK_LINES > 0
+
+
+def test_running_sums_cross_blocks(spark):
+    from tripkit.sources.zone_csv import _running_sum
+
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([("f", i, "x") for i in range(1, 26)], "file_name string, line_no bigint, line string")
+    out = _running_sum(df, F.lit(1), "n", block=4).orderBy("line_no").collect()
+    assert [r["n"] for r in out] == list(range(1, 26))
