@@ -11,7 +11,7 @@ A quoted field may continue over several physical lines: a line with an odd numb
 of quote characters opens (or closes) such a field. Lines are first grouped into
 records by running sums of that parity, computed in two levels (totals per block of
 lines, then windows within a block) so that no file passes through a single task;
-files without such a line skip this step entirely.
+files without such a line (found first, one name per file) skip this step entirely.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -53,9 +53,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records (``file_name``, first ``line_no``, ``line``)."""
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     lines = lines.select("file_name", "line_no", "line", (quotes % 2).cast("int").alias("_odd"))
-    open_files = lines.groupBy("file_name").agg(F.max("_odd").alias("_has")).filter("_has = 1").select("file_name")
-    plain = lines.join(open_files, "file_name", "left_anti").select("file_name", "line_no", "line")
-    spanning = lines.join(open_files, "file_name", "left_semi")
+    # Names of the files holding an unbalanced line (at most one per file).
+    open_files = [r[0] for r in lines.filter("_odd = 1").select("file_name").distinct().collect()]
+    if not open_files:
+        return lines.drop("_odd")
+    in_open = F.col("file_name").isin(open_files)
+    plain = lines.filter(~in_open).select("file_name", "line_no", "line")
+    spanning = lines.filter(in_open)
     spanning = _running_sum(spanning, F.col("_odd"), "_parity")
     starts = ((F.col("_parity") - F.col("_odd")) % 2 == 0).cast("int")
     spanning = _running_sum(spanning, starts, "_record")
