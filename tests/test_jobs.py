@@ -27,7 +27,7 @@ def test_zone_reports_rerun_replaces_only_that_date(spark, sf_small):
     assert os.path.isdir(f"{out}/zone_summary/2024-01-02")
     counts = {r["measure"]: r["row_count"] for r in spark.read.parquet(again["trip_counts"]).collect()}
     expected = {r["measure"]: r["row_count"] for r in reports.trip_counts(spark, sf_small).collect()}
-    assert counts == {k: v for k, v in expected.items() if k != "zones"}
+    assert counts == expected
 
 
 def test_write_dated_zone_summary(spark, sf_small):

@@ -22,6 +22,22 @@ def test_matches_sql(spark, sf_small, mod, name, sql):
     assert_matches(getattr(mod, name)(spark, sf_small), sf_small, sql)
 
 
+def test_quality_split_tables_together_are_the_input(spark, sf_small):
+    from collections import Counter
+
+    from tripkit.config import new_work_dir
+    from tripkit.operators.quality import label_failures, read_quality_split, write_quality_split
+
+    yellow = spark.read.parquet(f"{sf_small}/yellow_trips.parquet")
+    root = f"{new_work_dir(spark, 'split-test')}/trips"
+    write_quality_split(label_failures(yellow), root)
+    clean, quarantined = read_quality_split(spark, root)
+    assert "reason" not in clean.columns
+    both = Counter(tuple(r) for r in clean.collect()) + Counter(
+        tuple(r) for r in quarantined.drop("reason").select(*clean.columns).collect())
+    assert both == Counter(tuple(r) for r in yellow.select(*clean.columns).collect())
+
+
 def test_quality_split_is_whole(spark, sf_small):
     q = quality.trip_quality_split(spark, sf_small).count()
     clean, _ = duck(sf_small, "SELECT COUNT(*) FROM yellow_trips WHERE trip_distance > 0.1 AND fare_amount > 2 "

@@ -71,3 +71,9 @@ def write_quality_split(labelled: DataFrame, root) -> tuple:
         .parquet(root)
     )
     return f"{root}/quality=clean", f"{root}/quality=quarantine"
+
+
+def read_quality_split(spark, root):
+    """(clean rows without ``reason``, quarantined rows with it) from a split's folder."""
+    clean = spark.read.parquet(f"{root}/quality=clean").drop("reason")
+    return clean, spark.read.parquet(f"{root}/quality=quarantine")

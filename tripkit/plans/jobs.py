@@ -54,7 +54,8 @@ def publish_zone_reports(spark, yellow_paths, green_paths, zones: DataFrame, out
     outputs = {
         "zone_summary": agg.zone_summary_from_rollup(rollup),
         "zone_weekday_summary": agg.zone_weekday_summary_from_rollup(rollup),
-        "trip_counts": agg.counts_from_rollup(rollup),
+        "trip_counts": agg.counts_from_rollup(rollup).unionByName(
+            zones.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("zones").alias("measure"), "row_count")),
     }
     paths = run_all(
         (lambda n=n, df=df: tables.write_dated_parquet(df, out_root, n, run_date)) for n, df in outputs.items()
