@@ -1,14 +1,26 @@
 """Approximate and sampling queries, checked against exact answers within their bounds."""
 
 import math
+import os
 from collections import Counter
 
+import pytest
+
 from tests.oracle import duck
 from tripkit.plans import reports
 from tripkit.plans.trip_sql import UNIFIED_TRIPS_CTE
 
 
-def test_fare_quantiles_within_rank_bound(spark, sf_small):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip("tables absent")
+    return path
+
+
+def test_fare_quantiles_within_rank_bound(spark, folder):
+    sf_small = folder
     got = {r["pickup_zone"]: r for r in reports.zone_fare_quantiles(spark, sf_small).collect()}
     fares, _ = duck(sf_small, f"""WITH {UNIFIED_TRIPS_CTE}
         SELECT z.Zone, list_sort(list(fare_amount)) FROM unified t LEFT JOIN taxi_zones z
@@ -24,7 +36,8 @@ def test_fare_quantiles_within_rank_bound(spark, sf_small):
             assert ranks and min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9
 
 
-def test_distinct_dropoffs_within_five_percent(spark, sf_small):
+def test_distinct_dropoffs_within_five_percent(spark, folder):
+    sf_small = folder
     got = {r["pickup_zone"]: r for r in reports.approx_dropoff_zone_count(spark, sf_small).collect()}
     exact, _ = duck(sf_small, f"""WITH {UNIFIED_TRIPS_CTE}
         SELECT pz.Zone, COUNT(DISTINCT dz.Zone), COUNT(*) FROM unified t
