@@ -27,7 +27,7 @@ def test_history_query_matches_sql(spark, sf_small, name, sql):
 
 def test_merge_equals_latest_state(spark, sf_small):
     merged = hq.merge_trip_changes(spark, sf_small)
-    assert_matches(merged, sf_small, hq._state_sql(10**9))
+    assert_matches(merged, sf_small, hq.MERGED_STATE_SQL)
 
 
 def test_restore_reinserts_zone_rows_under_new_ids(spark, sf_small):

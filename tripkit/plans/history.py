@@ -20,6 +20,8 @@ from tripkit.sinks.snapshot import MergedSnapshot
 from tripkit.sources.tables import read_table, table_path
 
 _DATA = ", ".join(HISTORY_DATA_COLUMNS)
+# A version bound above every version: the state "at" it is the latest state.
+ABOVE_ALL = 10**9
 
 
 def _state_sql(v, table="trip_history"):
@@ -103,7 +105,7 @@ def history_pickup_hours(spark, data_dir) -> DataFrame:
 
 HISTORY_PICKUP_HOURS_SQL = f"""
 SELECT CAST(hour(make_timestamp(tpep_pickup_datetime)) AS INTEGER) AS pickup_hour, COUNT(*) AS trips
-FROM ({_state_sql(10**9)}) GROUP BY 1"""
+FROM ({_state_sql(ABOVE_ALL)}) GROUP BY 1"""
 
 
 def change_history_summary(spark, data_dir) -> DataFrame:
@@ -151,7 +153,7 @@ def pending_changes(spark, data_dir, since=50) -> DataFrame:
     return changes.pending_changes(_history(spark, data_dir), since)
 
 
-PENDING_CHANGES_SQL = _net_changes_sql(50, 10**9)
+PENDING_CHANGES_SQL = _net_changes_sql(50, ABOVE_ALL)
 
 
 def trip_change_log(spark, data_dir, start=50) -> DataFrame:
@@ -160,7 +162,7 @@ def trip_change_log(spark, data_dir, start=50) -> DataFrame:
     return log.drain(_history(spark, data_dir))
 
 
-TRIP_CHANGE_LOG_SQL = f"SELECT {_DATA}, action AS action_name FROM ({_net_changes_sql(50, 10**9)})"
+TRIP_CHANGE_LOG_SQL = f"SELECT {_DATA}, action AS action_name FROM ({_net_changes_sql(50, ABOVE_ALL)})"
 
 
 # ---------------------------------------------------------------- corrections
@@ -174,7 +176,7 @@ def delete_zone_trips(spark, data_dir, zone="Beacon Central") -> DataFrame:
 
 
 def _latest_state_filtered(cond):
-    return f"SELECT * FROM ({_state_sql(10**9)}) WHERE {cond}"
+    return f"SELECT * FROM ({_state_sql(ABOVE_ALL)}) WHERE {cond}"
 
 
 DELETE_ZONE_TRIPS_SQL = f"""
@@ -231,7 +233,7 @@ def zone_delete_restore_job(spark, data_dir, zone="Beacon Central") -> DataFrame
     return table.read().filter(F.col(VERSION) >= n)
 
 
-MERGED_STATE_SQL = _state_sql(10**9)
+MERGED_STATE_SQL = _state_sql(ABOVE_ALL)
 
 
 def merge_trip_changes(spark, data_dir, start=50) -> DataFrame:
