@@ -61,15 +61,33 @@ def checkpoint_root(spark):
     and tests) does the library make its own folder and register it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="tripkit-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if context is not None:
+        context.setCheckpointDir(root)
     return root
 
 
+def _context(spark):
+    """The SparkContext of a classic session; None where the session has none."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def session_id(spark):
+    """An identifier of the running application, for per-session caches."""
+    context = _context(spark)
+    if context is not None:
+        return context.applicationId
+    return spark.conf.get("spark.app.id", None) or str(id(spark))
+
+
 def new_work_dir(spark, label):
     """A fresh folder under the shared checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")

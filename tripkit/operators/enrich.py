@@ -8,6 +8,7 @@ adaptive execution can still turn into a broadcast at run time.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.config import session_id
 from tripkit.functions import features as ft
 
 # Largest lookup broadcast to every task (a zone row is well under 200 bytes).
@@ -24,7 +25,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     session per set of input files, so a lookup shared by many queries is checked once.
     """
     files = tuple(sorted(df.inputFiles()))
-    key = (df.sparkSession.sparkContext.applicationId, files, max_rows) if files else None
+    key = (session_id(df.sparkSession), files, max_rows) if files else None
     small = _SIZE_CHECKS.get(key) if key else None
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
