@@ -113,3 +113,16 @@ def test_positional_csv_and_typed_load(spark):
     zone_csv.load_csv(spark, f"{db}.zones", path)
     got = sorted(tuple(r) for r in spark.table(f"{db}.zones").collect())
     assert got == [(1, "North", "Pier 9, Lower", "Core"), (2, "South", None, None), (3, "East", "Flats", "Outer")]
+
+
+def test_files_grouped_by_schema(spark):
+    from tripkit.sources.files import group_by_file_schema
+
+    root = new_work_dir(spark, "footer-test")
+    paths = _drift_files(root)
+    uris = [f"file:{p}" for p in paths[:1]] + paths[1:]
+    for above in (64, 0):  # read schemas through Spark, then footers inside tasks
+        groups = group_by_file_schema(spark, uris, distributed_above=above, fallback=False)
+        assert sorted(len(g) for g in groups) == [1, 1, 1]
+        same = group_by_file_schema(spark, [paths[0], paths[0]], distributed_above=above)
+        assert same == [[paths[0], paths[0]]]

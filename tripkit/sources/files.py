@@ -94,22 +94,66 @@ def scan_recursive(spark, root, schema=None):
     return reader.parquet(root)
 
 
+def group_by_file_schema(spark, paths, max_tasks=256, distributed_above=64, fallback=True):
+    """Group paths by their Parquet schema.
+
+    For more than ``distributed_above`` files the footers are read in one Spark job,
+    spread over up to ``max_tasks`` tasks, and only one short key per file comes back.
+    Fewer files (or, with ``fallback``, a file system the tasks cannot open) take each
+    file's schema from Spark instead, several at a time.
+    """
+    def footer_keys(batches):
+        # Runs in the tasks; self-contained so executors need only pandas and pyarrow.
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def location(path):
+            if path.startswith("file:"):
+                return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
+            if "://" not in path:
+                return pafs.LocalFileSystem(), path
+            if path.startswith(("s3a://", "s3n://")):
+                path = "s3://" + path.split("://", 1)[1]
+            return pafs.FileSystem.from_uri(path)
+
+        for pdf in batches:
+            keys = []
+            for path in pdf["path"]:
+                fs, inner = location(path)
+                schema = pq.read_schema(inner, filesystem=fs)
+                keys.append(";".join(f"{f.name.lower()}:{f.type}" for f in schema))
+            yield pd.DataFrame({"path": pdf["path"], "schema_key": keys})
+
+    paths = list(paths)
+    try:
+        if len(paths) <= distributed_above:
+            raise ValueError("few files: read their schemas directly")
+        listing = spark.createDataFrame([(p,) for p in paths], "path string")
+        listing = listing.repartition(max(1, min(len(paths), max_tasks)))
+        keyed = listing.mapInPandas(footer_keys, "path string, schema_key string").collect()
+        by_key = {r["path"]: r["schema_key"] for r in keyed}
+        keys = [by_key[p] for p in paths]
+    except Exception:
+        if not fallback and len(paths) > distributed_above:
+            raise
+        file_schemas = run_all([lambda p=p: spark.read.parquet(p).schema for p in paths], max_workers=16)
+        keys = [";".join(f"{f.name.lower()}:{f.dataType.simpleString()}" for f in sc.fields) for sc in file_schemas]
+    groups = {}
+    for p, key in zip(paths, keys):
+        groups.setdefault(key, []).append(p)
+    return list(groups.values())
+
+
 def scan_drifting(spark, paths, target_schema, with_file=False):
     """Read files whose column types drift into one table of ``target_schema``.
 
     Files are grouped by their own schema; each group is one scan, conformed (names
     matched ignoring case, types cast, absent columns null) and the groups unioned.
-    ``mergeSchema`` cannot do this: it rejects long against double. File footers are
-    read concurrently, one small request per file.
+    ``mergeSchema`` cannot do this: it rejects long against double.
     """
-    paths = list(paths)
-    file_schemas = run_all([lambda p=p: spark.read.parquet(p).schema for p in paths], max_workers=16)
-    groups = {}
-    for p, schema in zip(paths, file_schemas):
-        key = tuple((f.name.lower(), f.dataType.simpleString()) for f in schema.fields)
-        groups.setdefault(key, []).append(p)
     parts = []
-    for group_paths in groups.values():
+    for group_paths in group_by_file_schema(spark, paths):
         df = spark.read.parquet(*group_paths)
         if with_file:
             df = df.withColumn("_source_file", F.col("_metadata.file_path"))
