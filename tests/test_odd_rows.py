@@ -56,6 +56,18 @@ CASES = [
     (jobs, "incremental_trip_load", jobs.INCREMENTAL_TRIP_LOAD_SQL),
     (streams, "streaming_zone_summary", reports.ZONE_SUMMARY_SQL),
     (streams, "trip_change_log_stream", streams.TRIP_CHANGE_LOG_STREAM_SQL),
+    (streams, "trip_file_stream_ingest", streams.TRIP_FILE_STREAM_INGEST_SQL),
+    (jobs, "route_report_job", reports.ROUTE_STATS_SQL),
+    (jobs, "catalog_report_job", reports.ENRICHED_TRIPS_SQL),
+    (jobs, "write_dated_zone_summary", reports.ZONE_SUMMARY_SQL),
+    (jobs, "cluster_green_trips", jobs.CLUSTER_GREEN_TRIPS_SQL),
+    (jobs, "dev_environment_clone", jobs.DEV_ENVIRONMENT_CLONE_SQL),
+    (routes, "copy_table", routes.COPY_TABLE_SQL),
+    (routes, "insert_route_values", routes.INSERT_ROUTE_VALUES_SQL),
+    (history, "table_state_before", history.TABLE_STATE_BEFORE_SQL),
+    (history, "pending_changes", history.PENDING_CHANGES_SQL),
+    (history, "delete_zone_trips", history.DELETE_ZONE_TRIPS_SQL),
+    (history, "update_trip_rows", history.UPDATE_TRIP_ROWS_SQL),
 ]
 
 
