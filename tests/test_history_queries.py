@@ -74,3 +74,20 @@ def test_merge_modes_agree_and_rerun_is_a_no_op(spark, sf_small):
         assert target.last_merged() == reached
         results.append(sorted(tuple(r) for r in target.read().collect()))
     assert results[0] == results[1]
+
+
+def test_next_version_from_base_and_appended_folders(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from tripkit.config import new_work_dir
+    from tripkit.operators.history import delete_where
+    from tripkit.schemas import HISTORY_SCHEMA
+    from tripkit.sinks.history_table import HistoryTable
+
+    table = HistoryTable(spark, [f"{sf_small}/trip_history.parquet"], f"{new_work_dir(spark, 'nv')}/appended",
+                         schema=HISTORY_SCHEMA)
+    assert table.next_version() == 60
+    table.append(delete_where(table.read(), F.col("pickup_zone_name") == "Beacon Central", 60))
+    table.append(delete_where(table.read(), F.col("pickup_zone_name") == "Heron Hill East", 61))
+    assert table.next_version() == 62
+    assert table.read().agg(F.max("_version")).first()[0] == 61

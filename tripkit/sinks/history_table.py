@@ -10,7 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.config import session_id
 from tripkit.schemas import VERSION
+from tripkit.sources.files import list_files
+
+_BASE_LATEST = {}
 
 
 class HistoryTable:
@@ -48,6 +52,30 @@ class HistoryTable:
     def rows_at(self, version) -> DataFrame:
         return self.read().filter(F.col(VERSION) == version)
 
+    def _base_latest(self):
+        """Largest version of the base files, read once per session (they never change)."""
+        if self.base is None:
+            return None
+        key = (session_id(self.spark), tuple(sorted(self.base.inputFiles())))
+        if key not in _BASE_LATEST:
+            _BASE_LATEST[key] = self.base.agg(F.max(VERSION)).first()[0]
+        return _BASE_LATEST[key]
+
+    def _appended_latest(self):
+        """Largest appended version, from the partition folder names alone."""
+        try:
+            listing = list_files(self.spark, self.append_dir)
+        except AnalysisException:
+            return None
+        found = listing.select(
+            F.regexp_extract("path", rf"/{VERSION}=(-?\d+)/", 1).try_cast("bigint").alias("v")
+        ).agg(F.max("v")).first()[0]
+        return found
+
+    def latest_version(self):
+        known = [v for v in (self._base_latest(), self._appended_latest()) if v is not None]
+        return max(known) if known else None
+
     def next_version(self) -> int:
-        latest = self.read().agg(F.max(VERSION)).first()[0]
+        latest = self.latest_version()
         return 0 if latest is None else latest + 1
