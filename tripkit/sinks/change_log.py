@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tripkit.operators.changes import net_changes
 from tripkit.operators.history import data_columns, latest_version
+from tripkit.sources.files import list_files
 
 TO_VERSION = "_to_version"
 
@@ -36,10 +37,14 @@ class ChangeLog:
             return None
 
     def cursor(self, history=None):
-        existing = self._existing(history)
-        if existing is None:
+        """The version the last drain reached, from the log's folder names alone."""
+        try:
+            listing = list_files(self.spark, self.path)
+        except AnalysisException:
             return self.start
-        reached = existing.agg(F.max(TO_VERSION)).first()[0]
+        reached = listing.select(
+            F.regexp_extract("path", rf"/{TO_VERSION}=(-?\d+)/", 1).try_cast("bigint").alias("v")
+        ).agg(F.max("v")).first()[0]
         return self.start if reached is None else max(reached, self.start)
 
     def log_schema(self, history: DataFrame):
