@@ -88,3 +88,27 @@ def test_second_drain_adds_nothing(spark, ops):
     assert log.drain(hist).count() == 0
     expected = changes.net_changes(hist, 0).count()
     assert first == expected
+
+
+trips = st.lists(
+    st.tuples(st.sampled_from(["yellow", "green"]), st.sampled_from([1, 2, 3, 99, None]),
+              st.sampled_from([0.0, 1.25, 3.5, None]), st.sampled_from([-4.0, 0.0, 12.75, None])),
+    min_size=1, max_size=30,
+)
+
+
+@SETTINGS
+@given(rows=trips)
+def test_zone_summary_laws(spark, rows):
+    from tripkit.operators import aggregates as agg
+    from tripkit.operators.enrich import ZoneLookup
+
+    zones = spark.createDataFrame([(1, "Alpha"), (2, "Beta"), (3, "Beta")], "LocationID bigint, Zone string")
+    df = spark.createDataFrame(rows, "taxi_type string, PULocationID bigint, trip_distance double, total_amount double")
+    df = df.withColumn("tip_amount", F.col("total_amount"))
+    enriched = ZoneLookup(zones).attach(df, "PULocationID", "pickup_zone")
+    assert enriched.count() == len(rows)
+    out = agg.zone_summary(enriched).collect()
+    assert sum(r["total_trips"] for r in out) == len(rows)
+    for r in out:
+        assert abs(r["yellow_share"] + r["green_share"] - 100.0) < 1e-9
