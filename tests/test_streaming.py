@@ -109,3 +109,10 @@ def test_zone_summary_stream_restart_counts_once(spark, sf_small):
 def test_change_log_types(spark, sf_small):
     log = streams.trip_change_log_stream(spark, sf_small)
     assert dict(log.dtypes)["change_version"] == "bigint"
+
+
+def test_change_log_stream_skips_versions_up_to_start(spark, sf_small):
+    log = streams.trip_change_log_stream(spark, sf_small, start=50)
+    hist = spark.read.parquet(f"{sf_small}/trip_history.parquet")
+    assert log.agg(F.min("change_version")).first()[0] == 51
+    assert log.count() == hist.filter("_version > 50").count()
