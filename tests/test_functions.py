@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripkit.functions import (
@@ -67,3 +69,20 @@ def test_scale_settings():
     assert parts % 8000 == 0 and parts * 256 * MiB >= 100 * tb
     small = scale_settings(10 * MiB, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "8"
+
+
+_EPOCH = dt.datetime(1970, 1, 1)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.datetimes(min_value=dt.datetime(1900, 1, 1), max_value=dt.datetime(2100, 1, 1)),
+                min_size=1, max_size=40))
+def test_time_features_match_calendar_arithmetic(new_york, values):
+    from tripkit.functions import pickup_hour, weekday_number
+
+    df = new_york.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+    got = df.select(epoch_seconds("ts"), pickup_hour("ts"), weekday_number("ts")).collect()
+    for v, row in zip(values, got):
+        delta = v - _EPOCH
+        seconds = delta.days * 86400 + delta.seconds  # floor: timedelta normalizes microseconds
+        assert tuple(row) == (seconds, v.hour, (v.isoweekday() % 7) + 1)
