@@ -86,3 +86,22 @@ def test_time_features_match_calendar_arithmetic(new_york, values):
         delta = v - _EPOCH
         seconds = delta.days * 86400 + delta.seconds  # floor: timedelta normalizes microseconds
         assert tuple(row) == (seconds, v.hour, (v.isoweekday() % 7) + 1)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-10**9, 10**9)), min_size=1, max_size=50))
+def test_exact_measures_match_decimal_arithmetic(spark, cents):
+    from decimal import Decimal
+
+    from tripkit.functions import exact_sum
+
+    values = [None if c is None else c / 100 for c in cents]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = df.agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).first()
+    present = [Decimal(c) / 100 for c in cents if c is not None]
+    if not present:
+        assert got["s"] is None and got["m"] is None
+    else:
+        total = sum(present)
+        assert got["s"] == float(total)
+        assert got["m"] == float(total) / len(present)
