@@ -20,8 +20,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def sf_small(data_root):
     return os.path.join(data_root, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf_tiny(data_root):
-    return os.path.join(data_root, "sf0.001")
