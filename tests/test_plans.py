@@ -65,3 +65,17 @@ def test_bucketed_history_needs_no_shuffle(spark, sf_small):
     assert _shuffles(_plan(state)) == 0
     assert _shuffles(_plan(changes.net_changes(stored, 30, 45))) == 0
     assert sorted(tuple(r) for r in state.collect()) == sorted(tuple(r) for r in ops.state_at(base, 40).collect())
+
+
+def test_publishing_rollup_shuffles_trips_once(spark, sf_small):
+    from tripkit.operators import aggregates as agg
+    from tripkit.operators.conform import unify_fleets
+    from tripkit.operators.enrich import ZoneLookup, add_time_features
+    from tripkit.sources.tables import read_table
+
+    trips = add_time_features(unify_fleets(read_table(spark, sf_small, "yellow_trips"),
+                                           read_table(spark, sf_small, "green_trips")))
+    trips = ZoneLookup(read_table(spark, sf_small, "taxi_zones")).attach(trips, "PULocationID", "pickup_zone")
+    plan = _plan(agg.zone_rollup(trips))
+    assert _shuffles(plan) == 1
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
