@@ -138,7 +138,7 @@ def pack(docs, ranks_file, key="doc_id", text="text", capacity=2048, pool_tokens
         kind = None
         for batch in batches:
             kind = batch.schema.field(0).type
-            for part in batchbatch_slices(batch, 1):
+            for part in batch_slices(batch, 1):
                 placed = []
                 for document, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
                     ids = array("I", encoding.encode_ordinary(value or "")).tobytes()
