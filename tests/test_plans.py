@@ -44,7 +44,8 @@ def test_filters_reach_the_scan(spark, sf_small):
 
 def test_net_changes_shuffle_history_once(spark, sf_small):
     plan = _plan(history.net_changes(spark, sf_small))
-    assert _shuffles(plan) == 1
+    # One shuffle for the ids of touched rows and one for the states of those rows.
+    assert _shuffles(plan) == 2
     assert "PushedFilters: [IsNotNull(_version), LessThanOrEqual(_version,45)]" in plan
 
 

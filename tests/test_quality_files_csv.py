@@ -30,8 +30,9 @@ def test_quality_split_tables_together_are_the_input(spark, sf_small):
 
     yellow = spark.read.parquet(f"{sf_small}/yellow_trips.parquet")
     root = f"{new_work_dir(spark, 'split-test')}/trips"
-    write_quality_split(label_failures(yellow), root)
-    clean, quarantined = read_quality_split(spark, root)
+    labelled = label_failures(yellow)
+    write_quality_split(labelled, root)
+    clean, quarantined = read_quality_split(spark, root, labelled.schema)
     assert "reason" not in clean.columns
     both = Counter(tuple(r) for r in clean.collect()) + Counter(
         tuple(r) for r in quarantined.drop("reason").select(*clean.columns).collect())
@@ -131,31 +132,26 @@ def test_lenient_parse_matches_reference_tokenizer(spark, data_root, folder):
     assert got == expected
 
 
-def test_quoted_fields_spanning_lines(spark):
-    from tripkit.sources.zone_csv import BLOCK_LINES, parse_lines
-
-    # Made-up lookup lines; the zone name of id 7 continues over two more lines.
-    rows = [
-        ("a.csv", 1, "id,b,zone,sz"), ("a.csv", 2, "6,East,Plain,Core"), ("a.csv", 3, '7,North,"Long'),
-        ("a.csv", 4, ""), ("a.csv", 5, 'Name, with ""quotes""",Outer'), ("a.csv", 6, ""), ("a.csv", 7, "8,West"),
-        ("b.csv", 1, "id,b,zone,sz"), ("b.csv", 2, "1,South,Flat,Core"),
-    ]
-    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    got = sorted(tuple(r) for r in parse_lines(lines, names=("id", "b", "zone", "sz")).collect())
-    assert got == [
-        ("a.csv", 2, "6", "East", "Plain", "Core"),
-        ("a.csv", 3, "7", "North", 'Long\n\nName, with "quotes"', "Outer"),
-        ("a.csv", 7, "8", "West", None, None),
-        ("b.csv", 2, "1", "South", "Flat", "Core"),
-    ]
-    assert BLOCK_LINES > 0
+def test_a_stray_quote_costs_no_other_line(spark):
+    from tripkit.sources.zone_csv import parse_lines
 
+    # Made-up lookup lines; one has a quote inside a field, another never closes its own.
+    rows = [(1, "id,b,zone,sz"), (2, '6,East,5" Pipe,Core'), (3, '7,North,"Long'), (4, "8,West,Flat,Core")]
+    lines = spark.createDataFrame([("a.csv", *r) for r in rows], "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in parse_lines(lines, names=("id", "b", "zone", "sz")).collect()}
+    assert [got[n]["id"] for n in (2, 3, 4)] == ["6", "7", "8"]
+    assert got[2]["zone"] == '5" Pipe' and got[2]["sz"] == "Core"
 
-def test_running_sums_cross_blocks(spark):
-    from tripkit.sources.zone_csv import _running_sum
 
-    from pyspark.sql import functions as F
+def test_quality_split_replaces_an_earlier_one(spark):
+    from tripkit.operators.quality import read_quality_split, write_quality_split
+    from tripkit.config import new_work_dir
 
-    df = spark.createDataFrame([("f", i, "x") for i in range(1, 26)], "file_name string, line_no bigint, line string")
-    out = _running_sum(df, F.lit(1), "n", block=4).orderBy("line_no").collect()
-    assert [r["n"] for r in out] == list(range(1, 26))
+    root = f"{new_work_dir(spark, 'split-test')}/trips"
+    layout = "id bigint, reason string"
+    write_quality_split(spark.createDataFrame([(1, None), (2, "fare")], layout), root)
+    clean_only = spark.createDataFrame([(3, None)], layout)
+    write_quality_split(clean_only, root)
+    clean, quarantined = read_quality_split(spark, root, clean_only.schema)
+    assert [r.id for r in clean.collect()] == [3]
+    assert quarantined.collect() == []

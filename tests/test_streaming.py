@@ -116,3 +116,29 @@ def test_change_log_stream_skips_versions_up_to_start(spark, sf_small):
     hist = spark.read.parquet(f"{sf_small}/trip_history.parquet")
     assert log.agg(F.min("change_version")).first()[0] == 51
     assert log.count() == hist.filter("_version > 50").count()
+
+
+def test_late_rows_complete_their_version(spark):
+    """Versions spread over batches, and a stop inside a version, log every row once."""
+    root = new_work_dir(spark, "late-rows-test")
+    layout = "_version bigint, _action string, fare bigint"
+    log = StreamingChangeLog(spark, f"{root}/log", ["fare"])
+    batches = [[(1, 10), (2, 20)], [(1, 11), (3, 30)], [(2, 21), (3, 31)]]
+    for number, rows in enumerate(batches):
+        log.process_batch(spark.createDataFrame([(v, "INSERT", f) for v, f in rows], layout), number)
+        if number == 1:
+            log.flush()
+    log.flush()
+    got = sorted((r.change_version, r.fare) for r in log.read().collect())
+    assert got == sorted(row for rows in batches for row in rows)
+
+
+def test_tables_stored_as_folders_and_resumed(spark, sf_small):
+    folder = new_work_dir(spark, "folder-tables-test")
+    for name in ("yellow_trips", "trip_history"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    root = new_work_dir(spark, "resume-test")
+    for _ in range(2):  # the second run finds nothing new
+        log = streams.trip_change_log_stream(spark, folder, root=root)
+        assert_matches(log, sf_small, streams.TRIP_CHANGE_LOG_STREAM_SQL)
+    assert_matches(streams.trip_file_stream_ingest(spark, folder), sf_small, streams.TRIP_FILE_STREAM_INGEST_SQL)

@@ -21,6 +21,9 @@ from tripkit.schemas import DELETE, INSERT, ROW_ID, VERSION
 def _both_states(history: DataFrame, a, b=None):
     data_cols = data_columns(history)
     h = history if b is None else history.filter(F.col(VERSION) <= b)
+    # Rows without an event after ``a`` cannot have changed: leave them out of the shuffle.
+    touched = h.filter(F.col(VERSION) > a).select(ROW_ID).distinct()
+    h = h.join(touched, ROW_ID, "left_semi")
     ev = event_struct(history, data_cols)
     g = (
         h.groupBy(ROW_ID)

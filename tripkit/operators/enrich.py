@@ -1,45 +1,20 @@
 """Attach zone names and time features to trips.
 
-The zone lookup is a dimension of a few hundred rows. It is broadcast only after its
-size has been checked; past the bound the join falls back to a shuffle join, which
-adaptive execution can still turn into a broadcast at run time.
+The zone lookup is a dimension of a few hundred rows. Spark broadcasts it as long as its
+files are below the session's threshold, and joins by shuffle beyond.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.config import session_id
 from tripkit.functions import features as ft
 
-# Largest lookup broadcast to every task (a zone row is well under 200 bytes).
-MAX_BROADCAST_ROWS = 100_000
-
-
-_SIZE_CHECKS = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``df`` provably holds at most ``max_rows`` rows.
-
-    The check is a ``limit(max_rows + 1).count()``; its answer is remembered for the
-    session per set of input files, so a lookup shared by many queries is checked once.
-    """
-    files = tuple(sorted(df.inputFiles()))
-    key = (session_id(df.sparkSession), files, max_rows) if files else None
-    small = _SIZE_CHECKS.get(key) if key else None
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        if key:
-            _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
-
-
 class ZoneLookup:
-    """Zone id to name lookup, size-checked once and reused for every role."""
+    """Zone id to name lookup, reused for every role."""
 
-    def __init__(self, zones: DataFrame, name_col: str = "Zone", max_rows: int = MAX_BROADCAST_ROWS):
-        lk = zones.select(F.col("LocationID").cast("bigint").alias("_zone_id"), F.col(name_col).alias("_zone_name"))
-        self.side = bounded_broadcast(lk, max_rows)
+    def __init__(self, zones: DataFrame, name_col: str = "Zone"):
+        self.side = zones.select(
+            F.col("LocationID").cast("bigint").alias("_zone_id"), F.col(name_col).alias("_zone_name"))
 
     def attach(self, trips: DataFrame, id_col: str, out_col: str) -> DataFrame:
         """Left join: a null or unknown id keeps its trip with a null name."""

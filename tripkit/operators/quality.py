@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.functions.features import whole_seconds_between
-from tripkit.operators.enrich import bounded_broadcast
 from tripkit.operators.filters import passes, quality_rules
 
 
@@ -39,7 +39,7 @@ def validation_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     ``trips`` needs source_file, fleet, pickup, dropoff, trip_distance, fare_amount,
     total_amount, passenger_count and PULocationID.
     """
-    known = bounded_broadcast(zones.select(F.col("LocationID").cast("bigint").alias("_known_id")))
+    known = zones.select(F.col("LocationID").cast("bigint").alias("_known_id"))
     joined = trips.join(known, trips["PULocationID"].cast("bigint") == known["_known_id"], "left")
     plausible = passes(
         (F.col("trip_distance") > 0.1) & (F.col("fare_amount") > 2)
@@ -62,18 +62,22 @@ def label_failures(trips: DataFrame, pickup="tpep_pickup_datetime", dropoff="tpe
 def write_quality_split(labelled: DataFrame, root) -> tuple:
     """Write clean and quarantined rows in one pass; return (clean_path, quarantine_path).
 
-    Output is partitioned by ``quality``; each partition folder is a table of its own.
+    Output is partitioned by ``quality`` and replaces both parts of an earlier one, also
+    when one side is now empty. A side without rows has no folder: read the split with
+    ``read_quality_split``.
     """
     (
         labelled.withColumn("quality", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-        .write.mode("overwrite")
+        .write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy("quality")
         .parquet(root)
     )
     return f"{root}/quality=clean", f"{root}/quality=quarantine"
 
 
-def read_quality_split(spark, root):
-    """(clean rows without ``reason``, quarantined rows with it) from a split's folder."""
-    clean = spark.read.parquet(f"{root}/quality=clean").drop("reason")
-    return clean, spark.read.parquet(f"{root}/quality=quarantine")
+def read_quality_split(spark, root, schema):
+    """(clean rows without ``reason``, quarantined rows with it) of labelled rows ``schema``."""
+    layout = T.StructType([*schema.fields, T.StructField("quality", T.StringType())])
+    rows = spark.read.schema(layout).parquet(root)
+    clean, quarantined = (rows.where(F.col("quality") == side).drop("quality") for side in ("clean", "quarantine"))
+    return clean.drop("reason"), quarantined

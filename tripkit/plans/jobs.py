@@ -21,7 +21,6 @@ from tripkit.operators.enrich import (
     PICKUP_DROPOFF_NAMES,
     ZoneLookup,
     add_time_features,
-    bounded_broadcast,
 )
 from tripkit.sinks import tables
 from tripkit.sinks.concurrent import run_all
@@ -67,7 +66,8 @@ def zone_report_job(spark, data_dir, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Publish the dated zone reports from both fleets' files; return the zone summary."""
     root = new_work_dir(spark, "zone-report")
     out = publish_zone_reports(
-        spark, [table_path(data_dir, "yellow_trips")], [table_path(data_dir, "green_trips")],
+        spark, discover_files(spark, table_path(data_dir, "yellow_trips")),
+        discover_files(spark, table_path(data_dir, "green_trips")),
         read_table(spark, data_dir, "taxi_zones"), f"{root}/reports", run_date, work_dir=root,
     )
     return spark.read.parquet(out["zone_summary"])
@@ -236,9 +236,7 @@ class IncrementalLoader:
 
     def load(self, fleets: dict, stop_after_data=False) -> DataFrame:
         """``fleets`` maps fleet name to (rows with source_file, raw schema)."""
-        # One row per loaded file: broadcast it (size-checked) so a file holding a large
-        # share of the rows never meets it on a single reducer.
-        done = bounded_broadcast(self.loaded_files().dropDuplicates())
+        done = self.loaded_files().dropDuplicates()
         run = uuid.uuid4().hex[:8]
         for fleet, (rows, schema) in fleets.items():
             new_rows = rows.join(done, "source_file", "left_anti")
@@ -286,9 +284,13 @@ class IncrementalLoader:
         return self.spark.read.parquet(self.raw_path(fleet))
 
 
-def incremental_trip_load(spark, data_dir) -> DataFrame:
-    """Load trip files missing from the load log; return the files loaded by this run."""
-    loader = IncrementalLoader(spark, new_work_dir(spark, "incremental"), read_table(spark, data_dir, "load_log"))
+def incremental_trip_load(spark, data_dir, root=None) -> DataFrame:
+    """Load trip files missing from the load log; return the files loaded by this run.
+
+    A later run with the same ``root`` loads only what has arrived since.
+    """
+    root = root or new_work_dir(spark, "incremental")
+    loader = IncrementalLoader(spark, root, read_table(spark, data_dir, "load_log"))
     return loader.load(_fleet_sources(spark, data_dir))
 
 

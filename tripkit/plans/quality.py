@@ -70,8 +70,9 @@ GROUP BY source_file, fleet"""
 def trip_quality_split(spark, data_dir) -> DataFrame:
     """Split yellow trips into clean and quarantined tables; return the quarantined rows."""
     labelled = quality.label_failures(read_table(spark, data_dir, "yellow_trips"))
-    _, quarantine = quality.write_quality_split(labelled, f"{new_work_dir(spark, 'quality-split')}/trips")
-    return spark.read.parquet(quarantine)
+    root = f"{new_work_dir(spark, 'quality-split')}/trips"
+    quality.write_quality_split(labelled, root)
+    return quality.read_quality_split(spark, root, labelled.schema)[1]
 
 
 TRIP_QUALITY_SPLIT_SQL = f"""

@@ -1,7 +1,8 @@
 """Streaming entry points over the tables of a data folder.
 
 Each runs its stream to the end of the available input (``availableNow``) with a
-checkpoint under the shared checkpoint root, then returns the table it maintains.
+checkpoint, then returns the table it maintains. Given the ``root`` of an earlier run,
+it goes on where that run ended; without one it starts afresh in a new folder.
 """
 
 from pyspark.sql import DataFrame
@@ -15,35 +16,33 @@ from tripkit.streaming.change_log import StreamingChangeLog
 from tripkit.streaming.zone_summary import running_zone_summary, start_summary
 
 
-def trip_file_stream_ingest(spark, data_dir, max_files_per_trigger=None) -> DataFrame:
+def trip_file_stream_ingest(spark, data_dir, max_files_per_trigger=None, root=None) -> DataFrame:
     """Stream yellow trip files into a raw table with a declared schema; return the table."""
-    root = new_work_dir(spark, "stream-ingest")
-    stream = ingest.trip_file_stream(spark, data_dir, "yellow_trips.parquet", schemas.YELLOW_FILE_SCHEMA,
-                                     max_files_per_trigger)
+    root = root or new_work_dir(spark, "stream-ingest")
+    stream = ingest.table_stream(
+        spark, data_dir, "yellow_trips", schemas.YELLOW_FILE_SCHEMA, max_files_per_trigger)
     query = ingest.start_ingest(ingest.yellow_raw_columns(stream), f"{root}/raw", f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/raw")
 
 
-def trip_change_log_stream(spark, data_dir, start=0) -> DataFrame:
+def trip_change_log_stream(spark, data_dir, start=0, root=None) -> DataFrame:
     """Drain the trip history, version by version, into a change log; return the log."""
-    root = new_work_dir(spark, "stream-change-log")
+    root = root or new_work_dir(spark, "stream-change-log")
     history = read_table(spark, data_dir, "trip_history")
     history_schema = history.schema
     log = StreamingChangeLog(spark, root, data_columns(history), start, history_schema=history_schema)
-    stream = spark.readStream.schema(history_schema).option("pathGlobFilter", "trip_history.parquet").parquet(data_dir)
+    stream = ingest.table_stream(spark, data_dir, "trip_history", history_schema)
     log.start_stream(stream, f"{root}/checkpoint").awaitTermination()
     log.flush()
     return log.read()
 
 
-def streaming_zone_summary(spark, data_dir) -> DataFrame:
+def streaming_zone_summary(spark, data_dir, root=None) -> DataFrame:
     """The zone summary maintained over streams of both fleets; returns the final result."""
-    root = new_work_dir(spark, "stream-zone-summary")
-    yellow = spark.readStream.schema(schemas.YELLOW_FILE_SCHEMA).option(
-        "pathGlobFilter", "yellow_trips.parquet").parquet(data_dir)
-    green = spark.readStream.schema(schemas.GREEN_FILE_SCHEMA).option(
-        "pathGlobFilter", "green_trips.parquet").parquet(data_dir)
+    root = root or new_work_dir(spark, "stream-zone-summary")
+    yellow = ingest.table_stream(spark, data_dir, "yellow_trips", schemas.YELLOW_FILE_SCHEMA)
+    green = ingest.table_stream(spark, data_dir, "green_trips", schemas.GREEN_FILE_SCHEMA)
     summary = running_zone_summary(yellow, green, read_table(spark, data_dir, "taxi_zones"))
     start_summary(summary, f"{root}/result", f"{root}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{root}/result")

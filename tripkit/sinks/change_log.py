@@ -1,10 +1,11 @@
 """Change logs drained from a history table.
 
 The log is append-only Parquet partitioned by ``_to_version``, the history version a
-drain reached. The cursor is the largest ``_to_version`` in the log (or the version
-current when the log was created), so reading pending changes never moves it and
-only a completed write does. A drain rewrites just its own partition: a retry after
-a failure replaces a partial attempt instead of adding to it.
+drain reached. When its partition is complete, a drain records that version in a small
+table beside the log. The cursor is the largest recorded version (or the version current
+when the log was created), and only recorded partitions are read. So reading pending
+changes never moves the cursor, a drain without net changes does, and a retry after a
+failure replaces a partial attempt instead of adding to it.
 """
 
 from pyspark.errors import AnalysisException
@@ -14,7 +15,6 @@ from pyspark.sql import types as T
 
 from tripkit.operators.changes import net_changes
 from tripkit.operators.history import data_columns, latest_version
-from tripkit.sources.files import list_files
 
 TO_VERSION = "_to_version"
 
@@ -36,15 +36,16 @@ class ChangeLog:
         except AnalysisException:
             return None
 
-    def cursor(self, history=None):
-        """The version the last drain reached, from the log's folder names alone."""
+    def _drains(self):
+        """Versions that completed drains reached."""
         try:
-            listing = list_files(self.spark, self.path)
+            return self.spark.read.schema(f"{TO_VERSION} bigint").parquet(f"{self.path.rstrip('/')}_drains")
         except AnalysisException:
-            return self.start
-        reached = listing.select(
-            F.regexp_extract("path", rf"/{TO_VERSION}=(-?\d+)/", 1).try_cast("bigint").alias("v")
-        ).agg(F.max("v")).first()[0]
+            return self.spark.createDataFrame([], f"{TO_VERSION} bigint")
+
+    def cursor(self, history=None):
+        """The version that the last completed drain reached."""
+        reached = self._drains().agg(F.max(TO_VERSION)).first()[0]
         return self.start if reached is None else max(reached, self.start)
 
     def log_schema(self, history: DataFrame):
@@ -74,8 +75,12 @@ class ChangeLog:
             .partitionBy(TO_VERSION)
             .parquet(self.path)
         )
+        self.spark.createDataFrame([(target,)], f"{TO_VERSION} bigint").write.mode("append").parquet(
+            f"{self.path.rstrip('/')}_drains")
         return self._existing(history).filter(F.col(TO_VERSION) == target).drop(TO_VERSION)
 
     def read(self) -> DataFrame:
         existing = self._existing()
-        return existing.drop(TO_VERSION) if existing is not None else None
+        if existing is None or TO_VERSION not in existing.columns:
+            return None
+        return existing.join(self._drains().distinct(), TO_VERSION, "left_semi").drop(TO_VERSION)

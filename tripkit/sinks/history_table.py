@@ -10,12 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.config import session_id
 from tripkit.schemas import VERSION
 from tripkit.sources.files import list_files
 
-_BASE_LATEST = {}
-
 
 class HistoryTable:
     def __init__(self, spark, base_paths, append_dir, schema=None):
@@ -53,13 +50,8 @@ class HistoryTable:
         return self.read().filter(F.col(VERSION) == version)
 
     def _base_latest(self):
-        """Largest version of the base files, read once per session (they never change)."""
-        if self.base is None:
-            return None
-        key = (session_id(self.spark), tuple(sorted(self.base.inputFiles())))
-        if key not in _BASE_LATEST:
-            _BASE_LATEST[key] = self.base.agg(F.max(VERSION)).first()[0]
-        return _BASE_LATEST[key]
+        """Largest version of the base files, which may have grown since the last call."""
+        return None if self.base is None else self.base.agg(F.max(VERSION)).first()[0]
 
     def _appended_latest(self):
         """Largest appended version, from the partition folder names alone."""

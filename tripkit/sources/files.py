@@ -33,14 +33,20 @@ def scan_parquet(spark, paths, schema=None):
     return reader.parquet(*paths)
 
 
+def _month_key(path):
+    return tuple(path.split("/")[-3:])
+
+
 def scan_months(spark, root, fleet, years, skip_years=(), skip_months=(), target_schema=None):
     """Read the chosen monthly files of one fleet; months without a file are skipped.
 
     With ``target_schema`` the files are read drift-safe (see ``scan_drifting``).
     """
     wanted = month_paths(root, fleet, years, skip_years, skip_months)
-    present = set(list_files(spark, f"{root.rstrip('/')}/{fleet}").select("path").toPandas()["path"])
-    paths = [p for p in wanted if p in present or f"file:{p}" in present]
+    # Spark may spell the root another way, so files are matched by fleet, year and name.
+    listed = list_files(spark, f"{root.rstrip('/')}/{fleet}").select("path").collect()
+    present = {_month_key(row.path): row.path for row in listed}
+    paths = [present[_month_key(p)] for p in wanted if _month_key(p) in present]
     if not paths:
         return None
     if target_schema is not None:

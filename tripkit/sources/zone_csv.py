@@ -6,15 +6,9 @@ quotes, quotes are removed with the text inside kept exactly, spaces outside quo
 are trimmed, an empty field or ``""`` is null, short rows are padded with nulls and
 fields past the last wanted one are dropped. Line 1 of a file is its header; empty
 lines are skipped.
-
-A quoted field may continue over several physical lines: a line with an odd number
-of quote characters opens (or closes) such a field. Lines are first grouped into
-records by running sums of that parity, computed in two levels (totals per block of
-lines, then windows within a block) so that no file passes through a single task;
-files without such a line (found first, one name per file) skip this step entirely.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,52 +25,13 @@ ZONE_FIELDS = ("LocationID", "Borough", "Zone", "service_zone")
 MAIN_ZONE_FILE = "zones/taxi_zone_lookup.csv"
 
 
-BLOCK_LINES = 10_000
-
-
-def _running_sum(df: DataFrame, value, out, block=BLOCK_LINES) -> DataFrame:
-    """Inclusive running sum of ``value`` per file in line order, in two levels."""
-    d = df.withColumns({"_v": value, "_blk": F.floor(F.col("line_no") / block)})
-    totals = d.groupBy("file_name", "_blk").agg(F.sum("_v").alias("_t"))
-    before = Window.partitionBy("file_name").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select("file_name", "_blk", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_carry"))
-    within = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (
-        d.join(totals, ["file_name", "_blk"])
-        .withColumn(out, F.col("_carry") + F.sum("_v").over(within))
-        .drop("_v", "_blk", "_carry")
-    )
-
-
-def assemble_records(lines: DataFrame) -> DataFrame:
-    """Group physical lines into CSV records (``file_name``, first ``line_no``, ``line``)."""
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    lines = lines.select("file_name", "line_no", "line", (quotes % 2).cast("int").alias("_odd"))
-    # Names of the files holding an unbalanced line (at most one per file).
-    open_files = [r[0] for r in lines.filter("_odd = 1").select("file_name").distinct().collect()]
-    if not open_files:
-        return lines.drop("_odd")
-    in_open = F.col("file_name").isin(open_files)
-    plain = lines.filter(~in_open).select("file_name", "line_no", "line")
-    spanning = lines.filter(in_open)
-    spanning = _running_sum(spanning, F.col("_odd"), "_parity")
-    starts = ((F.col("_parity") - F.col("_odd")) % 2 == 0).cast("int")
-    spanning = _running_sum(spanning, starts, "_record")
-    records = spanning.groupBy("file_name", "_record").agg(
-        F.min("line_no").alias("line_no"),
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n"
-        ).alias("line"),
-    )
-    return plain.unionByName(records.drop("_record"))
-
-
 def parse_lines(lines: DataFrame, names=ZONE_FIELDS, header_lines=1) -> DataFrame:
-    """``file_name, line_no`` (first line of the record) plus one text column per field."""
+    """``file_name, line_no`` plus one text column per field, a row for each line.
+
+    A field never spans lines, so a stray quote costs no other line its row.
+    """
     schema = ", ".join(f"`{n}` STRING" for n in names)
-    records = assemble_records(lines)
-    body = records.filter((F.col("line_no") > header_lines) & (F.trim(F.col("line")) != ""))
+    body = lines.filter((F.col("line_no") > header_lines) & (F.trim(F.col("line")) != ""))
     parsed = body.select("file_name", "line_no", F.from_csv(F.col("line"), schema, LENIENT_OPTIONS).alias("_r"))
     return parsed.select("file_name", "line_no", *[F.col(f"_r.`{n}`").alias(n) for n in names])
 

@@ -1,14 +1,11 @@
 """Drain a history table into an append-only change log as a restartable stream.
 
-Each version is logged as a unit. Every micro-batch is staged as plain files in
-``stage/batch=<id>`` (a retried batch overwrites its own folder) and its version range
-is appended to a small stage index. A version is complete once a later version has
-been seen, because the history is appended in version order; complete versions are
-copied whole from the stage into the log partition ``change_version=<v>``, replacing
-that partition, so a retry can never log a version twice or partly. The published
-upper bound is recorded afterwards in a small ``published`` table, and each batch
-reads only the staged batches whose range reaches above it. ``flush`` publishes the
-versions still open when a finite input has been fully read.
+Each version is logged whole, in its own log partition. Every micro-batch is staged
+under ``stage/batch=<id>`` by version (a retried batch overwrites its own folder). Then
+the versions that it touched, and staged ones not yet logged, are written again from all
+staged batches. So rows may arrive in any order, and a retry or a late row replaces a
+version's partition instead of adding to it. The newest version is held back until a
+later one arrives, or until ``flush`` says that the input has ended.
 """
 
 from pyspark.errors import AnalysisException
@@ -25,11 +22,8 @@ class StreamingChangeLog:
         self.spark = spark
         self.root = root.rstrip("/")
         self.data_columns = list(data_columns)
-        self.stage_schema = None
-        if history_schema is not None:
-            fields = [history_schema[ACTION]] + [history_schema[c] for c in self.data_columns]
-            self.stage_schema = T.StructType([T.StructField(VERSION, T.LongType())] + fields)
         self.start = start
+        self.history_schema = history_schema
 
     @property
     def stage_path(self):
@@ -39,79 +33,57 @@ class StreamingChangeLog:
     def log_path(self):
         return f"{self.root}/log"
 
-    def _read(self, path):
+    def _read(self, path, version, schema=None):
+        """A table partitioned by version, typed as bigint; None before its first write."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         try:
-            return self.spark.read.parquet(path)
+            rows = reader.parquet(path)
         except AnalysisException:
             return None
-
-    @property
-    def published_path(self):
-        return f"{self.root}/published"
-
-    def last_published(self):
-        """The largest version already in the log (or the start version)."""
-        done = self._read_schema(self.published_path, f"{CHANGE_VERSION} bigint")
-        if done is None:
-            return self.start
-        last = done.agg(F.max(CHANGE_VERSION)).first()[0]
-        return self.start if last is None else max(last, self.start)
-
-    def _read_schema(self, path, schema):
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except AnalysisException:
+        if version not in rows.columns:  # only empty batches so far
             return None
+        return rows.withColumn(version, F.col(version).cast("bigint"))
 
-    @property
-    def index_path(self):
-        return f"{self.root}/stage_index"
-
-    def _stage(self, batch_df, batch_id):
-        rows = batch_df.filter(F.col(VERSION) > self.start).select(VERSION, ACTION, *self.data_columns)
-        rows.write.mode("overwrite").parquet(f"{self.stage_path}/batch={batch_id}")
-        lo, hi = rows.agg(F.min(VERSION), F.max(VERSION)).first()
-        if hi is not None:
-            self.spark.createDataFrame([(batch_id, lo, hi)], "batch bigint, lo bigint, hi bigint").write.mode(
-                "append").parquet(self.index_path)
-
-    def _publish(self, final=False):
-        index = self._read_schema(self.index_path, "batch bigint, lo bigint, hi bigint")
-        if index is None:
-            return
-        done = self.last_published()
-        batches = index.filter(F.col("hi") > done).select("batch", "hi").distinct().collect()
-        if not batches:
-            return
-        newest = max(r["hi"] for r in batches)
-        upper = newest if final else newest - 1
-        if upper <= done:
+    def _stage_schema(self):
+        if self.history_schema is None:
+            return None
+        fields = [self.history_schema[c] for c in (ACTION, *self.data_columns)]
+        return T.StructType([*fields, T.StructField(VERSION, T.LongType())])
+
+    def _publish(self, touched=None):
+        """Log the versions in ``touched`` and those not logged yet; all of them at the end."""
+        staged = self._read(self.stage_path, VERSION, self._stage_schema())
+        newest = None if staged is None else staged.agg(F.max(VERSION)).first()[0]
+        if newest is None:
             return
-        paths = [f"{self.stage_path}/batch={r['batch']}" for r in batches]
-        reader = self.spark.read.schema(self.stage_schema) if self.stage_schema is not None else self.spark.read
+        versions = staged.select(VERSION).distinct()
+        logged = self._read(self.log_path, CHANGE_VERSION)
+        if logged is not None:
+            logged = logged.select(F.col(CHANGE_VERSION).alias(VERSION)).distinct()
+            again = versions.where(F.col(VERSION) == newest) if touched is None else touched
+            versions = versions.join(logged, VERSION, "left_anti").unionByName(again).distinct()
+        if touched is not None:
+            versions = versions.where(F.col(VERSION) < newest)
         (
-            reader.parquet(*paths)
-            .filter((F.col(VERSION) > done) & (F.col(VERSION) <= upper))
+            staged.join(versions, VERSION, "left_semi")
             .select(*self.data_columns, F.col(ACTION).alias("action_name"), F.col(VERSION).alias(CHANGE_VERSION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(CHANGE_VERSION)
             .parquet(self.log_path)
         )
-        self.spark.createDataFrame([(upper,)], f"{CHANGE_VERSION} bigint").write.mode("append").parquet(
-            self.published_path)
 
     def process_batch(self, batch_df, batch_id):
-        batch_df.persist()
-        try:
-            self._stage(batch_df, batch_id)
-            self._publish()
-        finally:
-            batch_df.unpersist()
+        rows = batch_df.filter(F.col(VERSION) > self.start).select(VERSION, ACTION, *self.data_columns)
+        (
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+            .partitionBy(VERSION).parquet(f"{self.stage_path}/batch={batch_id}")
+        )
+        self._publish(rows.select(VERSION).distinct())
 
     def flush(self):
-        """Publish every staged version, including the last one."""
-        self._publish(final=True)
+        """Log every staged version, including the newest one."""
+        self._publish()
 
     def start_stream(self, history_stream, checkpoint, available_now=True, processing_time=None):
         writer = history_stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
@@ -123,6 +95,4 @@ class StreamingChangeLog:
 
     def read(self):
         """The log; ``change_version`` is read back from folder names, typed as bigint."""
-        log = self._read(self.log_path)
-        return None if log is None else log.withColumn(CHANGE_VERSION, F.col(CHANGE_VERSION).cast("bigint"))
-
+        return self._read(self.log_path, CHANGE_VERSION)

@@ -11,11 +11,20 @@ from tripkit import schemas
 
 
 def trip_file_stream(spark, source_dir, pattern, schema, max_files_per_trigger=None):
-    """A stream of the files in ``source_dir`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the files, or folders of files, in ``source_dir`` that match ``pattern``."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
+
+
+def table_stream(spark, data_dir, name, schema, max_files_per_trigger=None):
+    """A stream of one table of a data folder, stored as a file or as a folder of files.
+
+    A streaming source takes a folder or a pattern, so the name is given as a pattern
+    that only this table matches.
+    """
+    return trip_file_stream(spark, data_dir, f"{name}.parque[t]", schema, max_files_per_trigger)
 
 
 def yellow_raw_columns(df):
