@@ -148,7 +148,8 @@ def outline(page):
     root = parse(page)
 
     def shape(node, path, depth):
-        path = f"{path}>{node.label}"[-200:]
+        if node.tag not in _INLINE:  # inline text belongs to the block around it
+            path = f"{path}>{node.label}"[-200:]
         texts = [" ".join(entities.unescape(c).split()) for c in node.children if isinstance(c, str)]
         inner = [c for c in node.children if not isinstance(c, str) and c.tag not in _VOID]
         if depth == 40:  # deeper elements hold text that is never taken for a template
