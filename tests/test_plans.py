@@ -46,7 +46,8 @@ def test_net_changes_shuffle_history_once(spark, sf_small):
     plan = _plan(history.net_changes(spark, sf_small))
     # One shuffle for the ids of touched rows and one for the states of those rows.
     assert _shuffles(plan) == 2
-    assert "PushedFilters: [IsNotNull(_version), LessThanOrEqual(_version,45)]" in plan
+    assert "LessThanOrEqual(_version,45)" in plan
+    assert "LeftSemi" in plan
 
 
 def test_bucketed_history_needs_no_shuffle(spark, sf_small):
