@@ -25,6 +25,7 @@ CASES = [
     ("zone_weekday_counts", reports.ZONE_WEEKDAY_COUNTS_SQL),
     ("zone_weekday_summary", reports.ZONE_WEEKDAY_SUMMARY_SQL),
     ("zone_weekday_summary_unified", reports.ZONE_WEEKDAY_SUMMARY_UNIFIED_SQL),
+    ("zone_weekday_counts_unified", reports.ZONE_WEEKDAY_COUNTS_UNIFIED_SQL),
     ("route_revenue", reports.ROUTE_REVENUE_SQL),
     ("route_stats", reports.ROUTE_STATS_SQL),
     ("all_route_stats", reports.ALL_ROUTE_STATS_SQL),

@@ -295,6 +295,14 @@ ZONE_WEEKDAY_SUMMARY_UNIFIED_SQL = (
 )
 
 
+def zone_weekday_counts_unified(spark, data_dir) -> DataFrame:
+    """As zone_weekday_counts, with weekdays from either fleet's pickup time."""
+    return agg.zone_weekday_counts(_weekday_trips(spark, data_dir, unified_times=True))
+
+
+ZONE_WEEKDAY_COUNTS_UNIFIED_SQL = f"WITH {UNIFIED_TIME_FEATURES_CTE} {_WEEKDAY_COUNTS}"
+
+
 def _green_routes(spark, data_dir):
     green = read_table(spark, data_dir, "green_trips")
     return load_zones(spark, data_dir).attach_roles(green, PICKUP_DROPOFF_NAMES)
