@@ -1,13 +1,13 @@
-"""Main text of web pages, with templates induced from pages of the same host.
+"""Main text of web pages, with templates induced from all pages of the same host.
 
-Sampled pages of a host are aligned node by node (simple tree matching). Text that stays
-the same in all of them belongs to the host's template; slots whose text varies may hold
-content. Element names and classes then tell articles from menus, adverts and the like,
-whose text can vary from page to page as well.
+Pages of a host that consist of the same containers share a layout. Their blocks are
+aligned by the elements around them. A text that most pages of a layout hold in the same
+place belongs to its template; the text of the other slots varies and may be content.
+Element names and classes then sort out menus, adverts and the like, whose text can vary
+from page to page as well.
 """
 
 import html as entities
-import json
 import re
 
 import xxhash
@@ -23,7 +23,9 @@ _TOKENS = re.compile(
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+
+_DIGIT = re.compile("[0-9]")
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -33,6 +35,11 @@ _INLINE = frozenset(
 #: Elements that a new one of the same group closes.
 _CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th",
                    "option": "option"}
+#: Elements that writers use freely within a text: they do not tell one layout from another.
+_FLOW = frozenset(
+    "blockquote caption center dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tbody td "
+    "tfoot th thead tr ul".split()
+)
 _SCOPES = frozenset("article aside body div footer form header main nav ol section table ul".split())
 
 #: Elements, and words in class, id or role, that never hold the article.
@@ -49,8 +56,11 @@ class Node:
     __slots__ = ("tag", "label", "children", "boilerplate", "content")
 
     def __init__(self, tag, attributes=""):
-        names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if "=" in attributes else ""
-        self.tag, self.label, self.children = tag, f"{tag} {names}" if names else tag, []
+        found = _NAMES.findall(attributes) if "=" in attributes else ()
+        names = " ".join("".join(m[1:]) for m in found)
+        # Ids, and words with digits such as post-17, often belong to a single page.
+        shared = [w for m in found if m[0].lower() != "id" for w in "".join(m[1:]).split() if not _DIGIT.search(w)]
+        self.tag, self.label, self.children = tag, " ".join((tag, *shared)), []
         self.content = tag in ("article", "main") or names == "main"
         self.boilerplate = tag in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAMES.search(names))
 
@@ -88,8 +98,11 @@ def parse(page):
 
 
 def _blocks(root):
-    """The blocks of a page in order: (text, path of labels, inside content, in boilerplate)."""
-    found, pieces, state = [], [], ("", False, False)
+    """The blocks of a page in order, as (text, path, in boilerplate), and its containers' paths.
+
+    A path is a hash of the labels of all block elements around a text.
+    """
+    found, containers, pieces, state = [], set(), [], (0, False)
 
     def flush():
         text = " ".join(entities.unescape("".join(pieces)).split())
@@ -98,128 +111,68 @@ def _blocks(root):
         pieces.clear()
 
     # Entries are (item, path, inside content, in boilerplate); None marks a block's end.
-    waiting = [(root, "", False, False)]
+    waiting = [(root, 0, False, False)]
     while waiting:
         item, path, content, dropped = waiting.pop()
         if item is None:
             flush()
-            state = path, content, dropped
+            state = path, dropped
         elif isinstance(item, str):
             pieces.append(item)
         elif item.tag == "br":
             pieces.append(" ")
         else:
-            inner = (
-                f"{path}>{item.label}"[-200:], content or item.content,
-                dropped or (item.boilerplate and not (content and item.tag == "header")),
-            )
-            if item.tag in _INLINE and inner[2] == dropped:
+            inner_dropped = dropped or (item.boilerplate and not (content and item.tag == "header"))
+            if item.tag in _INLINE and inner_dropped == dropped:
                 inner = path, content, dropped
             else:
+                inner = _hash(f"{path}>{item.label}"), content or item.content, inner_dropped
+                if item.tag not in _FLOW and item.tag not in _INLINE and item.tag not in _VOID:
+                    containers.add(inner[0])
                 flush()
-                state = inner
+                state = inner[0], inner_dropped
                 waiting.append((None, path, content, dropped))
             waiting += ((child, *inner) for child in reversed(item.children))
     flush()
-    return found
+    return found, containers
 
 
-def extract(page, template=frozenset()):
-    """The main text of a page: its blocks joined by line feeds.
-
-    Blocks in boilerplate elements go. If the page marks its content (``article``,
-    ``main``), the rest outside goes too; if not, the ``template``'s fixed texts go.
-    """
-    blocks = [b for b in _blocks(parse(page)) if not b[3]]
-    if any(content for _, _, content, _ in blocks):
-        return "\n".join(text for text, _, content, _ in blocks if content)
-    return "\n".join(text for text, path, _, _ in blocks if _fixed(path, text) not in template)
-
-
-def _fixed(path, text):
-    return xxhash.xxh3_64_intdigest(f"{path}\n{text}".encode("utf-8", "surrogatepass")) >> 1
+def _hash(text):
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
 
 
 def outline(page):
-    """A page's tree for alignment, as JSON: [label, hashes of own text, children].
+    """What a page may contribute: its text, the places of its blocks, and its layout.
 
-    None if the page marks its content: then no template is needed.
+    The text joins the blocks outside boilerplate elements by line feeds; each has a hash
+    of its path and text. Pages with the same layout have the same containers.
     """
-    root = parse(page)
-
-    def shape(node, path, depth):
-        if node.tag not in _INLINE:  # inline text belongs to the block around it
-            path = f"{path}>{node.label}"[-200:]
-        texts = [" ".join(entities.unescape(c).split()) for c in node.children if isinstance(c, str)]
-        inner = [c for c in node.children if not isinstance(c, str) and c.tag not in _VOID]
-        if depth == 40:  # deeper elements hold text that is never taken for a template
-            inner = []
-        return [node.label, [_fixed(path, t) for t in texts if t], [shape(c, path, depth + 1) for c in inner]]
-
-    waiting = [root]
-    while waiting:
-        node = waiting.pop()
-        if node.content:
-            return None
-        waiting += (c for c in node.children if not isinstance(c, str))
-    return json.dumps(shape(root, "", 0)[2], separators=(",", ":"))
+    blocks, containers = _blocks(parse(page))
+    kept = [(text, _hash(f"{path}>{text}")) for text, path, dropped in blocks if not dropped]
+    return "\n".join(text for text, _ in kept), [place for _, place in kept], _hash(str(sorted(containers)))
 
 
-def match_trees(first, second):
-    """Simple tree matching of two sibling lists: the pairs of nodes that align.
+def layout_templates(outlined):
+    """The fixed texts of every layout of a host: those in the same place in most of its pages.
 
-    Nodes align if their labels are equal and their parents align; order is kept, and
-    the alignment with the most nodes wins.
-    """
-    best = [[(0, ())] * (len(second) + 1) for _ in range(len(first) + 1)]
-    for i, a in enumerate(first, 1):
-        for j, b in enumerate(second, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], key=lambda x: x[0])
-            if a[0] == b[0]:
-                size, pairs = match_trees(a[2], b[2])
-                size += best[i - 1][j - 1][0] + 1
-                if size > best[i][j][0]:
-                    best[i][j] = size, (best[i - 1][j - 1][1], (a, b), pairs)
-    return best[-1][-1]
-
-
-def induce_template(outlines):
-    """Hashes of the texts that stay the same in every aligned page; none below 3 pages."""
-    trees = [json.loads(o) for o in sorted(set(outlines))]
-    if len(trees) < 3:
-        return []
-    fixed = None
-    for other in trees[1:]:
-        same, waiting = set(), [match_trees(trees[0], other)[1]]
-        while waiting:
-            item = waiting.pop()
-            if len(item) == 3:
-                before, (a, b), inner = item
-                same.update(set(a[1]) & set(b[1]))
-                waiting += before, inner
-        fixed = same if fixed is None else fixed & same
-    return sorted(fixed)
-
-
-def host_templates(pages, url="url", html="html", samples=5):
-    """The fixed texts of each host, from at most ``samples`` of its pages.
-
-    The pages of a host fall into slots by hash and each slot keeps one outline, so a
-    host with very many pages costs no more than another. Returns ``host`` and
-    ``template``, for hosts that have fixed texts.
+    All pages count, but pages of equal text only once, so that an article with many
+    copies is not taken for a template. A fixed text is found in three pages at least.
+    Returns ``host``, ``layout`` and ``template``, for layouts that have fixed texts.
     """
-    order = F.xxhash64(F.col(html))
-    rows = pages.select(_host(url).alias("host"), order.alias("order"), F.col(html).alias("html"))
-    outlined = map_texts(rows, ("host", "order"), lambda batch: ([outline(p) for p in batch],), "outline string", "html")
-    sampled = (
-        outlined.where(F.col("outline").isNotNull() & F.col("host").isNotNull())
-        .groupBy("host", F.pmod("order", F.lit(samples)).alias("slot"))
-        .agg(F.min_by("outline", "order").alias("outline"))
-        .groupBy("host").agg(F.collect_list("outline").alias("outlines"))
+    # Every page holds place -1 once: its count is the number of pages.
+    places = F.array_union("places", F.array(F.lit(-1).cast("long")))
+    pages = (
+        outlined.where("host is not null")
+        .groupBy("host", "layout", F.xxhash64("places").alias("page")).agg(F.first(places).alias("places"))
+    )
+    counts = stored(
+        pages.select("host", "layout", F.explode("places").alias("place"))
+        .groupBy("host", "layout", "place").agg(F.count(F.lit(1)).alias("n")).where("n >= 3"), "places")
+    sizes = counts.where("place = -1").select("host", "layout", F.col("n").alias("pages"))
+    return (
+        counts.where("place >= 0").join(sizes, ["host", "layout"]).where("2 * n > pages")
+        .groupBy("host", "layout").agg(F.collect_list("place").alias("template"))
     )
-    templates = map_texts(
-        sampled, ("host",), lambda batch: ([induce_template(o) for o in batch],), "template array<long>", "outlines")
-    return templates.where(F.size("template") > 0)
 
 
 def _host(url):
@@ -227,19 +180,24 @@ def _host(url):
 
 
 def main_text(pages, keep=("page_id", "url"), url="url", html="html"):
-    """The main text of every whole page.
+    """The main text of every whole page: what varies within its layout, without boilerplate elements.
 
     Returns the ``keep`` columns with ``text`` (empty if there is none) and ``n_chars``.
     Character references are decoded, white space inside a block becomes one blank, and
     blocks are joined by a line feed in page order. A null page is empty; a page without a
-    host has no template.
+    host, or with fewer than two others of its layout, has no template.
     """
-    templates = stored(host_templates(pages, url, html), "templates").alias("t")
-    joined = pages.alias("p").join(templates, _host(f"p.{url}") == F.col("t.host"), "left").select(
-        "p.*", F.struct(F.col(f"p.{html}").alias("html"), "t.template").alias("_page"))
-
-    def take(batch):
-        texts = [extract(row["html"], frozenset(row["template"] or ())) for row in batch]
-        return texts, [len(t) for t in texts]
-
-    return map_texts(joined, keep, take, "text string, n_chars long", "_page")
+    rows = pages.select(
+        F.struct(*keep).alias("kept"), F.nullif(_host(url), F.lit("")).alias("host"), F.col(html).alias("html"))
+    outlined = stored(map_texts(
+        rows, ("kept", "host"), lambda batch: tuple(zip(*map(outline, batch))),
+        "text string, places array<long>, layout long", "html"), "outlines")
+    # Stored, so that its size is known: few templates are broadcast and no text is shuffled.
+    templates = stored(layout_templates(outlined), "templates")
+    joined = outlined.join(templates, ["host", "layout"], "left")
+    # Blocks hold no line feeds, so the text splits into them again.
+    blocks = F.arrays_zip(F.split("text", "\n").alias("block"), F.col("places").alias("place"))
+    varying = F.filter(blocks, lambda b: ~F.array_contains("template", b["place"]))
+    text = F.when(F.col("template").isNull() | (F.col("text") == ""), F.col("text")).otherwise(
+        F.array_join(F.transform(varying, lambda b: b["block"]), "\n"))
+    return joined.select("kept.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
