@@ -2,7 +2,8 @@
 
 A random credential costs nearly its full length in compressed bytes, whatever stands
 around it; a long identifier or path repeats the code around it or common names and
-costs little. Candidates next to a word such as ``auth`` are measured that way.
+costs little. Candidates next to a word such as ``auth`` are measured that way. Other
+copies of a candidate do not count as its context.
 """
 
 import hashlib
@@ -64,24 +65,40 @@ class NoveltyScanner:
         more = len(self.compressor.compress(base + added)) - len(self.compressor.compress(base))
         return more / len(added)
 
+    def context(self, text, start, end):
+        """The text around a candidate, without other copies of it."""
+        value, size = text[start:end], end - start
+        first, last = max(0, start - self.around), min(len(text), end + self.around)
+        # A copy that the border would cut goes as a whole.
+        cut = text.find(value, max(0, first - size + 1), min(start, first + size - 1))
+        if cut >= 0:
+            first = cut + size
+        cut = text.find(value, max(end, last - size + 1), last + size - 1)
+        if cut >= 0:
+            last = cut
+        return text[first:start].replace(value, "") + text[end:last].replace(value, "")
+
     def spans(self, text, taken):
-        """Incompressible candidates in a sensitive context that touch no span in ``taken``."""
+        """Incompressible candidates in a sensitive context that touch no span in ``taken``.
+
+        Once a string is found novel, all its occurrences are listed.
+        """
         if not SENSITIVE.search(text):
             return []
-        found = []
+        candidates, novel = [], set()
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             value = m.group()
             if value.isalpha() or value.isdigit() or not any(c.isdigit() for c in value):
                 continue
-            if not SENSITIVE.search(text, max(0, start - self.near), start):
-                continue
             if any(start < e and s < end for _, s, e in taken):
                 continue
-            context = text[max(0, start - self.around) : start] + text[end : end + self.around]
-            if self.novelty(context, value) >= self.least:
-                found.append(("novel", start, end))
-        return found
+            candidates.append((value, start, end))
+            if value in novel or not SENSITIVE.search(text, max(0, start - self.near), start):
+                continue
+            if self.novelty(self.context(text, start, end), value) >= self.least:
+                novel.add(value)
+        return [("novel", start, end) for value, start, end in candidates if value in novel]
 
 
 def pattern_spans(text):
