@@ -8,6 +8,7 @@ copies of a candidate do not count as its context.
 
 import hashlib
 import re
+from bisect import bisect_right
 
 import zstandard
 
@@ -25,6 +26,8 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]{24,}")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+#: Identifiers and paths made of words, such as ``KeyboardInterruptHandler``: short ones hardly compress either.
+WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]|[/_=+-]|$)|[/_=+-])+")
 SENSITIVE = re.compile(
     r"auth|bearer|cred|key|passphrase|passwd|password|private|pwd|secret|signature|token",
     re.IGNORECASE | re.ASCII,
@@ -66,7 +69,11 @@ class NoveltyScanner:
         return more / len(added)
 
     def context(self, text, start, end):
-        """The text around a candidate, without other copies of it."""
+        """The text around a candidate, without other copies of it and without unrelated candidates.
+
+        Those share no four characters with it: they can't repeat it, but a list of random
+        strings would make the characters of each look common.
+        """
         value, size = text[start:end], end - start
         first, last = max(0, start - self.around), min(len(text), end + self.around)
         # A copy that the border would cut goes as a whole.
@@ -76,31 +83,49 @@ class NoveltyScanner:
         cut = text.find(value, max(end, last - size + 1), last + size - 1)
         if cut >= 0:
             last = cut
-        return text[first:start].replace(value, "") + text[end:last].replace(value, "")
+        parts = {value[i : i + 4] for i in range(size - 3)}
+        return CANDIDATE.sub(
+            lambda m: m.group() if any(p in m.group() for p in parts) else "",
+            text[first:start].replace(value, "") + text[end:last].replace(value, ""))
 
     def spans(self, text, taken):
         """Incompressible candidates in a sensitive context that touch no span in ``taken``.
 
-        Once a string is found novel, all its occurrences are listed.
+        A context is sensitive after a telling word, and after another secret: the lines of
+        a key and the entries of a list follow each other. Once a string is found novel, all
+        its occurrences are listed.
         """
         if not SENSITIVE.search(text):
             return []
-        candidates, novel = [], set()
+        candidates, novel, last = [], set(), -self.near - 1
+        ends = sorted(e for _, _, e in taken)
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             value = m.group()
-            if value.isalpha() or value.isdigit() or not any(c.isdigit() for c in value):
+            if value.isdigit() or not _mixed(value):
                 continue
             if any(start < e and s < end for _, s, e in taken):
                 continue
             candidates.append((value, start, end))
-            if value in novel or not SENSITIVE.search(text, max(0, start - self.near), start):
-                continue
-            if self.novelty(self.context(text, start, end), value) >= self.least:
+            before = bisect_right(ends, start)
+            secret = max(last, ends[before - 1] if before else last)
+            if value not in novel:
+                if start - secret > self.near and not SENSITIVE.search(text, max(0, start - self.near), start):
+                    continue
+                if self.novelty(self.context(text, start, end), value) < self.least:
+                    continue
                 novel.add(value)
+            last = end
         return [("novel", start, end) for value, start, end in candidates if value in novel]
 
 
+def _mixed(value):
+    """Whether a string has digits, or letters of both cases that do not form words."""
+    if any(c.isdigit() for c in value):
+        return True
+    return value != value.lower() and value != value.upper() and not WORDS.fullmatch(value)
+
+
 def pattern_spans(text):
     """Spans of the fixed patterns as (kind, start, end), end exclusive."""
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m.group(2)) >= 6]
