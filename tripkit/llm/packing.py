@@ -7,6 +7,7 @@ closest to filling it. If even the best set leaves a gap, one more remainder is
 """
 
 import base64
+import json
 import os
 import zlib
 from array import array
@@ -29,11 +30,19 @@ SPLIT_PATTERN = (
 
 
 def load_encoding(ranks_file):
-    """The byte-level BPE of a vocabulary given as ranks; no text stands for a special token."""
+    """The byte-level BPE of a vocabulary given as ranks.
+
+    The tokens that the vocabulary adds to them, such as ``<|endoftext|>``, stand in the
+    JSON file of the same name.
+    """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    # The ranks may list an added token as plain text; that is its id all the same.
+    ranks = {token: rank for token, rank in ranks.items() if rank not in added.values()}
     return tiktoken.Encoding(
-        os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def best_fill(counts, gap):
@@ -115,7 +124,7 @@ class Packer:
 def pack(docs, ranks_file, key="doc_id", text="text", capacity=2048, pool_tokens=4_000_000):
     """Tokenise whole documents and pack all their tokens.
 
-    ``ranks_file`` is the vocabulary as ranks. A document is its text's ids and the end
+    ``ranks_file`` is the vocabulary as ranks, beside its JSON file. A document is its text's ids and the end
     mark 1; a null text is empty, so its document is the mark alone. Returns a row per
     piece: the key, ``start`` (ids of the document before it), ``length``, ``ids_crc32``,
     ``doc_tokens``, ``sequence_id`` and ``offset``. Each id lies in exactly one piece.
@@ -141,7 +150,7 @@ def pack(docs, ranks_file, key="doc_id", text="text", capacity=2048, pool_tokens
             for part in batch_slices(batch, 1):
                 placed = []
                 for document, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = array("I", encoding.encode_ordinary(value or "")).tobytes()
+                    ids = array("I", encoding.encode(value or "", allowed_special="all")).tobytes()
                     placed += packer.add(document, ids + mark)
                     if packer.tokens > pool_tokens:
                         placed += packer.drain(pool_tokens // 2)
