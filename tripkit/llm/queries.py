@@ -63,7 +63,7 @@ def vector_groups(spark, data_dir):
 
 def document_rules(spark, data_dir):
     """Measures and verdict of the quality rules for every document."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     ratios = rules.fit_ratios(docs, trusted_documents(spark, data_dir))
     return rules.measure(docs, ratios).select("doc_id", "_rules.*")
 
