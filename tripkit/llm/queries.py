@@ -7,12 +7,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from tripkit.llm import credentials, language, lines, minhash, mixing, packing, pages, quality, rules, vectors
+from tripkit.llm import (
+    credentials, language, lines, minhash, mixing, packing, pages, quality, rules, search, tokens, vectors, whitening)
 from tripkit.llm.shared import id_remainder
 from tripkit.sources.tables import read_table
 
 #: A vocabulary as ranks, in the folder that TOKENIZER_DIR names.
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The vocabulary that token counts are for, in the same folder.
+WORDS_FILE = "word_bpe_49k.json"
 
 
 def _held_out(scored, divisor, remainder):
@@ -82,3 +85,19 @@ def document_sequences(spark, data_dir):
     """Where every token of every document lies in sequences of 2048."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+
+
+def vector_components(spark, data_dir):
+    """The 32 main components of every embedding, whitened over all of them."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def benchmark_matches(spark, data_dir):
+    """The 20 documents that match each benchmark item best."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_tokens(spark, data_dir):
+    """The number of tokens of every document, and where those beyond 2048 can be cut."""
+    docs = read_table(spark, data_dir, "documents")
+    return tokens.count_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], WORDS_FILE))
