@@ -10,10 +10,10 @@ and cuts are then looked up; nothing is encoded again.
 
 import json
 import re
+from bisect import bisect_right
 from functools import lru_cache
 from itertools import accumulate, islice
 from math import inf
-from operator import itemgetter
 from unicodedata import is_normalized
 
 import ahocorasick
@@ -26,8 +26,24 @@ from tripkit.llm.shared import map_texts
 #: No token spans an ASCII blank.
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPACES = re.compile(r"\s\s")
-#: Words and pairs of tokens that a worker remembers, and the longest word among them.
-REMEMBERED, LONGEST_REMEMBERED = 2**18, 64
+#: Words, pieces of words and pairs of tokens that a worker remembers, and the longest text among them.
+REMEMBERED, LONGEST_REMEMBERED = 2**19, 64
+
+
+class Known(dict):
+    """Remembers what ``count`` gives for short texts; starts afresh when full."""
+
+    def __init__(self, count):
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, text):
+        found = self.count(text)
+        if len(text) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[text] = found
+        return found
 
 
 class PairMerges:
@@ -44,11 +60,12 @@ class PairMerges:
         tokens, mark = [token for token in model["vocab"] if self.arises(token)], model["end_of_word_suffix"] or ""
         inner = {token: token for token in tokens if not mark or not token.endswith(mark)}
         final = {token.removesuffix(mark): token for token in tokens if token.endswith(mark)}
-        #: Finds all texts of tokens in a piece: their tokens inside a piece and at its end.
-        self.known = ahocorasick.Automaton()
-        for text in inner | final:
-            self.known.add_word(text, (len(text), inner.get(text), final.get(text)))
-        self.known.make_automaton()
+        self.final, self.longest = final, max(map(len, final))
+        #: Finds all tokens that can stand inside a piece.
+        self.inner = ahocorasick.Automaton()
+        for token in inner:
+            self.inner.add_word(token, token)
+        self.inner.make_automaton()
 
     def _border(self, token, side):
         """The symbols at one end of a token as it is built, each with the merge that ends it."""
@@ -61,9 +78,10 @@ class PairMerges:
 
     def first_merge(self, left, right):
         """The first pair that merges across the border of two tokens; None if none does."""
-        before, after = iter(self.border(left, -1)), iter(self.border(right, 0))
-        (x, x_until), (y, y_until) = next(before), next(after)
+        before, after = self.border(left, -1), self.border(right, 0)
+        i = j = 0
         while True:
+            (x, x_until), (y, y_until) = before[i], after[j]
             rank = self.ranks.get((x, y), inf)
             # Of equal pairs, the leftmost merges first.
             if rank < x_until and rank <= y_until:
@@ -71,31 +89,42 @@ class PairMerges:
             if x_until == y_until == inf:
                 return None
             if x_until <= y_until:
-                x, x_until = next(before)
+                i += 1
             else:
-                y, y_until = next(after)
+                j += 1
 
     def arises(self, token):
         """Whether encoding a token's own text gives that token."""
         pair = self.parts.get(token)
         return pair is None or (self.first_merge(*pair) == pair and all(map(self.arises, pair)))
 
-    def count_prefixes(self, piece):
-        """The number of tokens of each prefix of a piece, each taken as a whole piece.
-
-        A prefix is counted twice: as the start of something longer, which later prefixes
-        build on, and as a whole piece, whose last token may be one that only ends pieces.
-        """
+    def extend(self, piece):
+        """The last token and the number of tokens of each prefix that more text follows."""
         stay_apart = self.stay_apart
-        last, opened, closed = [None], [0], []
-        for at, (size, inner, final) in self.known.iter(piece):
-            start = at + 1 - size
-            if inner and len(last) == at + 1 and (not start or stay_apart(last[start], inner)):
-                last.append(inner)
-                opened.append(opened[start] + 1)
-            if final and len(closed) == at and (not start or stay_apart(last[start], final)):
-                closed.append(opened[start] + 1)
-        return closed
+        last, counts, known = [None], [0], -1
+        for at, token in self.inner.iter(piece):
+            if known < at:
+                start = at + 1 - len(token)
+                if not start or stay_apart(last[start], token):
+                    last.append(token)
+                    counts.append(counts[start] + 1)
+                    known = at
+        return last, counts
+
+    def close(self, piece, end, last, counts):
+        """The number of tokens of a prefix that is a piece of its own: its last token ends it."""
+        for start in range(max(0, end - self.longest), end):
+            token = self.final.get(piece[start:end])
+            if token and (not start or self.stay_apart(last[start], token)):
+                return counts[start] + 1
+
+    def count(self, piece):
+        return self.close(piece, len(piece), *self.extend(piece))
+
+    def count_prefixes(self, piece):
+        """The number of tokens of each prefix of a piece, each taken as a piece of its own."""
+        known = self.extend(piece)
+        return [self.close(piece, end, *known) for end in range(1, len(piece) + 1)]
 
 
 class PrefixCounter:
@@ -111,43 +140,43 @@ class PrefixCounter:
         added = "|".join(re.escape(token["content"]) for token in layout["added_tokens"])
         self.added = re.compile(f"({added})" if added else "(?!)()")
         self.split = regex.compile(layout["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
-        self.remembered = lru_cache(REMEMBERED)(self._count_word)
+        self.pieces, self.words = Known(self.merges.count), Known(self.count_word)
 
-    def word(self, word):
-        """The tokens of a word at each of its prefixes; the last entry is the whole word's.
+    def _pieces(self, text):
+        """A text in the tokenizer's normal form, and its pieces with their places."""
+        if text.isascii() and text.isprintable():
+            # The same as below, without the cost of calling the library for every word.
+            normal = text.lower()
+            return normal, [(found.group(), found.span()) for found in self.split.finditer(normal)]
+        normal = self.tokenizer.normalizer.normalize_str(text)
+        return normal, self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)
 
-        Where the tokenizer's normal form has another length, or the word holds a special
-        token, only the last entry is known, and the others are None.
-        """
-        return self.remembered(word) if len(word) <= LONGEST_REMEMBERED else self._count_word(word)
+    def count_word(self, word):
+        """The number of tokens of a word."""
+        parts = self.added.split(word)
+        return len(parts) // 2 + sum(self.pieces[piece] for part in parts[::2] for piece, _ in self._pieces(part)[1])
 
-    def _count_word(self, word):
-        if word.isascii() and word.isprintable() and not self.added.search(word):
-            # The same as below, without the cost of calling the library for every word.
-            pieces = [(found.group(), found.span()) for found in self.split.finditer(word.lower())]
-            return tuple(self._count_pieces(word, pieces))
-        parts, total = self.added.split(word), 0
-        for part in parts[::2]:
-            normal = self.tokenizer.normalizer.normalize_str(part)
-            counts = self._count_pieces(normal, self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
-            total += counts[-1] if counts else 0
-        if len(parts) == 1 and len(normal) == len(word) and is_normalized("NFC", word) and not SPACES.search(word):
-            return tuple(counts)
-        return (None,) * (len(word) - 1) + (total + len(parts) // 2,)
-
-    def _count_pieces(self, text, pieces):
+    def inside_word(self, word):
+        """The number of tokens of each prefix of a word.
+
+        None where the tokenizer's normal form has another length, or the word holds a special
+        token: its characters have no places of their own there.
+        """
+        normal, pieces = self._pieces(word)
+        if self.added.search(word) or len(normal) != len(word) or not is_normalized("NFC", word) or SPACES.search(word):
+            return None
         counts, before = [], 0
         for piece, (start, end) in pieces:
             counts += [before] * (start - len(counts))  # characters that the tokenizer drops
             inside = self.merges.count_prefixes(piece)
             if len(piece) > end - start:  # a character of several bytes counts at its last one
-                inside = [inside[at - 1] for at in accumulate(len(c.encode()) for c in text[start:end])]
-            if text[start] == "'" and text[start + 1 : end].isalpha():
+                inside = [inside[at - 1] for at in accumulate(len(c.encode()) for c in normal[start:end])]
+            if normal[start] == "'" and normal[start + 1 : end].isalpha():
                 # Cut short, a contraction such as 'll falls into single characters.
                 inside[:-1] = range(1, end - start)
             counts += [before + n for n in inside]
             before = counts[-1]
-        return counts + [before] * (len(text) - len(counts))
+        return counts + [before] * (len(normal) - len(counts))
 
     def prefixes(self, text):
         return Prefixes(self, text or "")
@@ -159,7 +188,8 @@ class Prefixes:
     def __init__(self, counter, text):
         self.counter, self.text = counter, text
         self.words = WORD.findall(text)
-        self.sums = list(accumulate(map(itemgetter(-1), map(counter.word, self.words)), initial=0))
+        #: The tokens before each word, and those of the whole text.
+        self.sums = list(accumulate(map(counter.words.__getitem__, self.words), initial=0))
 
     @property
     def total(self):
@@ -170,23 +200,20 @@ class Prefixes:
         whole, part = 0, ""
         for whole, found in enumerate(WORD.finditer(self.text, 0, length)):
             part = found.group()
-        if not part:
-            return 0
-        inside = self.counter.word(self.words[whole])[len(part) - 1]
-        return self.sums[whole] + (self.counter.word(part)[-1] if inside is None else inside)
+        return self.sums[whole] + (self.counter.count_word(part) if part else 0)
 
     def longest(self, budget):
         """The length of the longest prefix with at most ``budget`` tokens.
 
-        It does not end inside a word whose inner counts are unknown.
+        It ends inside a word only if that word's characters have places in the tokenizer's
+        normal form.
         """
         if self.total <= budget:
             return len(self.text)
-        at = next(i for i, n in enumerate(self.sums) if n > budget) - 1
+        at = bisect_right(self.sums, budget) - 1
         start = next(islice(WORD.finditer(self.text), at, None)).start()
-        inside = self.counter.word(self.words[at])
-        fits = (i for i in range(len(inside), 0, -1) if inside[i - 1] is not None and self.sums[at] + inside[i - 1] <= budget)
-        return start + next(fits, 0)
+        inside = self.counter.inside_word(self.words[at]) or []
+        return start + max((i for i, n in enumerate(inside, 1) if self.sums[at] + n <= budget), default=0)
 
 
 @lru_cache(1)
