@@ -69,6 +69,31 @@ def test_matches_sequential_simulation(spark):
             assert _decide(spark, target, source, requests, scope) == _simulate(target, source, requests, scope)
 
 
+def test_every_accepted_call_has_its_own_log_partition(spark):
+    source = spark.createDataFrame([A, A2, B], ROUTE_SCHEMA)
+    target = spark.createDataFrame([("Own", "Own", 1.0, 1.0, 1)] * 2, ROUTE_SCHEMA)
+    requests = spark.createDataFrame(
+        [(1, "Alpha", "Beta"), (2, "Alpha", "Beta"), (3, "None", "None"), (4, "Gamma", "Delta")], REQ)
+    report = routes.insert_into_clean_target(spark, source, target, requests).orderBy("request_id").collect()
+    assert [(r["status"] == guard.ACCEPTED, r["inserted_rows"], r["logged_rows"]) for r in report] == [
+        (True, 2, 2), (False, 0, 0), (True, 0, 0), (True, 1, 1)]
+    _, logged, store = routes.run_guarded_inserts(spark, source, target.distinct(), requests, "table", "log-test")
+    assert logged.count() == 3
+    per_drain = store.log.rows_per_drain(store.history.read()).collect()
+    assert sorted(tuple(r) for r in per_drain) == [(1, 2), (2, 1)]
+    assert store.log.drain_each_version(store.history.read()).count() == 0
+
+
+def test_route_scope_groups_only_requested_routes(spark, sf_small):
+    target, source = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("route_target", "route_source"))
+    requests = spark.read.parquet(f"{sf_small}/insert_requests.parquet")
+    plan = guard.decide(target, source, requests, scope="route")._jdf.queryExecution().optimizedPlan().toString()
+    target_id = target._jdf.queryExecution().analyzed().output().head().exprId().id()
+    above_scan = [line for line in plan.splitlines() if f"pickup_zone_name#{target_id}" in line]
+    # The target's rows meet the requests before they are grouped.
+    assert any("Join Inner" in line for line in above_scan)
+
+
 def test_union_candidates(spark, sf_small):
     assert_matches(routes.union_candidates(spark, sf_small), sf_small, routes.UNION_CANDIDATES_SQL)
 
@@ -133,6 +158,7 @@ def test_create_change_log_tables(spark, sf_small):
     ("guarded_insert_logged", routes.GUARDED_INSERT_LOGGED_SQL),
     ("guarded_insert_requests", routes.GUARDED_INSERT_REQUESTS_SQL),
     ("guarded_insert_requests_route_scope", routes.GUARDED_INSERT_REQUESTS_ROUTE_SCOPE_SQL),
+    ("guarded_insert_requests_clean_target", routes.GUARDED_INSERT_REQUESTS_CLEAN_TARGET_SQL),
     ("route_change_log_job", routes.ROUTE_CHANGE_LOG_JOB_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -13,9 +13,9 @@ import inspect
 import sys
 
 from tripkit.config import build_session
-from tripkit.plans import files, history, jobs, quality, reports, routes, streams, zone_csv
+from tripkit.plans import files, history, jobs, maintenance, quality, reports, routes, streams, zone_csv
 
-PLAN_MODULES = (reports, files, quality, zone_csv, history, routes, jobs, streams)
+PLAN_MODULES = (reports, files, quality, zone_csv, history, maintenance, routes, jobs, streams)
 
 
 def find_plan(name):

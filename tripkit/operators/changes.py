@@ -11,7 +11,7 @@ ids with an event after ``a`` can differ, so the rest are dropped right after th
 aggregate, before any row is expanded.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.operators.history import data_columns, event_struct
@@ -34,15 +34,19 @@ def _both_states(history: DataFrame, a, b=None):
         )
         .filter(F.col("_last") > a)
     )
+    return _compare(g, ROW_ID), data_cols
+
+
+def _compare(states: DataFrame, *keys):
+    """Whether a row is live in ``_old`` and ``_new``, and whether its data differ."""
     old_live = F.coalesce(F.col("_old.ins"), F.lit(False))
     new_live = F.col("_new.ins")
     same = F.col("_old.d").eqNullSafe(F.col("_new.d"))
-    g = g.select(
-        ROW_ID, "_old", "_new",
+    return states.select(
+        *keys, "_old", "_new",
         old_live.alias("_old_live"), new_live.alias("_new_live"),
         (old_live & new_live & ~same).alias("_changed"),
     )
-    return g, data_cols
 
 
 def _image(action, is_update, side, data_cols):
@@ -55,12 +59,26 @@ def _image(action, is_update, side, data_cols):
 
 def net_changes(history: DataFrame, a, b=None) -> DataFrame:
     """Net changes from version ``a`` to ``b`` (the latest when None)."""
-    g, data_cols = _both_states(history, a, b)
+    return _change_rows(*_both_states(history, a, b), ROW_ID)
+
+
+def net_changes_by_version(history: DataFrame, since) -> DataFrame:
+    """Net changes of every version after ``since`` against the one before it, with ``_version``."""
+    data_cols = data_columns(history)
+    touched = history.filter(F.col(VERSION) > since).select(ROW_ID).distinct()
+    events = history.join(touched, ROW_ID, "left_semi").groupBy(ROW_ID, VERSION).agg(
+        F.max(event_struct(history, data_cols)).alias("_new"))
+    before = F.lag("_new").over(Window.partitionBy(ROW_ID).orderBy(VERSION))
+    steps = events.withColumn("_old", before).filter(F.col(VERSION) > since)
+    return _change_rows(_compare(steps, VERSION, ROW_ID), data_cols, VERSION, ROW_ID)
+
+
+def _change_rows(g, data_cols, *keys):
     upd = F.col("_changed")
     deleted = F.when(F.col("_old_live") & (~F.col("_new_live") | upd), _image(DELETE, upd, "_old", data_cols))
     inserted = F.when(F.col("_new_live") & (~F.col("_old_live") | upd), _image(INSERT, upd, "_new", data_cols))
-    out = g.select(ROW_ID, F.explode(F.array(deleted, inserted)).alias("_c")).filter(F.col("_c").isNotNull())
-    return out.select(ROW_ID, "_c.*")
+    out = g.select(*keys, F.explode(F.array(deleted, inserted)).alias("_c")).filter(F.col("_c").isNotNull())
+    return out.select(*keys, "_c.*")
 
 
 def update_pairs(history: DataFrame, a, b=None) -> DataFrame:

@@ -22,6 +22,7 @@ has no repeat and it is either the first call for the route or has no candidates
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit.operators.quality import duplicate_rows
 from tripkit.schemas import ROUTE_COLUMNS
 
 PICKUP, DROPOFF = "pickup_zone_name", "dropoff_zone_name"
@@ -41,11 +42,6 @@ def union_candidates(target: DataFrame, source: DataFrame, pickup, dropoff) -> D
     return target.select(*ROUTE_COLUMNS).unionByName(cands.select(*ROUTE_COLUMNS))
 
 
-def duplicate_rows(df: DataFrame, count_col="cnt") -> DataFrame:
-    """Distinct whole rows occurring more than once, with their count (nulls equal)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
-
-
 def duplicate_group_count(target: DataFrame, source: DataFrame, pickup, dropoff) -> DataFrame:
     """One row: how many distinct whole rows repeat in target plus one route's candidates."""
     dups = duplicate_rows(union_candidates(target, source, pickup, dropoff))
@@ -67,13 +63,17 @@ def decide(target: DataFrame, source: DataFrame, requests: DataFrame, scope="tab
     Returns the request columns plus ``accepted`` (boolean), ``n_candidates`` and
     ``first_of_route``. ``requests`` needs ``request_id``, ``pickup_zone_name`` and
     ``dropoff_zone_name``.
+
+    Candidates can only equal target rows of their own route, so only those are grouped.
+    ``scope="table"`` also has to know whether any target row repeats; that check alone
+    reads the whole target.
     """
-    target = target.select(*ROUTE_COLUMNS)
     cands = candidates(source.select(*ROUTE_COLUMNS), requests)
+    near = candidates(target.select(*ROUTE_COLUMNS), requests)
 
     # Candidate rows grouped whole: counts per route and repeats among candidates.
     cand_groups = cands.groupBy(*ROUTE_COLUMNS).agg(F.count(F.lit(1)).alias("c_cnt"))
-    target_groups = target.groupBy(*ROUTE_COLUMNS).agg(F.count(F.lit(1)).alias("t_cnt"))
+    target_groups = near.groupBy(*ROUTE_COLUMNS).agg(F.count(F.lit(1)).alias("t_cnt"))
     cand_vs_target = _null_safe_join(cand_groups, target_groups, "left").select(
         cand_groups[PICKUP].alias(PICKUP), cand_groups[DROPOFF].alias(DROPOFF), "c_cnt", "t_cnt"
     )
@@ -83,12 +83,12 @@ def decide(target: DataFrame, source: DataFrame, requests: DataFrame, scope="tab
     )
 
     if scope == "table":
-        target_repeat = target_groups.filter(F.col("t_cnt") > 1).limit(1).count() > 0
+        target_repeat = not duplicate_rows(target.select(*ROUTE_COLUMNS)).isEmpty()
         route_target_repeat = None
     elif scope == "route":
         target_repeat = False
         route_target_repeat = (
-            target_groups.filter((F.col("t_cnt") > 1) & F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull())
+            target_groups.filter(F.col("t_cnt") > 1)
             .select(PICKUP, DROPOFF).distinct().withColumn("target_repeat", F.lit(True))
         )
     else:

@@ -70,20 +70,73 @@ def delete_where(history: DataFrame, cond: Column, version) -> DataFrame:
     return _as_history(live.filter(F.coalesce(cond, F.lit(False))), version, DELETE, data_cols)
 
 
-def update_where(history: DataFrame, cond: Column, values: dict, version) -> DataFrame:
-    """Old image (DELETE) and new image (INSERT) of every live row matching ``cond``."""
-    data_cols = data_columns(history)
-    live = state_at(history).filter(F.coalesce(cond, F.lit(False)))
+def record_updates(rows: DataFrame, values: dict, version, data_cols) -> DataFrame:
+    """Old image (DELETE) and new image (INSERT) of every row; ``values`` maps columns to new values."""
     old = F.struct(F.lit(DELETE).alias(ACTION), *[F.col(f"`{c}`") for c in data_cols])
     new = F.struct(
         F.lit(INSERT).alias(ACTION),
-        *[(F.lit(values[c]).cast(live.schema[c].dataType) if c in values else F.col(f"`{c}`")).alias(c)
+        *[(F.lit(values[c]).cast(rows.schema[c].dataType) if c in values else F.col(f"`{c}`")).alias(c)
           for c in data_cols],
     )
-    images = live.select(ROW_ID, F.inline(F.array(old, new)))
+    images = rows.select(ROW_ID, F.inline(F.array(old, new)))
     return images.select(F.lit(version).cast("bigint").alias(VERSION), ROW_ID, ACTION, *data_cols)
 
 
+def update_where(history: DataFrame, cond: Column, values: dict, version) -> DataFrame:
+    """Old image (DELETE) and new image (INSERT) of every live row matching ``cond``."""
+    live = state_at(history).filter(F.coalesce(cond, F.lit(False)))
+    return record_updates(live, values, version, data_columns(history))
+
+
+def compact(history: DataFrame, version) -> DataFrame:
+    """The history with everything up to ``version`` folded into one starting state.
+
+    Each row live at ``version`` becomes one INSERT there; later rows stay as they are. So
+    every state from ``version`` on, and the net changes between any two of them, stay the
+    same. Rows deleted by then and never seen again leave no trace.
+    """
+    start = _as_history(state_at(history, version), version, INSERT, data_columns(history))
+    return start.unionByName(history.filter(F.col(VERSION) > version))
+
+
+def validity(history: DataFrame) -> DataFrame:
+    """One row per row image, with the versions from and up to which it was valid.
+
+    An image ends at the next version that has any event of its row id, where ``valid_to``
+    is that version; null means that it is still live.
+    """
+    events = Window.partitionBy(ROW_ID).orderBy(VERSION)
+    later = events.rangeBetween(1, Window.unboundedFollowing)
+    ended = history.withColumn("_ends", F.min(VERSION).over(later)).filter(F.col(ACTION) == INSERT)
+    return ended.select(ROW_ID, F.col(VERSION).alias("valid_from"), F.col("_ends").alias("valid_to"), *data_columns(history))
+
+
+def revert(history: DataFrame, undone, version):
+    """Undo one version: the history rows that do it, and the row ids that changed again since.
+
+    Row ids with an event at ``undone`` go back to their state just before it, as events of
+    ``version``. Those with later events are left as they are and returned apart.
+    """
+    data_cols = data_columns(history)
+    ids = history.filter(F.col(VERSION) >= undone).groupBy(ROW_ID).agg(
+        F.min(VERSION).alias("_first"), F.max(VERSION).alias("_last")).filter(F.col("_first") == undone)
+    conflicts = ids.filter(F.col("_last") > undone).select(ROW_ID)
+    free = ids.filter(F.col("_last") == undone).select(ROW_ID)
+    event = event_struct(history, data_cols)
+    both = history.join(free, ROW_ID, "left_semi").groupBy(ROW_ID).agg(
+        F.max(F.when(F.col(VERSION) < undone, event)).alias("_old"), F.max(event).alias("_now"))
+    was_live, is_live = F.coalesce(F.col("_old.ins"), F.lit(False)), F.col("_now.ins")
+    both = both.filter((was_live != is_live) | (was_live & ~F.col("_old.d").eqNullSafe(F.col("_now.d"))))
+
+    def image(action, side):
+        return F.struct(F.lit(action).alias(ACTION), *[F.col(f"{side}.d.`{c}`").alias(c) for c in data_cols])
+
+    images = F.filter(F.array(F.when(is_live, image(DELETE, "_now")), F.when(was_live, image(INSERT, "_old"))),
+                      lambda i: i.isNotNull())
+    rows = both.select(ROW_ID, F.inline(images))
+    return rows.select(F.lit(version).cast("bigint").alias(VERSION), ROW_ID, ACTION, *data_cols), conflicts
+
+
 def restore_rows(history: DataFrame, as_of, cond: Column, version, id_prefix: str) -> DataFrame:
     """Re-insert rows live at ``as_of`` that match ``cond``, under new row ids.
 

@@ -13,6 +13,7 @@ from tripkit.functions import trip_category as trip_category_col
 from tripkit.operators import aggregates as agg
 from tripkit.operators import filters
 from tripkit.operators.conform import combine_raw_fleets, conform, conform_green, unify_fleets
+from tripkit.operators.demand import daily_demand
 from tripkit.operators.enrich import (
     PICKUP_DROPOFF,
     PICKUP_DROPOFF_NAMES,
@@ -442,3 +443,35 @@ FROM unified t
 LEFT JOIN taxi_zones pz ON t.PULocationID = pz.LocationID
 LEFT JOIN taxi_zones dz ON t.DOLocationID = dz.LocationID
 GROUP BY pz.Borough, dz.Borough"""
+
+
+# ---------------------------------------------------------------- daily demand
+
+def zone_daily_demand(spark, data_dir, since="2020-01-01", until="2024-01-01") -> DataFrame:
+    """Trips per pickup zone and calendar day, and their mean over seven days.
+
+    Counts the trips of both fleets picked up from ``since`` to before ``until``, which
+    leaves out mistyped dates; days without trips between a zone's first and last are filled in.
+    """
+    def pickups(table, time):
+        in_period = (F.col(time) >= F.lit(since).cast("timestamp_ntz")) & (F.col(time) < F.lit(until).cast("timestamp_ntz"))
+        return read_table(spark, data_dir, table).where(in_period).select(
+            F.col("PULocationID").cast("bigint").alias("PULocationID"), F.col(time).cast("date").alias("pickup_date"))
+
+    trips = pickups("yellow_trips", "tpep_pickup_datetime").unionByName(pickups("green_trips", "lpep_pickup_datetime"))
+    return daily_demand(load_zones(spark, data_dir).attach(trips, *PICKUP))
+
+
+ZONE_DAILY_DEMAND_SQL = """
+WITH trips AS (
+  SELECT z.Zone AS pickup_zone, CAST(pickup AS DATE) AS pickup_date
+  FROM (SELECT PULocationID, tpep_pickup_datetime AS pickup FROM yellow_trips
+        UNION ALL SELECT PULocationID, lpep_pickup_datetime FROM green_trips) t
+  LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+  WHERE pickup >= '2020-01-01' AND pickup < '2024-01-01'),
+counted AS (SELECT pickup_zone, pickup_date, COUNT(*) AS trips FROM trips GROUP BY ALL),
+days AS (SELECT pickup_zone, CAST(unnest(generate_series(min(pickup_date), max(pickup_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM counted GROUP BY pickup_zone)
+SELECT d.pickup_zone, d.day AS pickup_date, COALESCE(c.trips, 0) AS trips,
+       AVG(COALESCE(c.trips, 0)) OVER (PARTITION BY d.pickup_zone ORDER BY d.day ROWS 6 PRECEDING) AS avg_trips_7d
+FROM days d LEFT JOIN counted c ON d.pickup_zone IS NOT DISTINCT FROM c.pickup_zone AND d.day = c.pickup_date"""

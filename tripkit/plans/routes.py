@@ -14,9 +14,10 @@ from tripkit.config import new_work_dir
 from tripkit.operators import guard, history
 from tripkit.operators.aggregates import route_stats as route_stats_agg
 from tripkit.operators.enrich import PICKUP_DROPOFF_NAMES, ZoneLookup
+from tripkit.operators.quality import deduplicate
 from tripkit.schemas import ACTION, INSERT, ROUTE_COLUMNS, ROUTE_HISTORY_SCHEMA, ROW_ID, VERSION
 from tripkit.sinks import tables
-from tripkit.sinks.change_log import ChangeLog
+from tripkit.sinks.change_log import TO_VERSION, ChangeLog
 from tripkit.sinks.history_table import HistoryTable
 from tripkit.sources.tables import read_table
 
@@ -78,14 +79,13 @@ SELECT COUNT(*) AS dup_groups FROM (
   FROM ({UNION_CANDIDATES_SQL}) GROUP BY ALL HAVING COUNT(*) > 1)"""
 
 
-def _run_requests(spark, data_dir, requests: DataFrame, scope, label):
-    """Decide a batch of requests, apply the accepted inserts and drain the log.
+def run_guarded_inserts(spark, source: DataFrame, target: DataFrame, requests: DataFrame, scope, label):
+    """Decide a batch of requests, apply the accepted inserts and log each of them.
 
     Each accepted call that inserts rows becomes its own history version, in request
-    order; the log drain after the batch holds exactly the rows that draining after
-    every call would have written, since inserted rows are never removed in between.
+    order, and has its own drain of the change log. Returns the decisions with the call's
+    ``_version`` (null if it inserted nothing), the logged rows and the store.
     """
-    source, target = _route_tables(spark, data_dir)
     store = RouteStore(spark, label)
     store.load(target)
     # Decide once and keep the decisions: the inserts and the returned report both
@@ -109,8 +109,12 @@ def _run_requests(spark, data_dir, requests: DataFrame, scope, label):
             *ROUTE_COLUMNS,
         )
     )
-    logged = store.log.drain(store.history.read())
-    return decisions, logged, store
+    logged = store.log.drain_each_version(store.history.read())
+    return decisions.join(calls, "request_id", "left"), logged, store
+
+
+def _run_requests(spark, data_dir, requests, scope, label):
+    return run_guarded_inserts(spark, *_route_tables(spark, data_dir), requests, scope, label)
 
 
 def guarded_insert(spark, data_dir, pickup=TRIAL_PICKUP, dropoff=TRIAL_DROPOFF) -> DataFrame:
@@ -141,6 +145,21 @@ def guarded_insert_requests_route_scope(spark, data_dir) -> DataFrame:
     return guard.report(decisions)
 
 
+def insert_into_clean_target(spark, source: DataFrame, target: DataFrame, requests: DataFrame) -> DataFrame:
+    """Guarded inserts into a copy of ``target`` without repeated rows, with the rows each one logged."""
+    decisions, _, store = run_guarded_inserts(
+        spark, source, deduplicate(target), requests, "table", "insert-requests-clean")
+    logged = store.log.rows_per_drain(store.history.read()).withColumnRenamed(TO_VERSION, VERSION)
+    report = guard.report(decisions).join(decisions.select("request_id", VERSION), "request_id")
+    return report.join(logged, VERSION, "left").select(
+        "request_id", "status", "inserted_rows", F.coalesce("logged_rows", F.lit(0)).alias("logged_rows"))
+
+
+def guarded_insert_requests_clean_target(spark, data_dir) -> DataFrame:
+    """Every row of insert_requests run in order on a copy of the target without repeats."""
+    return insert_into_clean_target(spark, *_route_tables(spark, data_dir), read_table(spark, data_dir, "insert_requests"))
+
+
 def route_change_log_job(spark, data_dir) -> DataFrame:
     """Green route statistics, one correction to the busiest route, and its change log.
 
@@ -262,6 +281,14 @@ GUARDED_INSERT_REQUESTS_SQL = _guard_decisions_sql(_REQUESTS, "table") + _REPORT
 
 GUARDED_INSERT_REQUESTS_ROUTE_SCOPE_SQL = _guard_decisions_sql(_REQUESTS, "route") + _REPORT_SELECT
 
+# Without repeats in the target, every accepted call logs exactly the rows it inserts.
+GUARDED_INSERT_REQUESTS_CLEAN_TARGET_SQL = (
+    _guard_decisions_sql(_REQUESTS, "table").replace(
+        "tg AS (SELECT *, COUNT(*) AS t FROM route_target GROUP BY ALL)",
+        "tg AS (SELECT DISTINCT *, 1 AS t FROM route_target)")
+    + f" SELECT *, inserted_rows AS logged_rows FROM ({_REPORT_SELECT})"
+)
+
 GUARDED_INSERT_SQL = (
     _guard_decisions_sql(_TRIAL_REQUEST, "table")
     + f" SELECT status, inserted_rows FROM ({_REPORT_SELECT})"
