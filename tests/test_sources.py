@@ -5,10 +5,13 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 
 from tripkit import schemas
 from tripkit.config import new_work_dir
 from tripkit.operators.conform import align_columns, pad_columns
+from tripkit.plans.files import scan_selected_months
 from tripkit.sources import files, zone_csv
 from tripkit.sources.files import list_files, month_paths, scan_drifting, scan_months, scan_recursive
 
@@ -116,13 +119,39 @@ def test_positional_csv_and_typed_load(spark):
 
 
 def test_files_grouped_by_schema(spark):
-    from tripkit.sources.files import group_by_file_schema
-
     root = new_work_dir(spark, "footer-test")
     paths = _drift_files(root)
     uris = [f"file:{p}" for p in paths[:1]] + paths[1:]
-    for above in (64, 0):  # read schemas through Spark, then footers inside tasks
-        groups = group_by_file_schema(spark, uris, distributed_above=above, fallback=False)
-        assert sorted(len(g) for g in groups) == [1, 1, 1]
-        same = group_by_file_schema(spark, [paths[0], paths[0]], distributed_above=above)
-        assert same == [[paths[0], paths[0]]]
+    assert sorted(map(len, files.group_by_file_schema(spark, uris))) == [1, 1, 1]
+    assert files.group_by_file_schema(spark, [paths[0], paths[0]]) == [[paths[0], paths[0]]]
+
+
+def test_many_files_are_scanned_as_few_are(spark):
+    root = new_work_dir(spark, "many-test")
+    months = month_paths(root, "yellow", range(2018, 2024))[:65]
+    for n, path in enumerate(months):  # passengers change their type half way
+        _write(path, pa.table({"passenger_count": pa.array([n], pa.int64() if n < 33 else pa.float64())}))
+
+    def scans(paths, **options):
+        out = scan_drifting(spark, paths, schemas.RAW_TRIP_SCHEMA, **options)
+        return out, out._jdf.queryExecution().executedPlan().toString().count("FileScan")
+
+    few, many = scans(months[32:35]), scans(months)
+    assert few[1] == many[1] == 2 and many[0].count() == 65
+
+
+def test_schemas_are_read_once_with_a_store(spark):
+    root = new_work_dir(spark, "store-test")
+    paths = _drift_files(root)
+    first = files.file_schemas(spark, paths[:2], store=f"{root}/schemas")
+    os.remove(paths[0])  # a second look at this file would fail
+    again = files.file_schemas(spark, paths, store=f"{root}/schemas")
+    assert {p: again[p] for p in paths[:2]} == first and len(again) == 3
+    with pytest.raises(AnalysisException):
+        files.file_schemas(spark, paths[:1])
+
+
+def test_wanted_months_are_pushed_into_the_scan(spark, sf_small):
+    plan = scan_selected_months(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    pushed = plan[plan.index("PushedFilters"):]
+    assert "In(source_file, [yellow/2020/yellow_tripdata_2020-01.parquet" in pushed

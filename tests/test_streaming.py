@@ -142,3 +142,15 @@ def test_tables_stored_as_folders_and_resumed(spark, sf_small):
         log = streams.trip_change_log_stream(spark, folder, root=root)
         assert_matches(log, sf_small, streams.TRIP_CHANGE_LOG_STREAM_SQL)
     assert_matches(streams.trip_file_stream_ingest(spark, folder), sf_small, streams.TRIP_FILE_STREAM_INGEST_SQL)
+
+
+def test_change_log_reads_only_the_versions_it_writes(spark):
+    history = spark.createDataFrame([(v, f"r{v}", "INSERT", v) for v in range(1, 6)], "_version long, _row_id string, _action string, x long")
+    log = StreamingChangeLog(spark, new_work_dir(spark, "log-test"), ["x"], history_schema=history.schema)
+    for batch in range(5):
+        log.process_batch(history.where(f"_version = {batch + 1}"), batch)
+    plan = log.staged_rows([5])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "_version" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert [r[0] for r in log.staged_rows([5]).select("x").collect()] == [5]
+    log.flush()
+    assert sorted(r.x for r in log.read().collect()) == [1, 2, 3, 4, 5]

@@ -1,6 +1,7 @@
 """Session settings and the shared working folder used by jobs that write."""
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,29 +43,35 @@ def scale_settings(input_bytes, total_cores, target_partition_bytes=256 * MiB):
 
 
 def build_session(master="local[*]", app_name="tripkit", shuffle_partitions=8, extra=None):
-    """A session for local runs and tests: adaptive execution on, no web UI."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    )
-    for k, v in {**RECOMMENDED_CONF, **(extra or {})}.items():
-        builder = builder.config(k, v)
-    return builder.getOrCreate()
+    """A session with adaptive execution on and no web UI.
+
+    Started by ``spark-submit``, the application keeps every setting of its launcher, such
+    as the master and the number of partitions; the arguments fill in what it leaves open.
+    """
+    queries = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **RECOMMENDED_CONF, **(extra or {})}
+    if "PYSPARK_GATEWAY_PORT" in os.environ:  # spark-submit has set up the application
+        spark = SparkSession.builder.getOrCreate()
+        for name in queries.keys() - dict(spark.sparkContext.getConf().getAll()).keys():
+            if spark.conf.isModifiable(name):
+                spark.conf.set(name, queries[name])
+        return spark
+    application = {"spark.master": master, "spark.app.name": app_name, "spark.ui.enabled": "false"}
+    return SparkSession.builder.config(map=application | queries).getOrCreate()
 
 
 def checkpoint_root(spark):
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to shared storage. Only when it is unset (local runs
-    and tests) does the library make its own folder and register it.
+    On a cluster this must be set to shared storage, and it is an error if it is not. Only
+    a session on one machine gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     context = _context(spark)
     if not root and context is not None:
         root = context.getCheckpointDir()
     if not root:
+        if context is not None and re.fullmatch(r"local(\[[^\]]*\])?", context.master) is None:
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tripkit-")
         spark.conf.set("spark.checkpoint.dir", root)
     if context is not None:

@@ -10,7 +10,8 @@ from tripkit.sources.tables import read_table
 def scan_selected_months(spark, data_dir, years=range(2020, 2024), skip_years=(2021,),
                          skip_months=("2020-02", "2023-10", "2023-11", "2023-12")) -> DataFrame:
     """Yellow rows whose file month is in the year range and not skipped."""
-    return select_file_months(read_table(spark, data_dir, "yellow_trips"), list(years), skip_years, skip_months)
+    trips = read_table(spark, data_dir, "yellow_trips")
+    return select_file_months(trips, years, skip_years, skip_months, fleets=("yellow",))
 
 
 SCAN_SELECTED_MONTHS_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tripkit import schemas
 from tripkit.config import new_work_dir
 from tripkit.operators import aggregates as agg
-from tripkit.operators.conform import conform, unify_fleets
+from tripkit.operators.conform import conform, unify_fleets, union_all
 from tripkit.operators.enrich import (
     PICKUP_DROPOFF,
     PICKUP_DROPOFF_NAMES,
@@ -235,31 +235,37 @@ class IncrementalLoader:
         return f"{self.root}/{fleet}_raw"
 
     def load(self, fleets: dict, stop_after_data=False) -> DataFrame:
-        """``fleets`` maps fleet name to (rows with source_file, raw schema)."""
+        """``fleets`` maps fleet name to (rows with source_file, raw schema).
+
+        The source rows are read once; the row counts come from the written partitions.
+        """
         done = self.loaded_files().dropDuplicates()
         run = uuid.uuid4().hex[:8]
         for fleet, (rows, schema) in fleets.items():
             new_rows = rows.join(done, "source_file", "left_anti")
             typed = conform(new_rows, schema, keep=["source_file"]).withColumnRenamed("source_file", "_source_file")
+            typed = typed.withColumn("_run_id", F.lit(run))
             (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("_source_file").parquet(self.raw_path(fleet)))
         if stop_after_data:
             return None
-        records = None
-        for fleet, (rows, _) in fleets.items():
-            counts = (
-                rows.join(done, "source_file", "left_anti").groupBy("source_file")
-                .agg(F.count(F.lit(1)).alias("rows_loaded"))
-                .select("source_file", F.lit(fleet).alias("fleet"), "rows_loaded",
-                        F.current_timestamp().cast("timestamp_ntz").alias("loaded_at"), F.lit(run).alias("run_id"))
-            )
-            records = counts if records is None else records.unionByName(counts)
-        records.write.mode("append").parquet(self._log_path())
+        records = [self._written(fleet, run) for fleet in fleets]
+        (
+            union_all(records)
+            .withColumns({"loaded_at": F.current_timestamp().cast("timestamp_ntz"), "run_id": F.lit(run)})
+            .write.mode("append").parquet(self._log_path())
+        )
         return (
             self.spark.read.parquet(self._log_path()).filter(F.col("run_id") == run)
             .select("source_file", "fleet", "rows_loaded")
         )
 
+    def _written(self, fleet, run) -> DataFrame:
+        """Rows per file that a run wrote into the raw table; files of other runs are skipped."""
+        raw = self.spark.read.schema("_run_id string, _source_file string").parquet(self.raw_path(fleet))
+        files = raw.where(F.col("_run_id") == run).groupBy(F.col("_source_file").alias("source_file"))
+        return files.agg(F.count(F.lit(1)).alias("rows_loaded")).select("source_file", F.lit(fleet).alias("fleet"), "rows_loaded")
+
     def load_new_files(self, fleet_roots: dict, pattern="*.parquet") -> DataFrame:
         """Load files found below each fleet's folder that the log does not list yet.
 
@@ -281,7 +287,7 @@ class IncrementalLoader:
         return self.load(sources)
 
     def raw_table(self, fleet) -> DataFrame:
-        return self.spark.read.parquet(self.raw_path(fleet))
+        return self.spark.read.parquet(self.raw_path(fleet)).drop("_run_id")
 
 
 def incremental_trip_load(spark, data_dir, root=None) -> DataFrame:

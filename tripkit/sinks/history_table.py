@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.schemas import VERSION
-from tripkit.sources.files import list_files
+from tripkit.sources.files import partition_values
 
 
 class HistoryTable:
@@ -55,14 +55,8 @@ class HistoryTable:
 
     def _appended_latest(self):
         """Largest appended version, from the partition folder names alone."""
-        try:
-            listing = list_files(self.spark, self.append_dir)
-        except AnalysisException:
-            return None
-        found = listing.select(
-            F.regexp_extract("path", rf"/{VERSION}=(-?\d+)/", 1).try_cast("bigint").alias("v")
-        ).agg(F.max("v")).first()[0]
-        return found
+        found = partition_values(self.spark, self.append_dir, VERSION)
+        return found[-1] if found else None
 
     def latest_version(self):
         known = [v for v in (self._base_latest(), self._appended_latest()) if v is not None]

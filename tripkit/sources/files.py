@@ -5,7 +5,11 @@ selection works on paths (or on the ``source_file`` column that records them), s
 skipped month is never read.
 """
 
+import json
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripkit.operators.conform import conform, union_all
 from tripkit.sinks.concurrent import run_all
@@ -62,20 +66,15 @@ def file_month(path_col):
     )
 
 
-def select_file_months(df, years, skip_years=(), skip_months=(), path_col="source_file"):
-    """Keep rows whose file month lies in ``years`` and is not skipped.
+def select_file_months(df, years, skip_years=(), skip_months=(), path_col="source_file", fleets=("yellow", "green")):
+    """Keep rows of ``fleets`` whose file month lies in ``years`` and is not skipped.
 
     Selection is by file, not by pickup time, so rows that arrived late stay with
-    their file.
+    their file. The wanted files are named one by one, which Spark pushes into the scan:
+    row groups of other months are not read.
     """
-    year, month = file_month(F.col(path_col))
-    ym = F.format_string("%04d-%02d", year, month)
-    cond = year.isin(list(years))
-    if skip_years:
-        cond = cond & ~year.isin(list(skip_years))
-    if skip_months:
-        cond = cond & ~ym.isin(list(skip_months))
-    return df.filter(cond)
+    wanted = [path for fleet in fleets for path in month_paths("", fleet, years, skip_years, skip_months)]
+    return df.filter(F.col(path_col).isin([path.lstrip("/") for path in wanted]))
 
 
 def list_files(spark, root, pattern="*.parquet"):
@@ -100,66 +99,62 @@ def scan_recursive(spark, root, schema=None):
     return reader.parquet(root)
 
 
-def group_by_file_schema(spark, paths, max_tasks=256, distributed_above=64, fallback=True):
-    """Group paths by their Parquet schema.
+def partition_values(spark, root, column):
+    """Values (bigint) of a partition column below ``root``, from folder names alone.
 
-    For more than ``distributed_above`` files the footers are read in one Spark job,
-    spread over up to ``max_tasks`` tasks, and only one short key per file comes back.
-    Fewer files (or, with ``fallback``, a file system the tasks cannot open) take each
-    file's schema from Spark instead, several at a time.
+    No data is read; a folder that does not exist yet has none.
     """
-    def footer_keys(batches):
-        # Runs in the tasks; self-contained so executors need only pandas and pyarrow.
-        import pandas as pd
-        import pyarrow.fs as pafs
-        import pyarrow.parquet as pq
-
-        def location(path):
-            if path.startswith("file:"):
-                return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
-            if "://" not in path:
-                return pafs.LocalFileSystem(), path
-            if path.startswith(("s3a://", "s3n://")):
-                path = "s3://" + path.split("://", 1)[1]
-            return pafs.FileSystem.from_uri(path)
-
-        for pdf in batches:
-            keys = []
-            for path in pdf["path"]:
-                fs, inner = location(path)
-                schema = pq.read_schema(inner, filesystem=fs)
-                keys.append(";".join(f"{f.name.lower()}:{f.type}" for f in schema))
-            yield pd.DataFrame({"path": pdf["path"], "schema_key": keys})
-
-    paths = list(paths)
     try:
-        if len(paths) <= distributed_above:
-            raise ValueError("few files: read their schemas directly")
-        listing = spark.createDataFrame([(p,) for p in paths], "path string")
-        listing = listing.repartition(max(1, min(len(paths), max_tasks)))
-        keyed = listing.mapInPandas(footer_keys, "path string, schema_key string").collect()
-        by_key = {r["path"]: r["schema_key"] for r in keyed}
-        keys = [by_key[p] for p in paths]
-    except Exception:
-        if not fallback and len(paths) > distributed_above:
-            raise
-        file_schemas = run_all([lambda p=p: spark.read.parquet(p).schema for p in paths], max_workers=16)
-        keys = [";".join(f"{f.name.lower()}:{f.dataType.simpleString()}" for f in sc.fields) for sc in file_schemas]
-    groups = {}
-    for p, key in zip(paths, keys):
-        groups.setdefault(key, []).append(p)
+        listing = list_files(spark, root)
+    except AnalysisException:
+        return []
+    value = F.regexp_extract("path", rf"/{column}=(-?\d+)/", 1).try_cast("bigint")
+    return sorted(r[0] for r in listing.select(value.alias("v")).where("v is not null").distinct().collect())
+
+
+def file_schemas(spark, paths, store=None, at_once=16):
+    """The schema of each Parquet file, as ``{path: StructType}``.
+
+    Spark reads one footer per file, several files at a time. With ``store``, a folder for
+    this purpose alone, each file's schema is kept there and read only once, however often
+    the files are scanned; a monthly file is taken never to change after delivery.
+    """
+    paths, known = list(paths), {}
+    if store is not None:
+        try:
+            kept = spark.read.schema("path string, layout string").parquet(store)
+            wanted = spark.createDataFrame([(p,) for p in paths], "path string")
+            known = {r.path: T.StructType.fromJson(json.loads(r.layout)) for r in kept.join(wanted, "path").collect()}
+        except AnalysisException:  # nothing kept yet
+            pass
+    new = [p for p in dict.fromkeys(paths) if p not in known]
+    read = dict(zip(new, run_all([lambda p=p: spark.read.parquet(p).schema for p in new], max_workers=at_once)))
+    if store is not None and read:
+        rows = [(p, schema.json()) for p, schema in read.items()]
+        spark.createDataFrame(rows, "path string, layout string").coalesce(1).write.mode("append").parquet(store)
+    return known | read
+
+
+def group_by_file_schema(spark, paths, store=None):
+    """Group paths by the names (ignoring case) and types of their columns."""
+    paths, groups = list(paths), {}
+    schemas = file_schemas(spark, paths, store)
+    for path in paths:
+        key = tuple((f.name.lower(), f.dataType.simpleString()) for f in schemas[path].fields)
+        groups.setdefault(key, []).append(path)
     return list(groups.values())
 
 
-def scan_drifting(spark, paths, target_schema, with_file=False):
+def scan_drifting(spark, paths, target_schema, with_file=False, schema_store=None):
     """Read files whose column types drift into one table of ``target_schema``.
 
     Files are grouped by their own schema; each group is one scan, conformed (names
     matched ignoring case, types cast, absent columns null) and the groups unioned.
-    ``mergeSchema`` cannot do this: it rejects long against double.
+    ``mergeSchema`` cannot do this: it rejects long against double. ``schema_store`` is a
+    folder in which to remember the files' schemas (see ``file_schemas``).
     """
     parts = []
-    for group_paths in group_by_file_schema(spark, paths):
+    for group_paths in group_by_file_schema(spark, paths, schema_store):
         df = spark.read.parquet(*group_paths)
         if with_file:
             df = df.withColumn("_source_file", F.col("_metadata.file_path"))

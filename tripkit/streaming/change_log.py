@@ -2,8 +2,9 @@
 
 Each version is logged whole, in its own log partition. Every micro-batch is staged
 under ``stage/batch=<id>`` by version (a retried batch overwrites its own folder). Then
-the versions that it touched, and staged ones not yet logged, are written again from all
-staged batches. So rows may arrive in any order, and a retry or a late row replaces a
+the versions that it touched, and staged ones not yet logged, are written again. Which
+versions are staged or logged shows in the folder names, and only the folders of those to
+write are read, whatever the number of earlier batches. So rows may arrive in any order, and a retry or a late row replaces a
 version's partition instead of adding to it. The newest version is held back until a
 later one arrives, or until ``flush`` says that the input has ended.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripkit.schemas import ACTION, VERSION
+from tripkit.sources.files import partition_values
 
 CHANGE_VERSION = "change_version"
 
@@ -50,22 +52,24 @@ class StreamingChangeLog:
         fields = [self.history_schema[c] for c in (ACTION, *self.data_columns)]
         return T.StructType([*fields, T.StructField(VERSION, T.LongType())])
 
+    def staged_rows(self, versions):
+        """All staged rows of some versions; other versions' folders are not read."""
+        return self._read(self.stage_path, VERSION, self._stage_schema()).where(F.col(VERSION).isin(versions))
+
     def _publish(self, touched=None):
         """Log the versions in ``touched`` and those not logged yet; all of them at the end."""
-        staged = self._read(self.stage_path, VERSION, self._stage_schema())
-        newest = None if staged is None else staged.agg(F.max(VERSION)).first()[0]
-        if newest is None:
+        staged = partition_values(self.spark, self.stage_path, VERSION)
+        if not staged:
             return
-        versions = staged.select(VERSION).distinct()
-        logged = self._read(self.log_path, CHANGE_VERSION)
-        if logged is not None:
-            logged = logged.select(F.col(CHANGE_VERSION).alias(VERSION)).distinct()
-            again = versions.where(F.col(VERSION) == newest) if touched is None else touched
-            versions = versions.join(logged, VERSION, "left_anti").unionByName(again).distinct()
+        newest = staged[-1]
+        again = {newest} if touched is None else set(touched)
+        wanted = set(staged) - set(partition_values(self.spark, self.log_path, CHANGE_VERSION)) | again
         if touched is not None:
-            versions = versions.where(F.col(VERSION) < newest)
+            wanted.discard(newest)
+        if not wanted:
+            return
         (
-            staged.join(versions, VERSION, "left_semi")
+            self.staged_rows(sorted(wanted))
             .select(*self.data_columns, F.col(ACTION).alias("action_name"), F.col(VERSION).alias(CHANGE_VERSION))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -75,11 +79,9 @@ class StreamingChangeLog:
 
     def process_batch(self, batch_df, batch_id):
         rows = batch_df.filter(F.col(VERSION) > self.start).select(VERSION, ACTION, *self.data_columns)
-        (
-            rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-            .partitionBy(VERSION).parquet(f"{self.stage_path}/batch={batch_id}")
-        )
-        self._publish(rows.select(VERSION).distinct())
+        folder = f"{self.stage_path}/batch={batch_id}"
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(VERSION).parquet(folder)
+        self._publish(partition_values(self.spark, folder, VERSION))
 
     def flush(self):
         """Log every staged version, including the newest one."""
