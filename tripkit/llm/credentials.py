@@ -8,7 +8,8 @@ copies of a candidate do not count as its context.
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import zstandard
 
@@ -99,12 +100,14 @@ class NoveltyScanner:
             return []
         candidates, novel, last = [], set(), -self.near - 1
         ends = sorted(e for _, _, e in taken)
+        starts = sorted((s, e) for _, s, e in taken)
+        reach = list(accumulate((e for _, e in starts), max, initial=0))  # how far the first spans extend
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
             value = m.group()
             if value.isdigit() or not _mixed(value):
                 continue
-            if any(start < e and s < end for _, s, e in taken):
+            if reach[bisect_left(starts, (end,))] > start:
                 continue
             candidates.append((value, start, end))
             before = bisect_right(ends, start)

@@ -5,15 +5,12 @@ zstandard dictionary of sampled passages; a text is cut into blocks, every block
 compressed with each dictionary, and the language with the fewest bytes wins.
 """
 
-import re
-
 import zstandard
 from pyspark.sql import functions as F
 
 from tripkit.llm.shared import map_texts
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def sample_passages(docs, text="text", lang="lang", passages=256, width=1000):
@@ -115,7 +112,7 @@ def identify(docs, dictionaries, keep=("doc_id",), text="text", narrow=0.01):
         scorer = cache.get("scorer") or cache.setdefault("scorer", Scorer(dictionaries))
         found, scores, confident = [], [], []
         for value in texts:
-            if value is None or not _LETTER.search(value) or not dictionaries:
+            if not dictionaries or not any(map(str.isalpha, value or "")):
                 found.append(UNDETERMINED), scores.append(0.0), confident.append(False)
                 continue
             ranked = scorer.rank(value)

@@ -12,12 +12,14 @@ import os
 import zlib
 from array import array
 from collections import defaultdict
+from functools import cached_property
 
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 from tripkit.llm.shared import batch_slices
 
@@ -45,6 +47,23 @@ def load_encoding(ranks_file):
         os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+class Encoder:
+    """Token ids of whole texts, by a vocabulary's ranks."""
+
+    def __init__(self, ranks_file):
+        self.ranks_file, self.fast = ranks_file, load_encoding(ranks_file)
+
+    @cached_property
+    def thorough(self):
+        return Tokenizer.from_file(f"{os.path.splitext(self.ranks_file)[0]}.json")
+
+    def encode(self, text):
+        try:
+            return self.fast.encode(text, allowed_special="all")
+        except ValueError:  # about a million blanks in a row exceed its stack
+            return self.thorough.encode(text, add_special_tokens=False).ids
+
+
 def best_fill(counts, gap):
     """The multiset of waiting lengths whose sum comes closest to ``gap`` from below.
 
@@ -142,7 +161,7 @@ def pack(docs, ranks_file, key="doc_id", text="text", capacity=2048, pool_tokens
     mark = array("I", [END_OF_DOCUMENT]).tobytes()
 
     def run(batches):
-        encoding = load_encoding(ranks_file)
+        encoder = Encoder(ranks_file)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         kind = None
         for batch in batches:
@@ -150,7 +169,7 @@ def pack(docs, ranks_file, key="doc_id", text="text", capacity=2048, pool_tokens
             for part in batch_slices(batch, 1):
                 placed = []
                 for document, value in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                    ids = array("I", encoding.encode(value or "", allowed_special="all")).tobytes()
+                    ids = array("I", encoder.encode(value or "")).tobytes()
                     placed += packer.add(document, ids + mark)
                     if packer.tokens > pool_tokens:
                         placed += packer.drain(pool_tokens // 2)

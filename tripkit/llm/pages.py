@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.shared import map_texts, stored
 
+#: Up to the end of a tag; a quoted value may hold ``>``.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*"""
 _TOKENS = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|textarea|title|template)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>]*)(?:>|\Z)"
+    rf"|<(?P<raw>script|style|noscript|textarea|title|template)\b{_ATTRIBUTES}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})(?:>|\Z)"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
@@ -45,9 +47,22 @@ _SCOPES = frozenset("article aside body div footer form header main nav ol secti
 #: Elements, and words in class, id or role, that never hold the article.
 BOILERPLATE_TAGS = frozenset("nav header footer aside form button select iframe svg dialog menu".split())
 BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
-    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|share|sharing|"
-    r"sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])", re.IGNORECASE)
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|"
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|sharing|"
+    r"sidebar|social|sponsor\w*|subscribe|widget)", re.IGNORECASE)
+#: Elements that hold the whole page or the article, whatever their names say.
+_WHOLE = frozenset("html body main article".split())
+#: Names such as has-sidebar tell what an element stands beside, not what it is.
+_BESIDE = frozenset("has with without no".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _names_boilerplate(names):
+    for name in names.lower().split():
+        words = re.split("[_-]+", name)
+        if words[0] not in _BESIDE and (words[0] == "share" or any(map(BOILERPLATE_NAMES.fullmatch, words))):
+            return True
+    return False
 
 
 class Node:
@@ -62,7 +77,7 @@ class Node:
         shared = [w for m in found if m[0].lower() != "id" for w in "".join(m[1:]).split() if not _DIGIT.search(w)]
         self.tag, self.label, self.children = tag, " ".join((tag, *shared)), []
         self.content = tag in ("article", "main") or names == "main"
-        self.boilerplate = tag in BOILERPLATE_TAGS or bool(names and BOILERPLATE_NAMES.search(names))
+        self.boilerplate = tag in BOILERPLATE_TAGS or (tag not in _WHOLE and _names_boilerplate(names))
 
 
 def parse(page):
@@ -98,11 +113,12 @@ def parse(page):
 
 
 def _blocks(root):
-    """The blocks of a page in order, as (text, path, in boilerplate), and its containers' paths.
+    """The blocks of a page in order, and its containers' paths.
 
-    A path is a hash of the labels of all block elements around a text.
+    Blocks are (text, path, in boilerplate, heading of the article). A path is a hash of
+    the labels of all block elements around a text.
     """
-    found, containers, pieces, state = [], set(), [], (0, False)
+    found, containers, pieces, state = [], set(), [], (0, False, False)
 
     def flush():
         text = " ".join(entities.unescape("".join(pieces)).split())
@@ -116,7 +132,7 @@ def _blocks(root):
         item, path, content, dropped = waiting.pop()
         if item is None:
             flush()
-            state = path, dropped
+            state = path, dropped, False
         elif isinstance(item, str):
             pieces.append(item)
         elif item.tag == "br":
@@ -130,7 +146,7 @@ def _blocks(root):
                 if item.tag not in _FLOW and item.tag not in _INLINE and item.tag not in _VOID:
                     containers.add(inner[0])
                 flush()
-                state = inner[0], inner_dropped
+                state = inner[0], inner_dropped, content and item.tag in _HEADINGS
                 waiting.append((None, path, content, dropped))
             waiting += ((child, *inner) for child in reversed(item.children))
     flush()
@@ -148,7 +164,8 @@ def outline(page):
     of its path and text. Pages with the same layout have the same containers.
     """
     blocks, containers = _blocks(parse(page))
-    kept = [(text, _hash(f"{path}>{text}")) for text, path, dropped in blocks if not dropped]
+    # The last bit of a place tells the article's headings.
+    kept = [(text, _hash(f"{path}>{text}") & ~1 | heading) for text, path, dropped, heading in blocks if not dropped]
     return "\n".join(text for text, _ in kept), [place for _, place in kept], _hash(str(sorted(containers)))
 
 
@@ -197,7 +214,15 @@ def main_text(pages, keep=("page_id", "url"), url="url", html="html"):
     joined = outlined.join(templates, ["host", "layout"], "left")
     # Blocks hold no line feeds, so the text splits into them again.
     blocks = F.arrays_zip(F.split("text", "\n").alias("block"), F.col("places").alias("place"))
-    varying = F.filter(blocks, lambda b: ~F.array_contains("template", b["place"]))
+
+    def varies(place):
+        return ~F.array_contains("template", place)
+
+    def heads_varying_text(place, at):
+        """A heading such as "Method" recurs in articles, but belongs to the text below it."""
+        return (place.bitwiseAND(F.lit(1)) == 1) & F.coalesce(varies(F.get("places", at + 1)), F.lit(False))
+
+    varying = F.filter(blocks, lambda b, at: varies(b["place"]) | heads_varying_text(b["place"], at))
     text = F.when(F.col("template").isNull() | (F.col("text") == ""), F.col("text")).otherwise(
         F.array_join(F.transform(varying, lambda b: b["block"]), "\n"))
     return joined.select("kept.*", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
