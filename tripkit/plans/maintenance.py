@@ -13,9 +13,9 @@ from tripkit.config import new_work_dir
 from tripkit.operators import history
 from tripkit.operators.conform import conform
 from tripkit.operators.enrich import PICKUP_DROPOFF_NAMES, ZoneLookup
-from tripkit.plans.history import ABOVE_ALL, HISTORY_DATA_COLUMNS, _history_table, _state_sql
+from tripkit.plans.history import _history_table, _state_sql
 from tripkit.plans.reports import ENRICHED_YELLOW_SQL, enriched_yellow
-from tripkit.schemas import HISTORY_SCHEMA, ROW_ID
+from tripkit.schemas import HISTORY_DATA_COLUMNS, HISTORY_SCHEMA
 from tripkit.sinks.edited_table import EditedTable
 from tripkit.sinks.route_statistics import RouteStatistics
 from tripkit.sources import zone_csv
