@@ -148,19 +148,12 @@ def approx_dropoff_zone_count(trips: DataFrame, zone_col="pickup_zone", rsd=0.01
 
 # ---------------------------------------------------------------- one-pass rollup
 
-def zone_rollup(trips: DataFrame, threshold=HIGH_PRICE, zone_col="pickup_zone") -> DataFrame:
-    """Decomposable partial measures at (zone, weekday, fleet, plausible) grain.
-
-    Every zone report, weekday report and row count can be finished from this small
-    table, so a publishing job scans and shuffles the trips once. ``trips`` needs
-    time features (``pickup_day_of_week``, ``duration_min``) and ``taxi_type``.
-    """
+def rollup_measures(threshold=HIGH_PRICE):
+    """Sums, counts and extremes that merge into the measures of the zone reports."""
     def cents(c):
         return F.round(F.col(c) * SCALE).cast("bigint")
 
-    return trips.groupBy(
-        zone_col, "pickup_day_of_week", "taxi_type", passes(plausible_condition()).alias("plausible")
-    ).agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         F.sum(cents("trip_distance")).alias("dist_cents"),
         F.count("trip_distance").alias("dist_n"),
@@ -171,7 +164,19 @@ def zone_rollup(trips: DataFrame, threshold=HIGH_PRICE, zone_col="pickup_zone")
         F.max("trip_distance").alias("dist_max"),
         F.min("tip_amount").alias("tip_min"),
         F.count_if(F.col("total_amount") > threshold).alias("high"),
-    )
+    ]
+
+
+def zone_rollup(trips: DataFrame, threshold=HIGH_PRICE, zone_col="pickup_zone") -> DataFrame:
+    """Decomposable partial measures at (zone, weekday, fleet, plausible) grain.
+
+    Every zone report, weekday report and row count can be finished from this small
+    table, so a publishing job scans and shuffles the trips once. ``trips`` needs
+    time features (``pickup_day_of_week``, ``duration_min``) and ``taxi_type``.
+    """
+    return trips.groupBy(
+        zone_col, "pickup_day_of_week", "taxi_type", passes(plausible_condition()).alias("plausible")
+    ).agg(*rollup_measures(threshold))
 
 
 def zone_summary_from_rollup(rollup: DataFrame, zone_col="pickup_zone") -> DataFrame:

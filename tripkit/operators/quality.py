@@ -54,6 +54,31 @@ def validation_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(rows: DataFrame, group_cols, columns) -> DataFrame:
+    """Per group and column: rows, nulls, exact number of different values, and numeric range.
+
+    Rows are counted per value before the shuffle, so a column with few values costs a few
+    rows per task, and no task holds all values of a column. 0 and -0 are one value.
+    """
+    def entry(name):
+        value, number = F.col(name), F.lit(None)
+        if isinstance(rows.schema[name].dataType, T.NumericType):
+            value = F.when(value == 0, F.abs(value)).otherwise(value)
+            number = value
+        return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("_value"),
+                        number.cast("double").alias("_number"))
+
+    values = rows.select(*group_cols, F.inline(F.array(*map(entry, columns)))).groupBy(
+        *group_cols, "column_name", "_value").agg(F.count(F.lit(1)).alias("_rows"), F.max("_number").alias("_number"))
+    return values.groupBy(*group_cols, "column_name").agg(
+        F.sum("_rows").alias("total_rows"),
+        F.sum(F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(0)).alias("null_rows"),
+        F.count("_value").alias("distinct_values"),
+        F.min("_number").alias("min_number"),
+        F.max("_number").alias("max_number"),
+    )
+
+
 def label_failures(trips: DataFrame, pickup="tpep_pickup_datetime", dropoff="tpep_dropoff_datetime") -> DataFrame:
     """Add ``reason``: the first broken rule (distance, fare, duration), null when clean."""
     return trips.withColumn("reason", first_failed_rule(quality_rules(pickup, dropoff)))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripkit.operators.quality import profile_columns
+from tripkit.schemas import GREEN_FILE_SCHEMA, YELLOW_FILE_SCHEMA, field_names
 from tripkit.sources.files import file_month, select_file_months
 from tripkit.sources.tables import read_table
 
@@ -78,3 +80,33 @@ SELECT source_file, fleet, COUNT(*) AS total_rows,
        CAST(COALESCE(COUNT_IF(pickup < m_start), 0) AS BIGINT) AS before_rows,
        CAST(COALESCE(COUNT_IF(pickup >= m_start + INTERVAL 1 MONTH), 0) AS BIGINT) AS after_rows
 FROM f GROUP BY source_file, fleet"""
+
+
+_FLEET_COLUMNS = {
+    "yellow": [name for name in field_names(YELLOW_FILE_SCHEMA) if name != "source_file"],
+    "green": [name for name in field_names(GREEN_FILE_SCHEMA) if name != "source_file"],
+}
+
+
+def trip_file_profile(spark, data_dir) -> DataFrame:
+    """Every column of every monthly file: how far it is filled, and its values' number and range."""
+    yellow, green = (
+        profile_columns(read_table(spark, data_dir, f"{fleet}_trips"), ["source_file"], columns)
+        .select(F.lit(fleet).alias("fleet"), "*")
+        for fleet, columns in _FLEET_COLUMNS.items())
+    return yellow.unionByName(green)
+
+
+def _profile_sql(fleet, column):
+    value = f'"{column}"'
+    numeric = not column.endswith(("datetime", "flag"))
+    low, high = (f"CAST({f}({value}) AS DOUBLE)" if numeric else "CAST(NULL AS DOUBLE)" for f in ("MIN", "MAX"))
+    return f"""
+SELECT '{fleet}' AS fleet, source_file, '{column}' AS column_name, COUNT(*) AS total_rows,
+       COUNT(*) - COUNT({value}) AS null_rows, COUNT(DISTINCT {value}) AS distinct_values,
+       {low} AS min_number, {high} AS max_number
+FROM {fleet}_trips GROUP BY source_file"""
+
+
+TRIP_FILE_PROFILE_SQL = " UNION ALL ".join(
+    _profile_sql(fleet, column) for fleet, columns in _FLEET_COLUMNS.items() for column in columns)

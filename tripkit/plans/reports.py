@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit import schemas
+from tripkit.config import new_work_dir
 from tripkit.functions import trip_category as trip_category_col
 from tripkit.operators import aggregates as agg
 from tripkit.operators import filters
 from tripkit.operators.conform import combine_raw_fleets, conform, conform_green, unify_fleets
-from tripkit.operators.demand import daily_demand
+from tripkit.operators.demand import daily_demand, forecast_demand
 from tripkit.operators.enrich import (
     PICKUP_DROPOFF,
     PICKUP_DROPOFF_NAMES,
@@ -21,6 +22,8 @@ from tripkit.operators.enrich import (
     add_time_features,
     either_fleet_time,
 )
+from tripkit.operators.fares import FARE_SCHEMA, expect_fares, usual_fares
+from tripkit.operators.usage import peak_usage
 from tripkit.plans.trip_sql import (
     FEATURE_COLUMNS,
     FEATURES_CTE,
@@ -33,6 +36,7 @@ from tripkit.plans.trip_sql import (
     exact_total,
     share,
 )
+from tripkit.sources.files import file_month
 from tripkit.sources.tables import read_table
 
 PICKUP = ("PULocationID", "pickup_zone")
@@ -447,11 +451,10 @@ GROUP BY pz.Borough, dz.Borough"""
 
 # ---------------------------------------------------------------- daily demand
 
-def zone_daily_demand(spark, data_dir, since="2020-01-01", until="2024-01-01") -> DataFrame:
-    """Trips per pickup zone and calendar day, and their mean over seven days.
+def _daily_pickups(spark, data_dir, since="2020-01-01", until="2024-01-01") -> DataFrame:
+    """Zone and day of every trip of both fleets picked up from ``since`` to before ``until``.
 
-    Counts the trips of both fleets picked up from ``since`` to before ``until``, which
-    leaves out mistyped dates; days without trips between a zone's first and last are filled in.
+    The period leaves out mistyped dates.
     """
     def pickups(table, time):
         in_period = (F.col(time) >= F.lit(since).cast("timestamp_ntz")) & (F.col(time) < F.lit(until).cast("timestamp_ntz"))
@@ -459,7 +462,15 @@ def zone_daily_demand(spark, data_dir, since="2020-01-01", until="2024-01-01") -
             F.col("PULocationID").cast("bigint").alias("PULocationID"), F.col(time).cast("date").alias("pickup_date"))
 
     trips = pickups("yellow_trips", "tpep_pickup_datetime").unionByName(pickups("green_trips", "lpep_pickup_datetime"))
-    return daily_demand(load_zones(spark, data_dir).attach(trips, *PICKUP))
+    return load_zones(spark, data_dir).attach(trips, *PICKUP)
+
+
+def zone_daily_demand(spark, data_dir, since="2020-01-01", until="2024-01-01") -> DataFrame:
+    """Trips per pickup zone and calendar day, and their mean over seven days.
+
+    Days without trips between a zone's first and last are filled in.
+    """
+    return daily_demand(_daily_pickups(spark, data_dir, since, until))
 
 
 ZONE_DAILY_DEMAND_SQL = """
@@ -475,3 +486,70 @@ days AS (SELECT pickup_zone, CAST(unnest(generate_series(min(pickup_date), max(p
 SELECT d.pickup_zone, d.day AS pickup_date, COALESCE(c.trips, 0) AS trips,
        AVG(COALESCE(c.trips, 0)) OVER (PARTITION BY d.pickup_zone ORDER BY d.day ROWS 6 PRECEDING) AS avg_trips_7d
 FROM days d LEFT JOIN counted c ON d.pickup_zone IS NOT DISTINCT FROM c.pickup_zone AND d.day = c.pickup_date"""
+
+
+def zone_demand_forecast(spark, data_dir, first_day="2023-12-04") -> DataFrame:
+    """Each pickup zone's expected trips for the four weeks from ``first_day``, beside the actual ones."""
+    return forecast_demand(_daily_pickups(spark, data_dir), first_day)
+
+
+ZONE_DEMAND_FORECAST_SQL = """
+WITH trips AS (
+  SELECT z.Zone AS pickup_zone, CAST(pickup AS DATE) AS day
+  FROM (SELECT PULocationID, tpep_pickup_datetime AS pickup FROM yellow_trips
+        UNION ALL SELECT PULocationID, lpep_pickup_datetime FROM green_trips) t
+  LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+  WHERE pickup >= '2020-01-01' AND pickup < '2024-01-01'),
+zones AS (SELECT DISTINCT pickup_zone FROM trips WHERE day < '2023-12-04'),
+actual AS (SELECT pickup_zone, day, COUNT(*) AS n FROM trips GROUP BY ALL),
+usual AS (SELECT pickup_zone, dayofweek(day) AS weekday, COUNT(*) / 8 AS n FROM trips
+          WHERE day >= DATE '2023-12-04' - 56 AND day < '2023-12-04' GROUP BY ALL)
+SELECT z.pickup_zone, CAST(d.day AS DATE) AS pickup_date, COALESCE(a.n, 0) AS trips, COALESCE(u.n, 0) AS forecast
+FROM zones z CROSS JOIN generate_series(TIMESTAMP '2023-12-04', TIMESTAMP '2023-12-31', INTERVAL 1 DAY) d(day)
+LEFT JOIN actual a ON a.pickup_zone IS NOT DISTINCT FROM z.pickup_zone AND a.day = d.day
+LEFT JOIN usual u ON u.pickup_zone IS NOT DISTINCT FROM z.pickup_zone AND u.weekday = dayofweek(d.day)"""
+
+
+# ---------------------------------------------------------------- fleet size and fares
+
+def fleet_peak_usage(spark, data_dir) -> DataFrame:
+    """Per fleet and day, the most trips underway at the same moment, and when that was first reached."""
+    def times(fleet, prefix):
+        return read_table(spark, data_dir, f"{fleet}_trips").select(
+            F.lit(fleet).alias("fleet"), F.col(f"{prefix}_pickup_datetime").alias("pickup"),
+            F.col(f"{prefix}_dropoff_datetime").alias("dropoff"))
+
+    return peak_usage(times("yellow", "tpep").unionByName(times("green", "lpep")), "fleet", "pickup", "dropoff")
+
+
+FLEET_PEAK_USAGE_SQL = """
+WITH trips AS (
+  SELECT 'yellow' AS fleet, tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d FROM yellow_trips WHERE d > p
+  UNION ALL SELECT 'green', lpep_pickup_datetime AS p, lpep_dropoff_datetime AS d FROM green_trips WHERE d > p),
+changes AS (
+  SELECT fleet, p AS moment, 1 AS n FROM trips
+  UNION ALL SELECT fleet, d, -1 FROM trips
+  UNION ALL SELECT fleet, unnest(generate_series(date_trunc('day', p), d, INTERVAL 1 DAY)), 0 FROM trips),
+underway AS (SELECT fleet, moment, SUM(n) OVER (PARTITION BY fleet ORDER BY moment) AS n FROM changes)
+SELECT fleet, CAST(moment AS DATE) AS usage_date, CAST(n AS BIGINT) AS peak_trips, moment AS peak_time
+FROM underway WHERE n > 0
+QUALIFY row_number() OVER (PARTITION BY fleet, CAST(moment AS DATE) ORDER BY n DESC, moment) = 1"""
+
+
+def fare_check_job(spark, data_dir, year=2023) -> DataFrame:
+    """Every plausible yellow trip of one year's files with the fare that earlier years lead one to expect.
+
+    The usual fares are stored as a table of their own and joined from there: by their
+    known size, Spark broadcasts them.
+    """
+    pickup, dropoff = "tpep_pickup_datetime", "tpep_dropoff_datetime"
+    trips = read_table(spark, data_dir, "yellow_trips")
+    for _, rule in filters.quality_rules(pickup, dropoff):
+        trips = trips.where(rule)
+    file_year = file_month(F.col("source_file"))[0]
+    path = f"{new_work_dir(spark, 'fare-check')}/usual_fares"
+    usual_fares(trips.where(file_year < year), pickup, dropoff).write.parquet(path)
+    checked = trips.where(file_year == year).select(
+        "VendorID", pickup, dropoff, "passenger_count", "trip_distance", "RatecodeID", "PULocationID", "DOLocationID",
+        "fare_amount")
+    return expect_fares(checked, spark.read.schema(FARE_SCHEMA).parquet(path), pickup, dropoff)
