@@ -62,9 +62,24 @@ def drop_repeated_lines(docs, keep=("doc_id",), key="doc_id", text="text", least
     line feed. A null or empty text is one empty line. A document may lose all lines; its
     text is then empty.
     """
+    return _kept_lines(docs, keep, key, text, least_length, least_docs).select(
+        "kept.*", "kept_text", "n_lines", "n_dropped", "kept_sha256")
+
+
+def clean_documents(docs, key="doc_id", text="text", **options):
+    """The rows and columns of ``docs``, whatever their names, without the repeated lines in the text."""
+    others = [c for c in docs.columns if c != text]
+    kept = _kept_lines(docs, others, key, text, **options)
+    return kept.select(*(F.col("kept_text").alias(c) if c == text else F.col(f"kept.`{c}`") for c in docs.columns))
+
+
+def _kept_lines(docs, keep, key, text, least_length=20, least_docs=3):
+    """What ``drop_repeated_lines`` returns, with the ``keep`` columns as one struct ``kept``."""
     drops = repeated_lines(docs, key, text, least_length, least_docs).alias("drops")
     joined = docs.alias("docs").join(drops, F.col(f"docs.`{key}`") == F.col("drops.doc"), "left")
-    both = joined.select("docs.*", F.struct(F.col(f"docs.`{text}`").alias("text"), "drops.drops").alias("_both"))
+    both = joined.select(
+        F.struct(*(F.col(f"docs.`{c}`") for c in keep)).alias("kept"),
+        F.struct(F.col(f"docs.`{text}`").alias("text"), "drops.drops").alias("both"))
 
     def keep_rest(rows):
         columns = [], [], [], []
@@ -79,4 +94,4 @@ def drop_repeated_lines(docs, keep=("doc_id",), key="doc_id", text="text", least
         return columns
 
     layout = "kept_text string, n_lines long, n_dropped long, kept_sha256 string"
-    return map_texts(both, keep, keep_rest, layout, "_both")
+    return map_texts(both, ("kept",), keep_rest, layout, "both")

@@ -9,7 +9,7 @@ whole repetitions of the source plus a seeded sample for the fractional one.
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tripkit.llm.shared import WORD_PATTERN, stored
+from tripkit.llm.shared import WORD_PATTERN, numbered, stored
 
 #: The top bits of the hash cut each source into 1024 cells. Only the cell in which a
 #: sample ends is looked at row by row.
@@ -132,13 +132,15 @@ def mix(docs, key="doc_id", source="source", text="text", seed=17, **options):
     their hash like the rest. An empty table gives an empty mix. ``options`` are those of
     ``plan_mix``.
     """
-    plan = plan_mix(_sizes(docs, key, source, text), seed=seed, **options)
-    times = _copies(F.col(f"d.`{key}`"), seed).cast("int")
+    names = docs.columns
+    docs, numbers = numbered(docs)
+    key, source, text = numbers[key], numbers[source], numbers[text]
+    plan = plan_mix(_sizes(docs, key, source, text), seed=seed, **options).withColumnRenamed("source", "planned")
+    times = _copies(F.col(key), seed).cast("int")
     return (
-        docs.alias("d")
-        .join(plan.alias("plan"), F.col(f"d.`{source}`").eqNullSafe(F.col("plan.source")))
-        .select("d.*", F.explode(F.array_repeat(F.lit(0), times)).alias("_copy"))
-        .drop("_copy")
+        docs.join(plan, F.col(source).eqNullSafe(F.col("planned")))
+        .select(*docs.columns, F.explode(F.array_repeat(F.lit(0), times)).alias("copy"))
+        .drop("copy").toDF(*names)
     )
 
 

@@ -31,6 +31,15 @@ def stored(df, label):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs):
+    """``docs`` with columns named by their place, and those names by the old ones.
+
+    No column of the caller then clashes with one that an operator adds for itself.
+    """
+    names = {name: f"column{i}" for i, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def map_texts(df, keep, function, outputs, text="text"):
     """One output row per input row: the ``keep`` columns as they are, plus ``outputs``.
 
