@@ -1,14 +1,14 @@
 """Quality rules: text measures, and how much a text reads like trusted text.
 
-The last three characters of every word are hashed into buckets: such trigrams show
-spelling, capitals and punctuation in any language, and are few enough to count well. Two
-multinomials over the buckets are estimated for every language, one from trusted texts and
-one from the whole corpus, and a text's score is its mean log-likelihood ratio per trigram. What is common in
+Every word and every pair of neighbouring words is hashed into a bucket. Two multinomials
+over the buckets are estimated for every language, one from trusted texts and one from the
+whole corpus, and a text's score is its mean log-likelihood ratio per n-gram. What is common in
 the corpus but not in trusted documents scores low. Everything runs as built-in column functions on the row itself,
 so no text is shuffled.
 """
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -18,9 +18,20 @@ SYMBOL_PATTERN = "[#*$%&|<>]"
 WINDOW = 5
 
 
-def _bucket(word, buckets):
-    """Bucket of the last three characters of a word."""
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(buckets)).cast("int")
+def _bucket(ngram, buckets):
+    """Bucket of an n-gram's hash."""
+    return F.pmod(ngram, F.lit(buckets)).cast("int")
+
+
+def _hashed(words):
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _ngrams(hashes):
+    """Hashes of all words of a text, whole, and of all pairs of neighbours."""
+    pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.concat(hashes, F.zip_with(
+        F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(2), pairs), lambda a, b: F.xxhash64(a, b)))
 
 
 def _words(text):
@@ -28,7 +39,7 @@ def _words(text):
 
 
 def fit_ratios(docs, trusted, key="doc_id", text="text", language="lang", buckets=16384, most_trusted=100_000):
-    """The log-likelihood ratios of the trigram buckets, as a list for every language.
+    """The log-likelihood ratios of the n-gram buckets, as a list for every language.
 
     The corpus side counts all texts of ``docs`` in a language; the trusted side those whose
     key is in ``trusted``, at most ``most_trusted`` of them, chosen by hash. That bounds what
@@ -38,17 +49,18 @@ def fit_ratios(docs, trusted, key="doc_id", text="text", language="lang", bucket
     """
     chosen = smallest_by_hash(trusted, key, most_trusted).withColumn("_trusted", F.lit(1))
     rows = docs.select(key, _language(language).alias("language"), text).join(F.broadcast(chosen), key, "left")
-    words = rows.select("language", "_trusted", F.explode(_words(text)).alias("word"))
+    hashed = rows.select("language", "_trusted", _hashed(_words(text)).alias("_hashes"))
+    ngrams = hashed.select("language", "_trusted", F.explode(_ngrams(F.col("_hashes"))).alias("ngram"))
     counts = (
-        words.select("language", "_trusted", _bucket(F.col("word"), buckets).alias("bucket"))
+        ngrams.select("language", "_trusted", _bucket(F.col("ngram"), buckets).alias("bucket"))
         .groupBy("language", "bucket").agg(F.count(F.lit(1)).alias("corpus"), F.count("_trusted").alias("trusted"))
         .collect()
     )
-    sums = {}
-    for row in counts:
-        corpus, target = sums.setdefault(row.language, ([1] * buckets, [0] * buckets))
-        corpus[row.bucket] += row.corpus
-        target[row.bucket] += row.trusted
+    sums = defaultdict(lambda: ([1] * buckets, [0] * buckets))
+    for language, bucket, in_corpus, in_trusted in counts:
+        corpus, target = sums[language]
+        corpus[bucket] += in_corpus
+        target[bucket] += in_trusted
     return {name: _ratios(*sums[name]) for name in sorted(sums) if any(sums[name][1])}
 
 
@@ -63,13 +75,13 @@ def _language(language):
     return F.coalesce(F.col(language), F.lit(""))
 
 
-def measure(docs, ratios, text="text", language="lang", floor=-0.5):
+def measure(docs, ratios, text="text", language="lang", floor=-0.12):
     """Add a struct ``_rules`` with the measures of every whole text and the verdict.
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``
     - ``n_dup_lines``: lines with a word that equal an earlier line
     - ``n_repeat_words``: words inside a five-word window found at least twice in the text
-    - ``ratio``: mean log-likelihood ratio per trigram; 0 without words, and in languages
+    - ``ratio``: mean log-likelihood ratio per n-gram; 0 without words, and in languages
       that ``ratios`` lacks: there the other rules decide alone
     - ``base_failed``: fewer than 10 words, or over a fifth of them repeated
     - ``kept``: not failed, and the ratio is at least ``floor``
@@ -115,31 +127,32 @@ def measure(docs, ratios, text="text", language="lang", floor=-0.5):
     values = [0.0] * buckets + [r for one in (lists.values() if isinstance(ratios, dict) else [ratios]) for r in one]
     table = F.split(F.lit(",".join(map(str, values))), ",").cast("array<double>")
     total = F.aggregate(
-        "_words", F.lit(0.0), lambda acc, word: acc + F.get(table, F.col("_first") + _bucket(word, buckets)))
+        _ngrams(F.col("_hashes")), F.lit(0.0),
+        lambda acc, ngram: acc + F.get(table, F.col("_first") + _bucket(ngram, buckets)))
     with_word = F.filter(F.split(value, "\n"), lambda line: line.rlike(WORD_PATTERN))
     own = [F.col(f"`{c}`") for c in docs.columns]
-    counts = ["_n_words", "_word_chars", "_lines", "_total"]
+    counts = ["_n_words", "_word_chars", "_lines"]
+    scored = [*counts, "_total"]
     # One step per column that a later one uses more than once; the words go early.
     return (
         docs.select(*own, _words(text).alias("_words"), with_word.alias("_lines"), first.alias("_first"))
         .select(
-            *own, "_lines",
+            *own, "_lines", "_first",
             F.size("_words").alias("_n_words"),
             F.length(F.array_join("_words", "")).alias("_word_chars"),
-            total.alias("_total"),
-            F.transform("_words", lambda word: F.xxhash64(word)).alias("_hashes"),
+            _hashed("_words").alias("_hashes"),
         )
-        .select(*own, *counts, windows.alias("_windows"))
-        .select(*own, *counts, by_hash.alias("_sorted"))
-        .select(*own, *counts, starts.alias("_starts"))
-        .select(*own, *counts, covered.alias("_repeated"))
+        .select(*own, *counts, total.alias("_total"), windows.alias("_windows"))
+        .select(*own, *scored, by_hash.alias("_sorted"))
+        .select(*own, *scored, starts.alias("_starts"))
+        .select(*own, *scored, covered.alias("_repeated"))
         .select(*(F.col(numbers[c]).alias(c) for c in names if c != "_rules"), _verdict(value, floor).alias("_rules"))
     )
 
 
 def _verdict(value, floor):
     n_words, repeated = F.col("_n_words").cast("long"), F.col("_repeated").cast("long")
-    ratio = F.when(n_words > 0, F.col("_total") / n_words).otherwise(0.0)
+    ratio = F.when(n_words > 0, F.col("_total") / (2 * n_words - 1)).otherwise(0.0)
     failed = (n_words < 10) | (100 * repeated > 20 * n_words)
     return F.struct(
         n_words.cast("long").alias("n_words"),
