@@ -2,7 +2,8 @@
 
 Each hash function contributes both its smallest and its largest value over a document's
 shingles, so a signature needs half as many evaluations. Documents that agree on all
-values of a band are candidates; a link needs enough common shingles.
+values of a band are candidates; a link needs enough common shingles. Links between
+documents that no band brought together are then found by the shingles they must share.
 """
 
 import numpy as np
@@ -62,19 +63,24 @@ class MinMaxHasher:
         return mixed ^ mixed >> np.uint64(32)
 
 
-def signatures(docs, key, text, hasher):
-    """Per document, the size and fingerprint of its shingle set, and its band keys."""
+def signatures(docs, key, text, hasher, similarity):
+    """Per document, the size and fingerprint of its shingle set, its band keys and its first shingles.
+
+    Two sets that share ``similarity`` % have one of their ``first`` shingles in common.
+    """
 
     def sign(texts):
-        sizes, prints, keys = [], [], []
+        sizes, prints, keys, first = [], [], [], []
         for value in texts:
             found = shingles(value)
             sizes.append(len(found))
             prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             keys.append(hasher.keys(found).view(np.int64) if len(found) else [])
-        return sizes, prints, keys
+            needed = -(-len(found) * similarity // 100)
+            first.append(found[: len(found) - needed + 1].view(np.int64))
+        return sizes, prints, keys, first
 
-    layout = "n_shingles long, print binary, bands array<long>"
+    layout = "n_shingles long, print binary, bands array<long>, first array<long>"
     return map_texts(docs, (key,), sign, layout, text).withColumnRenamed(key, "doc")
 
 
@@ -206,7 +212,7 @@ def _search_all(placed, sets, groups, similarity):
 
 
 def near_duplicates(
-        docs, key="doc_id", text="text", similarity=75, bands=48, functions=3, longer=3, exhaustive=False, seed=11):
+        docs, key="doc_id", text="text", similarity=75, bands=48, functions=3, longer=3, exhaustive=True, seed=11):
     """Group documents that share at least ``similarity`` % of their distinct shingles.
 
     Returns one row per row of ``docs``; other columns play no part. It has the key, ``n_shingles``, ``component_id`` (the smallest
@@ -223,11 +229,13 @@ def near_duplicates(
     one before: these buckets are smaller and their members more alike. So the pairs grow
     with the documents, not with the square of a group.
 
-    A link can be missed that only two members of a large bucket share, if the others
-    resemble them nearly as much. ``exhaustive`` finds these too, at a cost that grows with
-    the square of such documents.
+    Bands can miss a link, for one that only two members of a large bucket share if the
+    others resemble them nearly as much. So documents of different groups that share one of
+    their first shingles are searched until no link is missing. The cost of this grows with
+    the square of the documents that resemble a group without belonging to it. Without
+    ``exhaustive``, the search ends with the bands.
     """
-    signed = stored(signatures(docs, key, text, MinMaxHasher(bands, functions, seed)), "signatures")
+    signed = stored(signatures(docs, key, text, MinMaxHasher(bands, functions, seed), similarity), "signatures")
     nodes = stored(
         signed.where(F.col("print").isNotNull() & F.col("doc").isNotNull())
         .groupBy("print").agg(F.min("doc").alias("doc")), "nodes")
@@ -245,7 +253,11 @@ def near_duplicates(
         if not found.isEmpty():
             groups = _joined(groups, found)
     if exhaustive:
-        groups = _search_all(_undecided(_in_groups(placed.drop("group"), groups)), sets, groups, similarity)
+        first = signed.select("doc", F.col("first").alias("bucket")).join(nodes.select("doc"), "doc", "left_semi")
+        placed = _undecided(_in_groups(first, groups).withColumn("bucket", F.explode("bucket")))
+        if not placed.isEmpty():
+            sets = _shingle_sets(docs, placed.select("doc").distinct(), key, text)
+            groups = _search_all(placed, sets, groups, similarity)
     return (
         signed.join(nodes.withColumnRenamed("doc", "node"), "print", "left")
         .join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
