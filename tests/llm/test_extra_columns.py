@@ -91,3 +91,9 @@ def test_one_of_equal_rows_stays_in_the_pipeline(spark, wide):
     assert [r.doc_id for r in kept.orderBy("doc_id").collect()] == [1, 2, 3, 4, 5, 6, 8]
     cleaned = corpus_pipeline.drop_shared_lines(spark, wide, None).collect()
     assert sum(SHARED in (r.text or "") for r in cleaned) == 1 and {r.n_lines for r in cleaned} == {f"n_lines of {n}" for n in range(1, 9)}
+
+
+def test_pipeline_keeps_one_of_two_texts_that_share_no_band(spark):
+    words = [f"w659x{i}" for i in range(12)]  # six of eight shingles in common, yet no band
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:10]))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, None).collect()] == [1]
