@@ -58,6 +58,12 @@ def test_profile_counts_values_exactly(spark):
         ("g", "n", 1, 1, 0, None, None), ("g", "s", 1, 0, 1, None, None), ("g", "k", 1, 0, 1, 7.0, 7.0)}
 
 
+def test_profile_deals_out_rows_before_it_counts_values(spark):
+    rows = spark.range(10).selectExpr("'f' AS file", "id")
+    plan = profile_columns(rows, ["file"], ["id"])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Generate") < plan.index("RebalancePartitions")
+
+
 # ---------------------------------------------------------------- forecasts and fares
 
 def test_forecast_ignores_later_trips(spark):

@@ -59,6 +59,8 @@ def profile_columns(rows: DataFrame, group_cols, columns) -> DataFrame:
 
     Rows are counted per value before the shuffle, so a column with few values costs a few
     rows per task, and no task holds all values of a column. 0 and -0 are one value.
+    Rows are dealt into parts of even size first: a task keeps all values of its rows in
+    memory, and a large file would give it too many.
     """
     def entry(name):
         value, number = F.col(name), F.lit(None)
@@ -68,7 +70,8 @@ def profile_columns(rows: DataFrame, group_cols, columns) -> DataFrame:
         return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("_value"),
                         number.cast("double").alias("_number"))
 
-    values = rows.select(*group_cols, F.inline(F.array(*map(entry, columns)))).groupBy(
+    parts = rows.select(*group_cols, *columns).hint("rebalance", *map(F.col, columns))
+    values = parts.select(*group_cols, F.inline(F.array(*map(entry, columns)))).groupBy(
         *group_cols, "column_name", "_value").agg(F.count(F.lit(1)).alias("_rows"), F.max("_number").alias("_number"))
     return values.groupBy(*group_cols, "column_name").agg(
         F.sum("_rows").alias("total_rows"),
