@@ -97,3 +97,10 @@ def test_pipeline_keeps_one_of_two_texts_that_share_no_band(spark):
     words = [f"w659x{i}" for i in range(12)]  # six of eight shingles in common, yet no band
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:10]))], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, None).collect()] == [1]
+
+
+def test_pipeline_compares_every_text_of_a_repeated_id(spark):
+    texts = [[f"w{n}x{i}" for i in range(40)] for n in range(4)]
+    rows = [(1, " ".join(words)) for words in texts] + [(n + 2, " ".join(words[:38])) for n, words in enumerate(texts)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), None)
+    assert [r.doc_id for r in kept.collect()] == [1, 1, 1, 1]

@@ -85,11 +85,11 @@ def signatures(docs, key, text, hasher, similarity):
 
 
 def _shingle_sets(docs, wanted, key, text):
-    """The shingle sets of the ``wanted`` documents, a row each: ``doc`` and ``found``."""
+    """The shingle sets of the ``wanted`` documents: ``doc`` and ``found``, a row for each different text."""
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, "doc", "left_semi")
     sets = map_texts(
         texts, ("doc",), lambda rows: ([shingles(t).view(np.int64) for t in rows],), "found array<long>")
-    return stored(sets.dropDuplicates(["doc"]), "shingles")
+    return stored(sets.distinct(), "shingles")
 
 
 def _banded_anew(placed, sets, hashers):
