@@ -8,6 +8,7 @@ documents that no band brought together are then found by the shingles they must
 
 import numpy as np
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.graph import components
@@ -16,6 +17,8 @@ from tripkit.llm.shared import map_texts, stored
 SHINGLE = 5
 #: How many times more leaders a bucket has in each turn of the exhaustive search.
 LEADER_GROWTH = 4
+#: One in so many shingles is looked up beyond those that similar sets must have one of in common.
+SPARE = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -66,21 +69,23 @@ class MinMaxHasher:
 def signatures(docs, key, text, hasher, similarity):
     """Per document, the size and fingerprint of its shingle set, its band keys and its first shingles.
 
-    Two sets that share ``similarity`` % have one of their ``first`` shingles in common.
+    Two sets that share ``similarity`` % have ``least`` of their ``first`` shingles in common,
+    whichever of the two ``least`` is taken from.
     """
 
     def sign(texts):
-        sizes, prints, keys, first = [], [], [], []
+        sizes, prints, keys, first, least = [], [], [], [], []
         for value in texts:
             found = shingles(value)
             sizes.append(len(found))
             prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
             keys.append(hasher.keys(found).view(np.int64) if len(found) else [])
             needed = -(-len(found) * similarity // 100)
-            first.append(found[: len(found) - needed + 1].view(np.int64))
-        return sizes, prints, keys, first
+            first.append(found[: len(found) - needed + len(found) // SPARE + 1].view(np.int64))
+            least.append(needed // SPARE + 1)  # the other set has ``needed`` shingles or more
+        return sizes, prints, keys, first, least
 
-    layout = "n_shingles long, print binary, bands array<long>, first array<long>"
+    layout = "n_shingles long, print binary, bands array<long>, first array<long>, least long"
     return map_texts(docs, (key,), sign, layout, text).withColumnRenamed(key, "doc")
 
 
@@ -165,25 +170,41 @@ def _without_leaders(slotted, leaders, groups):
     return _in_groups(slotted.join(leaders, ["bucket", "slot"]).where(F.col("doc") != F.col("leader")), groups)
 
 
-def _by_rare_shingles(placed, sets, similarity):
-    """The same documents in new buckets: one for each of their rarest common shingles.
+def _shared_shingles(held, groups):
+    """The shingles that documents of several groups hold, with the number of documents that do.
 
-    Two sets of which neither has more than ``n`` shingles are similar only if they share
-    ``similarity`` % of ``n``. So they share one of the first ``n - similarity % of n + 1``
-    of each, in any order that is the same for all. With the rarest first, documents that
-    only have a widespread passage in common do not meet. Shingles of a single document
-    come before all others and make no bucket.
+    ``held`` has the ``shingles`` of each ``doc``, and the ``least`` number of them that any
+    similar document has too.
     """
-    members = placed.select("doc", "group").distinct()
-    held = sets.join(members, "doc").select(
-        "doc", "group", F.size("found").alias("n"), F.explode("found").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count("doc").alias("docs")).where("docs > 1")
-    common = held.join(counts, "shingle").groupBy("doc", "group", "n").agg(
-        F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("common"))
-    needed = F.ceil(F.col("n") * similarity / 100)
-    first = F.greatest(F.size("common") - needed + 1, F.lit(0)).cast("int")
+    bucket = Window.partitionBy("bucket")
+    placed = held.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "doc", F.coalesce("component_id", "doc").alias("group"), "least", F.explode("shingles").alias("bucket"))
+    return placed.select(
+        "*", F.min("group").over(bucket).alias("low"), F.max("group").over(bucket).alias("high"),
+        F.count("doc").over(bucket).alias("docs")).where("low != high").drop("low", "high")
+
+
+def _resembling(held, groups):
+    """The documents that share enough shingles with other groups to resemble one of them.
+
+    The others only have a passage in common with them.
+    """
+    shared = _shared_shingles(held, groups).groupBy("doc", "least").agg(F.count("bucket").alias("common"))
+    return stored(shared.where("common >= least").select("doc").distinct(), "resembling")
+
+
+def _by_rare_shingles(held, groups):
+    """Documents in a bucket for each of their rarest shared shingles.
+
+    Of ``n`` shared ones, two similar documents have one of the first ``n - least + 1`` of
+    each in common, in any order that is the same for all. With the rarest first, few
+    documents meet.
+    """
+    common = _shared_shingles(held, groups).groupBy("doc", "group", "least").agg(
+        F.sort_array(F.collect_list(F.struct("docs", "bucket"))).alias("common"))
+    first = F.greatest(F.size("common") - F.col("least") + 1, F.lit(0)).cast("int")
     return common.select("doc", "group", F.explode(F.slice("common", F.lit(1), first)).alias("item")).select(
-        F.col("item.shingle").alias("bucket"), "doc", "group")
+        "item.bucket", "doc", "group")
 
 
 def _joined(groups, found):
@@ -192,15 +213,17 @@ def _joined(groups, found):
     return stored(components(ties.unionByName(found)), "groups")
 
 
-def _search_all(placed, sets, groups, similarity):
-    """The groups once no link between ``placed`` documents is missing.
+def _search_all(sets, groups, similarity):
+    """The groups once no link between the documents of ``sets`` is missing.
 
     Members of a bucket meet its leaders, who then leave it and grow in number, until no
     bucket spans several groups: any two members were then compared, or are in one group.
     The work grows with the square of the documents that resemble a group without
     belonging to it.
     """
-    placed, turn = _undecided(_by_rare_shingles(placed, sets, similarity)), 0
+    least = F.ceil(F.size("found") * F.lit(similarity) / 100)
+    held = sets.select("doc", least.alias("least"), F.col("found").alias("shingles"))
+    placed, turn = _undecided(_by_rare_shingles(held, groups)), 0
     while not placed.isEmpty():
         slotted, leaders = _leaders(placed, turn)
         found = _confirmed(_pairs_with_leaders(slotted, leaders), sets, similarity)
@@ -230,9 +253,9 @@ def near_duplicates(
     with the documents, not with the square of a group.
 
     Bands can miss a link, for one that only two members of a large bucket share if the
-    others resemble them nearly as much. So documents of different groups that share one of
-    their first shingles are searched until no link is missing. The cost of this grows with
-    the square of the documents that resemble a group without belonging to it. Without
+    others resemble them nearly as much. So the documents that share enough of their first
+    shingles with other groups are searched until no link is missing. The cost of this grows
+    with the square of the documents that resemble a group without belonging to it. Without
     ``exhaustive``, the search ends with the bands.
     """
     signed = stored(signatures(docs, key, text, MinMaxHasher(bands, functions, seed), similarity), "signatures")
@@ -253,11 +276,11 @@ def near_duplicates(
         if not found.isEmpty():
             groups = _joined(groups, found)
     if exhaustive:
-        first = signed.select("doc", F.col("first").alias("bucket")).join(nodes.select("doc"), "doc", "left_semi")
-        placed = _undecided(_in_groups(first, groups).withColumn("bucket", F.explode("bucket")))
-        if not placed.isEmpty():
-            sets = _shingle_sets(docs, placed.select("doc").distinct(), key, text)
-            groups = _search_all(placed, sets, groups, similarity)
+        held = signed.join(nodes.select("doc"), "doc", "left_semi").select(
+            "doc", "least", F.col("first").alias("shingles"))
+        wanted = _resembling(held, groups)
+        if not wanted.isEmpty():
+            groups = _search_all(_shingle_sets(docs, wanted, key, text), groups, similarity)
     return (
         signed.join(nodes.withColumnRenamed("doc", "node"), "print", "left")
         .join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
