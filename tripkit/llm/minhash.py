@@ -15,8 +15,6 @@ from tripkit.llm.graph import components
 from tripkit.llm.shared import map_texts, stored
 
 SHINGLE = 5
-#: How many times more leaders a bucket has in each turn of the exhaustive search.
-LEADER_GROWTH = 4
 #: One in so many shingles is looked up beyond those that similar sets must have one of in common.
 SPARE = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -146,30 +144,6 @@ def _pairs_with_ends(placed, both):
         F.greatest("doc", "end.doc").alias("a"), F.least("doc", "end.doc").alias("b")).distinct()
 
 
-def _leaders(placed, turn):
-    """Members with a ``slot``, and the leader of each slot: one a bucket at first, then more.
-
-    Members fall into slots by hash, and the smallest id of a slot leads.
-    """
-    slot = F.pmod(F.xxhash64("doc", F.lit(turn)), F.lit(LEADER_GROWTH**turn))
-    slotted = placed.withColumn("slot", slot)
-    return slotted, slotted.groupBy("bucket", "slot").agg(
-        F.min("doc").alias("leader"), F.min_by("group", "doc").alias("leading"))
-
-
-def _pairs_with_leaders(slotted, leaders):
-    """Members of each bucket, paired with its leaders that belong to another group."""
-    return (
-        slotted.join(leaders.drop("slot"), "bucket").where(F.col("group") != F.col("leading"))
-        .select(F.greatest("doc", "leader").alias("a"), F.least("doc", "leader").alias("b")).distinct()
-    )
-
-
-def _without_leaders(slotted, leaders, groups):
-    """The other members of each bucket, in their present groups."""
-    return _in_groups(slotted.join(leaders, ["bucket", "slot"]).where(F.col("doc") != F.col("leader")), groups)
-
-
 def _shared_shingles(held, groups):
     """The shingles that documents of several groups hold, with the number of documents that do.
 
@@ -198,13 +172,30 @@ def _by_rare_shingles(held, groups):
 
     Of ``n`` shared ones, two similar documents have one of the first ``n - least + 1`` of
     each in common, in any order that is the same for all. With the rarest first, few
-    documents meet.
+    documents meet. ``left`` is the number of shared shingles from this one on.
     """
     common = _shared_shingles(held, groups).groupBy("doc", "group", "least").agg(
         F.sort_array(F.collect_list(F.struct("docs", "bucket"))).alias("common"))
     first = F.greatest(F.size("common") - F.col("least") + 1, F.lit(0)).cast("int")
-    return common.select("doc", "group", F.explode(F.slice("common", F.lit(1), first)).alias("item")).select(
-        "item.bucket", "doc", "group")
+    return common.select(
+        "doc", "group", "least", F.size("common").alias("n"),
+        F.posexplode(F.slice("common", F.lit(1), first)).alias("at", "item"),
+    ).select("item.bucket", "doc", "group", "least", (F.col("n") - F.col("at")).alias("left"))
+
+
+def _pairs_with_enough_left(placed, similarity):
+    """Documents of different groups that meet in a bucket and can still be similar enough.
+
+    All shingles that two documents share come after the first one they share, so neither
+    can have fewer ``left`` there than a link needs. Most texts that resemble a crowd without
+    belonging to it have too many shingles of their own for that, and make no pair.
+    """
+    other = placed.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("doc", "group", "least", "left")))
+    sizes = F.col("least") + F.col("other_least") - 2  # times 100, less than ``similarity`` times both sizes
+    enough = (100 + similarity) * F.least("left", "other_left") > 100 * sizes
+    apart = (F.col("doc") > F.col("other_doc")) & (F.col("group") != F.col("other_group"))
+    return placed.join(other, "bucket").where(apart & enough).select(
+        F.col("doc").alias("a"), F.col("other_doc").alias("b")).distinct()
 
 
 def _joined(groups, found):
@@ -214,24 +205,12 @@ def _joined(groups, found):
 
 
 def _search_all(sets, groups, similarity):
-    """The groups once no link between the documents of ``sets`` is missing.
-
-    Members of a bucket meet its leaders, who then leave it and grow in number, until no
-    bucket spans several groups: any two members were then compared, or are in one group.
-    The work grows with the square of the documents that resemble a group without
-    belonging to it.
-    """
+    """The groups once no link between the documents of ``sets`` is missing."""
     least = F.ceil(F.size("found") * F.lit(similarity) / 100)
     held = sets.select("doc", least.alias("least"), F.col("found").alias("shingles"))
-    placed, turn = _undecided(_by_rare_shingles(held, groups)), 0
-    while not placed.isEmpty():
-        slotted, leaders = _leaders(placed, turn)
-        found = _confirmed(_pairs_with_leaders(slotted, leaders), sets, similarity)
-        if not found.isEmpty():
-            groups = _joined(groups, found)
-        placed = _undecided(_without_leaders(slotted, leaders, groups))
-        turn += 1
-    return groups
+    placed = stored(_by_rare_shingles(held, groups), "rare-shingles")
+    found = _confirmed(_pairs_with_enough_left(placed, similarity), sets, similarity)
+    return groups if found.isEmpty() else _joined(groups, found)
 
 
 def near_duplicates(
@@ -254,9 +233,9 @@ def near_duplicates(
 
     Bands can miss a link, for one that only two members of a large bucket share if the
     others resemble them nearly as much. So the documents that share enough of their first
-    shingles with other groups are searched until no link is missing. The cost of this grows
-    with the square of the documents that resemble a group without belonging to it. Without
-    ``exhaustive``, the search ends with the bands.
+    shingles with other groups are searched for the links that are missing. Only those are
+    compared that can be similar enough by the number of shingles they share with others.
+    Without ``exhaustive``, the search ends with the bands.
     """
     signed = stored(signatures(docs, key, text, MinMaxHasher(bands, functions, seed), similarity), "signatures")
     nodes = stored(
