@@ -124,8 +124,9 @@ def _in_groups(members, groups):
 
 def _undecided(placed):
     """The members of buckets that span at least two groups."""
-    ends = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return stored(placed.join(ends.where("low != high").select("bucket"), "bucket", "left_semi"), "undecided")
+    bucket = Window.partitionBy("bucket")
+    ends = placed.select("*", F.min("group").over(bucket).alias("low"), F.max("group").over(bucket).alias("high"))
+    return stored(ends.where("low != high").drop("low", "high"), "undecided")
 
 
 def _pairs_with_ends(placed, both):
@@ -148,17 +149,19 @@ def _shared_shingles(held, groups):
     """The shingles that documents of several groups hold, with the number of documents that do.
 
     ``held`` has the ``shingles`` of each ``doc``, and the ``least`` number of them that any
-    similar document has too.
+    similar document has too. Without ``groups``, each document is one.
     """
     bucket = Window.partitionBy("bucket")
-    placed = held.join(groups, F.col("doc") == F.col("node"), "left").select(
-        "doc", F.coalesce("component_id", "doc").alias("group"), "least", F.explode("shingles").alias("bucket"))
+    group = F.col("doc")
+    if groups is not None:
+        held, group = held.join(groups, F.col("doc") == F.col("node"), "left"), F.coalesce("component_id", "doc")
+    placed = held.select("doc", group.alias("group"), "least", F.explode("shingles").alias("bucket"))
     return placed.select(
         "*", F.min("group").over(bucket).alias("low"), F.max("group").over(bucket).alias("high"),
         F.count("doc").over(bucket).alias("docs")).where("low != high").drop("low", "high")
 
 
-def _resembling(held, groups):
+def _resembling(held, groups=None):
     """The documents that share enough shingles with other groups to resemble one of them.
 
     The others only have a passage in common with them.
@@ -241,10 +244,13 @@ def near_duplicates(
     nodes = stored(
         signed.where(F.col("print").isNotNull() & F.col("doc").isNotNull())
         .groupBy("print").agg(F.min("doc").alias("doc")), "nodes")
-    members = signed.select("doc", "bands").join(nodes.select("doc"), "doc", "left_semi")
-    placed = _undecided(
-        members.select(F.explode("bands").alias("bucket"), "doc", F.col("doc").alias("group")).distinct())
-    sets = _shingle_sets(docs, placed.select("doc").distinct(), key, text)
+    members = signed.join(nodes.select("doc"), "doc", "left_semi")
+    placed = _undecided(members.select(F.explode("bands").alias("bucket"), "doc", F.col("doc").alias("group")))
+    wanted = placed.select("doc")
+    if exhaustive:  # the texts are read once for both searches
+        held = members.select("doc", "least", F.col("first").alias("shingles"))
+        wanted = wanted.unionByName(_resembling(held))
+    sets = _shingle_sets(docs, wanted.distinct(), key, text)
 
     groups = stored(components(_confirmed(_pairs_with_ends(placed, both=False), sets, similarity)), "groups")
     placed = _undecided(_in_groups(placed.drop("group"), groups))
@@ -255,11 +261,7 @@ def near_duplicates(
         if not found.isEmpty():
             groups = _joined(groups, found)
     if exhaustive:
-        held = signed.join(nodes.select("doc"), "doc", "left_semi").select(
-            "doc", "least", F.col("first").alias("shingles"))
-        wanted = _resembling(held, groups)
-        if not wanted.isEmpty():
-            groups = _search_all(_shingle_sets(docs, wanted, key, text), groups, similarity)
+        groups = _search_all(sets, groups, similarity)
     return (
         signed.join(nodes.withColumnRenamed("doc", "node"), "print", "left")
         .join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
