@@ -8,6 +8,7 @@ documents that no band brought together are then found by the shingles they must
 
 import numpy as np
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -17,6 +18,8 @@ from tripkit.llm.shared import map_texts, stored
 SHINGLE = 5
 #: One in so many shingles is looked up beyond those that similar sets must have one of in common.
 SPARE = 20
+#: Up to so many wanted ids go to every task (some 250 MB); beyond, texts and ids are shuffled.
+MOST_BROADCAST = 5_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -68,7 +71,7 @@ def signatures(docs, key, text, hasher, similarity):
     """Per document, the size and fingerprint of its shingle set, its band keys and its first shingles.
 
     Two sets that share ``similarity`` % have ``least`` of their ``first`` shingles in common,
-    whichever of the two ``least`` is taken from.
+    whichever of the two ``least`` is taken from. Without a ``hasher`` there are no band keys.
     """
 
     def sign(texts):
@@ -77,7 +80,7 @@ def signatures(docs, key, text, hasher, similarity):
             found = shingles(value)
             sizes.append(len(found))
             prints.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-            keys.append(hasher.keys(found).view(np.int64) if len(found) else [])
+            keys.append(hasher.keys(found).view(np.int64) if hasher and len(found) else [])
             needed = -(-len(found) * similarity // 100)
             first.append(found[: len(found) - needed + len(found) // SPARE + 1].view(np.int64))
             least.append(needed // SPARE + 1)  # the other set has ``needed`` shingles or more
@@ -88,32 +91,40 @@ def signatures(docs, key, text, hasher, similarity):
 
 
 def _shingle_sets(docs, wanted, key, text):
-    """The shingle sets of the ``wanted`` documents: ``doc`` and ``found``, a row for each different text."""
+    """The shingle sets of the ``wanted`` documents: ``doc`` and ``found``, a row for each different text.
+
+    They are kept dealt out by ``doc``, so that joins on it do not send them again.
+    """
+    if wanted.count() <= MOST_BROADCAST:  # then only the wanted documents leave their place
+        wanted = F.broadcast(wanted)
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, "doc", "left_semi")
     sets = map_texts(
         texts, ("doc",), lambda rows: ([shingles(t).view(np.int64) for t in rows],), "found array<long>")
-    return stored(sets.distinct(), "shingles")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sets.repartition(parts, "doc").distinct().persist(StorageLevel.DISK_ONLY)
 
 
-def _banded_anew(placed, sets, hashers):
-    """The same documents in new buckets: one for each band of each of the ``hashers``."""
+def _banded(sets, hashers):
+    """The documents of ``sets`` in buckets: one for each band of each of the ``hashers``."""
 
     def sign(rows):
         found = [np.array(row, np.int64).view(np.uint64) for row in rows]
         return ([np.concatenate([h.keys(f) for h in hashers]).view(np.int64) for f in found],)
 
-    wanted = sets.join(placed.select("doc").distinct(), "doc", "left_semi")
-    banded = map_texts(wanted, ("doc",), sign, "bands array<long>", "found")
+    banded = map_texts(sets, ("doc",), sign, "bands array<long>", "found")
     return banded.select("doc", F.explode("bands").alias("bucket"))
 
 
 def _confirmed(pairs, sets, similarity):
-    """The pairs whose full shingle sets are similar enough; ``similarity`` in hundredths."""
+    """The pairs whose full shingle sets are similar enough; ``similarity`` in hundredths.
+
+    Many pairs can have the same ``b``. It is looked up first, while the pairs are small.
+    """
     first, second = (sets.select(F.col("doc").alias(side), F.col("found").alias(f"of_{side}")) for side in "ab")
     common = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - common
     similar = 100 * common.cast("long") >= similarity * union
-    return stored(pairs.join(first, "a").join(second, "b").where(similar).select("a", "b"), "confirmed")
+    return stored(pairs.join(second, "b").join(first, "a").where(similar).select("a", "b"), "confirmed")
 
 
 def _in_groups(members, groups):
@@ -145,23 +156,34 @@ def _pairs_with_ends(placed, both):
         F.greatest("doc", "end.doc").alias("a"), F.least("doc", "end.doc").alias("b")).distinct()
 
 
+def _sharing(signed, nodes):
+    """The nodes that share enough of their first shingles with other texts to resemble one of them.
+
+    A shingle is in other texts too if more documents hold it than are ``copies`` of the
+    node. So the copies need not be taken out before, which would send all signatures.
+    """
+    held = signed.where(F.col("doc").isNotNull()).select("doc", F.explode("first").alias("bucket"))
+    docs = F.count("doc").over(Window.partitionBy("bucket"))
+    shared = held.select("doc", docs.alias("docs")).where("docs > 1").join(nodes, "doc").where("docs > copies")
+    common = shared.groupBy("doc", "least").agg(F.count("docs").alias("common"))
+    return stored(common.where("common >= least").select("doc").distinct(), "sharing")
+
+
 def _shared_shingles(held, groups):
     """The shingles that documents of several groups hold, with the number of documents that do.
 
     ``held`` has the ``shingles`` of each ``doc``, and the ``least`` number of them that any
-    similar document has too. Without ``groups``, each document is one.
+    similar document has too.
     """
     bucket = Window.partitionBy("bucket")
-    group = F.col("doc")
-    if groups is not None:
-        held, group = held.join(groups, F.col("doc") == F.col("node"), "left"), F.coalesce("component_id", "doc")
-    placed = held.select("doc", group.alias("group"), "least", F.explode("shingles").alias("bucket"))
+    placed = held.join(groups, F.col("doc") == F.col("node"), "left").select(
+        "doc", F.coalesce("component_id", "doc").alias("group"), "least", F.explode("shingles").alias("bucket"))
     return placed.select(
         "*", F.min("group").over(bucket).alias("low"), F.max("group").over(bucket).alias("high"),
         F.count("doc").over(bucket).alias("docs")).where("low != high").drop("low", "high")
 
 
-def _resembling(held, groups=None):
+def _resembling(held, groups):
     """The documents that share enough shingles with other groups to resemble one of them.
 
     The others only have a passage in common with them.
@@ -209,8 +231,12 @@ def _joined(groups, found):
 
 def _search_all(sets, groups, similarity):
     """The groups once no link between the documents of ``sets`` is missing."""
-    least = F.ceil(F.size("found") * F.lit(similarity) / 100)
-    held = sets.select("doc", least.alias("least"), F.col("found").alias("shingles"))
+    size = F.size("found")
+    least = F.ceil(size * F.lit(similarity) / 100)
+    first = F.slice("found", F.lit(1), (size - least + F.floor(size / SPARE) + 1).cast("int"))
+    close = _resembling(
+        sets.select("doc", (F.floor(least / SPARE) + 1).alias("least"), first.alias("shingles")), groups)
+    held = sets.join(close, "doc", "left_semi").select("doc", least.alias("least"), F.col("found").alias("shingles"))
     placed = stored(_by_rare_shingles(held, groups), "rare-shingles")
     found = _confirmed(_pairs_with_enough_left(placed, similarity), sets, similarity)
     return groups if found.isEmpty() else _joined(groups, found)
@@ -226,7 +252,8 @@ def near_duplicates(
     alone, with a null component, and is not kept. Rows with equal keys are one document
     if their texts are equal.
 
-    Documents with equal sets are one node. A band holds the minima and maxima of
+    Documents with equal sets are one node. Those that share too few of their first shingles
+    with other texts for any link are set aside; the others are hashed. A band holds the minima and maxima of
     ``functions`` hash functions; with 48 bands of 6 values, two documents at the least
     similarity share no band once in 10,000 times. The members of a bucket are compared
     with one of them, not with each other. Those in buckets that then still span several
@@ -236,34 +263,41 @@ def near_duplicates(
 
     Bands can miss a link, for one that only two members of a large bucket share if the
     others resemble them nearly as much. So the documents that share enough of their first
-    shingles with other groups are searched for the links that are missing. Only those are
+    shingles with other groups are then searched for the links that are missing. Only those are
     compared that can be similar enough by the number of shingles they share with others.
-    Without ``exhaustive``, the search ends with the bands.
+    Without ``exhaustive``, all documents are hashed and the search ends with the bands.
     """
-    signed = stored(signatures(docs, key, text, MinMaxHasher(bands, functions, seed), similarity), "signatures")
+    hasher = MinMaxHasher(bands, functions, seed)
+    signed = signatures(docs, key, text, None if exhaustive else hasher, similarity).persist(StorageLevel.DISK_ONLY)
+    sizes = stored(signed.select("doc", "n_shingles", "print"), "sizes")
     nodes = stored(
         signed.where(F.col("print").isNotNull() & F.col("doc").isNotNull())
-        .groupBy("print").agg(F.min("doc").alias("doc")), "nodes")
-    members = signed.join(nodes.select("doc"), "doc", "left_semi")
-    placed = _undecided(members.select(F.explode("bands").alias("bucket"), "doc", F.col("doc").alias("group")))
-    wanted = placed.select("doc")
-    if exhaustive:  # the texts are read once for both searches
-        held = members.select("doc", "least", F.col("first").alias("shingles"))
-        wanted = wanted.unionByName(_resembling(held))
-    sets = _shingle_sets(docs, wanted.distinct(), key, text)
+        .groupBy("print").agg(F.min("doc").alias("doc"), F.count("doc").alias("copies"), F.min("least").alias("least")),
+        "nodes")
+    if exhaustive:
+        sets = _shingle_sets(docs, _sharing(signed, nodes), key, text)
+        placed = _banded(sets, [hasher])
+    else:
+        placed = signed.join(nodes, "doc", "left_semi").select("doc", F.explode("bands").alias("bucket"))
+    placed = _undecided(placed.withColumn("group", F.col("doc")))
+    signed.unpersist()
+    if not exhaustive:
+        sets = _shingle_sets(docs, placed.select("doc").distinct(), key, text)
 
     groups = stored(components(_confirmed(_pairs_with_ends(placed, both=False), sets, similarity)), "groups")
     placed = _undecided(_in_groups(placed.drop("group"), groups))
     hashers = [MinMaxHasher(bands, functions + more, seed + more) for more in range(1, longer + 1)]
     if hashers and not placed.isEmpty():
-        anew = _undecided(_in_groups(_banded_anew(placed, sets, hashers), groups))
+        again = sets.join(placed.select("doc").distinct(), "doc", "left_semi")
+        anew = _undecided(_in_groups(_banded(again, hashers), groups))
         found = _confirmed(_pairs_with_ends(anew, both=True), sets, similarity)
         if not found.isEmpty():
             groups = _joined(groups, found)
     if exhaustive:
         groups = _search_all(sets, groups, similarity)
+    sets.unpersist()
     return (
-        signed.join(nodes.withColumnRenamed("doc", "node"), "print", "left")
+        sizes.join(nodes.select("print", F.col("doc").alias("node")), "print", "left")
         .join(groups.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
         .select(
             F.col("doc").alias(key), "n_shingles",

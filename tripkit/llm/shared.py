@@ -9,6 +9,8 @@ from tripkit.config import new_work_dir
 #: A word is a run of characters other than the ASCII blanks.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _ARROW_TYPES = {
     T.LongType(): pa.int64(),
     T.IntegerType(): pa.int32(),
@@ -24,10 +26,20 @@ _ARROW_TYPES = {
 def stored(df, label):
     """Write ``df`` as Parquet in the shared working folder and read it back.
 
-    Cuts the lineage: a lost executor costs at most the tasks after this table.
+    Cuts the lineage: a lost executor costs at most the tasks after this table. The shuffle
+    files behind it are not read again, so Spark removes them when the table is written.
     """
     path = f"{new_work_dir(df.sparkSession, label)}/table"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP, None)
+    conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            conf.set(_SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
