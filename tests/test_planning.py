@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,6 +59,25 @@ def test_profile_counts_values_exactly(spark):
         ("g", "n", 1, 1, 0, None, None), ("g", "s", 1, 0, 1, None, None), ("g", "k", 1, 0, 1, 7.0, 7.0)}
 
 
+def test_profile_counts_values_of_every_type(spark):
+    nan, moment = float("nan"), dt.datetime(2020, 3, 8, 2, 30)
+    values = [
+        (nan, 2**53, Decimal("0.10"), moment, True), (nan, 2**53 + 1, Decimal("0.10"), moment.replace(microsecond=1), False),
+        (None, None, None, None, None), (1.5, -1, Decimal("-2.00"), moment, None), (1.5, -1, Decimal("-2.00"), moment, None)]
+    rows = spark.createDataFrame([(None, *v) for v in values],
+                                 "file string, d double, k long, m decimal(20,2), t timestamp_ntz, b boolean")
+    found = {r.column_name: tuple(r)[2:] for r in profile_columns(rows, ["file"], rows.columns[1:]).collect()}
+    assert str(found.pop("d")) == "(5, 1, 2, 1.5, nan)"
+    assert found == {"k": (5, 1, 3, -1.0, 2.0**53), "m": (5, 1, 2, -2.0, 0.1), "t": (5, 1, 2, None, None), "b": (5, 3, 2, None, None)}
+    assert not profile_columns(rows.limit(0), ["file"], ["d", "t"]).collect()
+
+
+def test_profile_sends_numbers_and_times_as_they_are(spark):
+    rows = spark.createDataFrame([], "file string, d double, t timestamp_ntz")
+    plan = profile_columns(rows, ["file"], ["d", "t"])._jdf.queryExecution().optimizedPlan().toString()
+    assert "as string" not in plan
+
+
 def test_profile_deals_out_rows_before_it_counts_values(spark):
     rows = spark.range(10).selectExpr("'f' AS file", "id")
     plan = profile_columns(rows, ["file"], ["id"])._jdf.queryExecution().optimizedPlan().toString()

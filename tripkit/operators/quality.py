@@ -63,20 +63,22 @@ def profile_columns(rows: DataFrame, group_cols, columns) -> DataFrame:
     memory, and a large file would give it too many.
     """
     def entry(name):
-        value, number = F.col(name), F.lit(None)
-        if isinstance(rows.schema[name].dataType, T.NumericType):
-            value = F.when(value == 0, F.abs(value)).otherwise(value)
-            number = value
-        return F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("_value"),
-                        number.cast("double").alias("_number"))
+        # Decimal fractions and times are counted as they are: as texts they cost more to make and to send.
+        value, kind = F.col(name), rows.schema[name].dataType
+        number = value if isinstance(kind, T.NumericType) else F.lit(None)
+        time = value if isinstance(kind, T.TimestampNTZType) else F.lit(None)
+        text = F.lit(None) if isinstance(kind, (T.DoubleType, T.FloatType, T.TimestampNTZType)) else value
+        return F.struct(F.lit(name).alias("column_name"), number.cast("double").alias("_number"),
+                        time.cast("timestamp_ntz").alias("_time"), text.cast("string").alias("_text"))
 
     parts = rows.select(*group_cols, *columns).hint("rebalance", *map(F.col, columns))
     values = parts.select(*group_cols, F.inline(F.array(*map(entry, columns)))).groupBy(
-        *group_cols, "column_name", "_value").agg(F.count(F.lit(1)).alias("_rows"), F.max("_number").alias("_number"))
+        *group_cols, "column_name", "_number", "_time", "_text").agg(F.count(F.lit(1)).alias("_rows"))
+    missing = F.col("_number").isNull() & F.col("_time").isNull() & F.col("_text").isNull()
     return values.groupBy(*group_cols, "column_name").agg(
         F.sum("_rows").alias("total_rows"),
-        F.sum(F.when(F.col("_value").isNull(), F.col("_rows")).otherwise(0)).alias("null_rows"),
-        F.count("_value").alias("distinct_values"),
+        F.sum(F.when(missing, F.col("_rows")).otherwise(0)).alias("null_rows"),
+        F.count_if(~missing).alias("distinct_values"),
         F.min("_number").alias("min_number"),
         F.max("_number").alias("max_number"),
     )
