@@ -75,9 +75,10 @@ def _link_block(least):
         near = _matrix(left["vector"]) @ _matrix(right["vector"]).T >= least
         if same:
             np.fill_diagonal(near, False)
-        counts = [(left.node.values, near @ right.copies.values)]
+        of_left, of_right = _linked_copies(near, left.copies.values, right.copies.values)
+        counts = [(left.node.values, of_left)]
         if not same:
-            counts.append((right.node.values, left.copies.values @ near))
+            counts.append((right.node.values, of_right))
         found = [pd.DataFrame({"node": n, "other": n, "linked": c})[c > 0] for n, c in counts]
         found.append(_forest(near, left.node.values, right.node.values))
         return pd.concat(found).astype("int64")
@@ -85,22 +86,25 @@ def _link_block(least):
     return link
 
 
-def _forest(near, left, right):
-    """Links that connect what ``near`` connects, fewer than there are nodes."""
-    parent = {}
+def _linked_copies(near, left, right):
+    """How many copies each row and each column of ``near`` links with, given those of both sides."""
+    of_left, of_right = np.zeros(len(left), "int64"), np.zeros(len(right), "int64")
+    for i in np.flatnonzero(near.any(axis=1)):  # most vectors link with none in another block
+        of_left[i] = right[near[i]].sum()
+        of_right[near[i]] += left[i]
+    return of_left, of_right
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
 
-    kept = []
+def _forest(near, left, right):
+    """Links that connect what ``near`` connects, fewer than there are nodes."""
+    nodes, place = np.unique(np.concatenate([left, right]), return_inverse=True)
+    of_left, of_right = place[: len(left)], place[len(left) :]
+    group, kept = np.arange(len(nodes)), []
     for i in np.flatnonzero(near.any(axis=1)):
-        for j in np.flatnonzero(near[i]):
-            a, b = root(left[i]), root(right[j])
-            if a != b:
-                parent[max(a, b)] = min(a, b)
-                kept.append((left[i], right[j], 0))
+        linked, own = of_right[near[i]], group[of_left[i]]
+        while len(apart := linked[group[linked] != own]):
+            kept.append((left[i], nodes[apart[0]], 0))
+            group[group == group[apart[0]]] = own
     return pd.DataFrame(kept, columns=["node", "other", "linked"])
 
 
