@@ -147,8 +147,9 @@ def near_vectors(vectors, key="vec_id", embedding="embedding", least=0.9, block=
                 F.coalesce("component_id", "node").alias("component"))
     )
     vector = F.col("embedding").cast("array<double>")
+    same = (F.xxhash64(vector) == F.xxhash64("vector")) & (vector == F.col("vector"))  # hashes sort faster than arrays
     return (
-        rows.join(summary, (vector == F.col("vector")) & F.col("id").isNotNull(), "left")
+        rows.join(summary, same & F.col("id").isNotNull(), "left")
         .select(F.col("id").alias(key), F.coalesce("links", F.lit(0)).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
