Credentials: look for telling words before running the patterns

Symptom: op3_secret_scan uses 262 CPU seconds a GB, nearly all in Python, though few texts hold a credential.
Evidence: patterns that ignore case went through every text character by character: about four fifths of the scan's time, mostly on texts without a word such as "token" or "key".
Fix: a plain search in the lower-case text first finds out whether such a word occurs; only then do the patterns run. The pattern for runs of hex digits finds its starts faster. The spans are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 430 -> 182 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2544 -> 716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 64 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 226 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,21 +18,22 @@ from tripkit.llm.shared import map_texts
 #: Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "novel")
 
+ASSIGNED_WORDS = "password", "passwd", "secret", "token", "api_key", "apikey"
 ASSIGNMENT = re.compile(
-    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "(" + "|".join(ASSIGNED_WORDS) + r""")["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     re.IGNORECASE | re.ASCII,
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
-#: Runs shorter than the least length never count, so the length is part of the pattern.
-HEX_RUN = re.compile(r"[0-9a-f]{24,}")
+#: Runs shorter than 24 never count, so the length is part of the pattern. With the first
+#: character on its own, ``re`` skips quickly to where a run can start.
+HEX_RUN = re.compile(r"[0-9a-f][0-9a-f]{23,}")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Identifiers and paths made of words, such as ``KeyboardInterruptHandler``: short ones hardly compress either.
 WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,5}(?=[A-Z][a-z]|[/_=+-]|$)|[/_=+-])+")
-SENSITIVE = re.compile(
-    r"auth|bearer|cred|key|passphrase|passwd|password|private|pwd|secret|signature|token",
-    re.IGNORECASE | re.ASCII,
-)
+SENSITIVE_WORDS = (
+    "auth", "bearer", "cred", "key", "passphrase", "passwd", "password", "private", "pwd", "secret", "signature", "token")
+SENSITIVE = re.compile("|".join(SENSITIVE_WORDS), re.IGNORECASE | re.ASCII)
 
 #: Common identifiers and settings; text that repeats them is not novel.
 IDENTIFIERS = (
@@ -96,7 +97,7 @@ class NoveltyScanner:
         a key and the entries of a list follow each other. Once a string is found novel, all
         its occurrences are listed.
         """
-        if not SENSITIVE.search(text):
+        if not _may_hold(text, SENSITIVE_WORDS) or not (text.isascii() or SENSITIVE.search(text)):
             return []
         candidates, novel, last = [], set(), -self.near - 1
         ends = sorted(e for _, _, e in taken)
@@ -122,6 +123,16 @@ class NoveltyScanner:
         return [("novel", start, end) for value, start, end in candidates if value in novel]
 
 
+def _may_hold(text, words):
+    """Whether one of ``words`` (lower case, ASCII) may occur in a text, in any case.
+
+    Much faster than a pattern that ignores case, and certain for ASCII texts. In others,
+    a letter such as the Kelvin sign also turns into an ASCII one.
+    """
+    lowered = text.lower()
+    return any(word in lowered for word in words)
+
+
 def _mixed(value):
     """Whether a string has digits, or letters of both cases that do not form words."""
     if any(c.isdigit() for c in value):
@@ -131,7 +142,9 @@ def _mixed(value):
 
 def pattern_spans(text):
     """Spans of the fixed patterns as (kind, start, end), end exclusive."""
-    found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m.group(2)) >= 6]
+    found = []
+    if _may_hold(text, ASSIGNED_WORDS):
+        found += [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m.group(2)) >= 6]
     found += [("access", *m.span()) for m in ACCESS_KEY.finditer(text) if len(m.group()) >= 20]
     found += [("hex", *m.span()) for m in HEX_RUN.finditer(text)]
     return found
