@@ -78,6 +78,14 @@ def test_profile_sends_numbers_and_times_as_they_are(spark):
     assert "as string" not in plan
 
 
+def test_profile_names_columns_after_counting(spark):
+    rows = spark.createDataFrame([], "file string, d double, t timestamp_ntz")
+    found = profile_columns(rows, ["file"], ["d", "t"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.columns[:2] == ["file", "column_name"]
+    assert "column_name" not in plan[plan.index("Generate"):]
+
+
 def test_profile_deals_out_rows_before_it_counts_values(spark):
     rows = spark.range(10).selectExpr("'f' AS file", "id")
     plan = profile_columns(rows, ["file"], ["id"])._jdf.queryExecution().optimizedPlan().toString()

@@ -1,5 +1,7 @@
 """Data-quality operators: exact repeats, per-file validation counts, quarantine split."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,26 +64,28 @@ def profile_columns(rows: DataFrame, group_cols, columns) -> DataFrame:
     Rows are dealt into parts of even size first: a task keeps all values of its rows in
     memory, and a large file would give it too many.
     """
-    def entry(name):
-        # Decimal fractions and times are counted as they are: as texts they cost more to make and to send.
+    def entry(position, name):
+        # Floating point numbers and times are counted as they are: as texts they cost more to make and to send.
         value, kind = F.col(name), rows.schema[name].dataType
         number = value if isinstance(kind, T.NumericType) else F.lit(None)
         time = value if isinstance(kind, T.TimestampNTZType) else F.lit(None)
         text = F.lit(None) if isinstance(kind, (T.DoubleType, T.FloatType, T.TimestampNTZType)) else value
-        return F.struct(F.lit(name).alias("column_name"), number.cast("double").alias("_number"),
+        return F.struct(F.lit(position).alias("_column"), number.cast("double").alias("_number"),
                         time.cast("timestamp_ntz").alias("_time"), text.cast("string").alias("_text"))
 
     parts = rows.select(*group_cols, *columns).hint("rebalance", *map(F.col, columns))
-    values = parts.select(*group_cols, F.inline(F.array(*map(entry, columns)))).groupBy(
-        *group_cols, "column_name", "_number", "_time", "_text").agg(F.count(F.lit(1)).alias("_rows"))
+    values = parts.select(*group_cols, F.inline(F.array(*starmap(entry, enumerate(columns, 1))))).groupBy(
+        *group_cols, "_column", "_number", "_time", "_text").agg(F.count(F.lit(1)).alias("_rows"))
     missing = F.col("_number").isNull() & F.col("_time").isNull() & F.col("_text").isNull()
-    return values.groupBy(*group_cols, "column_name").agg(
+    found = values.groupBy(*group_cols, "_column").agg(
         F.sum("_rows").alias("total_rows"),
         F.sum(F.when(missing, F.col("_rows")).otherwise(0)).alias("null_rows"),
         F.count_if(~missing).alias("distinct_values"),
         F.min("_number").alias("min_number"),
         F.max("_number").alias("max_number"),
     )
+    name = F.element_at(F.array(*map(F.lit, columns)), F.col("_column"))
+    return found.withColumn("_column", name).withColumnRenamed("_column", "column_name")
 
 
 def label_failures(trips: DataFrame, pickup="tpep_pickup_datetime", dropoff="tpep_dropoff_datetime") -> DataFrame:
